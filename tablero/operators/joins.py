@@ -1,0 +1,17 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``small`` only when it holds at most ``max_rows`` rows.
+
+    The count runs on the small side only. Beyond the bound the frame is
+    returned unchanged, so the join falls back to a shuffle join that adaptive
+    execution may still turn into a broadcast from measured sizes.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
