@@ -23,8 +23,11 @@ def bucket_ord(days: Column, edges: list[int]) -> Column:
 
 
 def bucket_label(ordinal: Column, labels: list[str]) -> Column:
-    """Label of a bucket index."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), ordinal + 1)
+    """Label of a bucket index; NULL stays NULL."""
+    expr = None
+    for i, label in enumerate(labels):
+        expr = F.when(ordinal == i, F.lit(label)) if expr is None else expr.when(ordinal == i, F.lit(label))
+    return expr
 
 
 def risk_bucket(days: Column) -> Column:
