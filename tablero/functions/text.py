@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Cell texts that csv exports use for a missing value (exact, case-sensitive).
 MISSING_TOKENS = ["NA", "N/A", "null", ""]
@@ -47,7 +48,7 @@ def lower_name(text: str | None) -> str | None:
     return text.lower().strip()
 
 
-HEADER_STYLES = "snake string, fold string, lower string"
+HEADER_STYLES = T.StructType([T.StructField(n, T.StringType()) for n in ("snake", "fold", "lower")])
 
 
 @F.pandas_udf(HEADER_STYLES)
@@ -60,7 +61,7 @@ def header_styles(original: pd.Series) -> pd.DataFrame:
     })
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def snake_header(original: pd.Series) -> pd.Series:
     """The snake normalisation alone."""
     return original.map(snake_name)
