@@ -167,3 +167,17 @@ def format_report_values(sales: DataFrame) -> DataFrame:
         fmt.count_text(F.col("_n")).alias("operaciones_txt"),
         F.when(grand != 0, fmt.percent_text(share, 1)).alias("porcentaje_txt"),
     )
+
+
+def approx_distinct_dimensions(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per sale year: estimated distinct salespeople and product lines, and the exact row count.
+
+    HyperLogLog++ sketches merge map-side, so the shuffle carries one small
+    sketch per year and task whatever the number of rows; ``rsd`` is the
+    relative standard deviation of the estimate.
+    """
+    return (sales.filter(F.col("fecha").isNotNull())
+            .groupBy(F.year("fecha").alias("anio"))
+            .agg(F.approx_count_distinct("agente", rsd).cast("double").alias("agentes"),
+                 F.approx_count_distinct("linea_producto", rsd).cast("double").alias("lineas"),
+                 F.count(F.lit(1)).alias("ventas")))

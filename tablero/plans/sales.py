@@ -210,3 +210,14 @@ SELECT agente,
          format('{:.1f}', round_even(CAST(total AS DECIMAL(38,10)) * 100 / grand, 1)) || '%' END
          AS porcentaje_txt
 FROM shares"""
+
+
+def approx_distinct_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct salespeople and product lines selling in each year."""
+    return kpi.approx_distinct_dimensions(current(spark, tables_dir))
+
+
+EXACT_DISTINCT_DIMENSIONS_SQL = "WITH " + CURRENT_SALES + """
+SELECT CAST(year(fecha) AS INTEGER) AS anio, CAST(count(DISTINCT agente) AS DOUBLE) AS agentes,
+       CAST(count(DISTINCT linea_producto) AS DOUBLE) AS lineas, count(*) AS ventas
+FROM cur WHERE fecha IS NOT NULL GROUP BY year(fecha)"""

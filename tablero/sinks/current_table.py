@@ -1,0 +1,65 @@
+"""A versioned table holding the latest row per key, upserted batch by batch.
+
+Each upsert reads the committed version, merges the batch, keeps the latest
+row of every key and writes a new version folder; only after that write
+succeeds is a commit marker created. A run that stops midway leaves the
+previous version current, and re-running the same batch overwrites the
+unfinished folder. Because "latest row per key" is idempotent, applying a
+batch twice leaves the same table, and applying batches in load order gives
+the same result however the rows are split.
+
+Without a transactional table format on the classpath this is the minimal
+safe upsert: every version is a full rewrite of the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers of the table at ``path``, ascending."""
+    fs, jvm = _fs(spark, path)
+    commits = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}")
+    if not fs.exists(commits):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path}/v={version:08d}"
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed version, or ``None`` for an empty table."""
+    versions = committed_versions(spark, path)
+    return spark.read.parquet(version_path(path, versions[-1])) if versions else None
+
+
+def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per ``key``, the one with the greatest ``order`` (rows equal in both are copies)."""
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: str) -> int:
+    """Merge ``batch`` into the table at ``path``; returns the committed version number."""
+    versions = committed_versions(spark, path)
+    current = spark.read.parquet(version_path(path, versions[-1])) if versions else None
+    merged_input = batch if current is None else current.unionByName(batch.select(*current.columns))
+    merged = latest_per_key(merged_input, key, order)
+    version = (versions[-1] + 1) if versions else 1
+    merged.write.mode("overwrite").parquet(version_path(path, version))
+    fs, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}/{version:08d}"), True).close()
+    return version
