@@ -35,10 +35,14 @@ def filter_date_range(sales: DataFrame, start: str | None = None, end: str | Non
     return out
 
 
-def dated_rows(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
-    """Dated sales keyed by period, with ``linea`` and ``importe = valor_mn`` (NULL as 0)."""
+def dated_rows(sales: DataFrame, grain: str = P.MONTHLY, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dated sales keyed by period, with ``linea`` and ``importe = valor_mn`` (NULL as 0).
+
+    ``keep`` names extra columns to carry, such as a grouping key.
+    """
     fecha = F.col("fecha")
     return sales.filter(fecha.isNotNull()).select(
+        *keep,
         F.year(fecha).alias("anio"),
         P.period_slot(fecha, grain).alias("slot"),
         F.col("linea_producto").alias("linea"),

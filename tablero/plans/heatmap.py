@@ -363,3 +363,55 @@ def heatmap_pivot_wide(spark: SparkSession, tables_dir: str, n: int = TOP_N) ->
     cells = hm.with_labels(hm.keep_top_lines(hm.grid(sales), "importe", n), P.MONTHLY)
     ranked = [r["linea"] for r in cells.select("linea", "rango").distinct().orderBy("rango").collect()]
     return hm.pivot_wide(cells, ranked).orderBy("anio", "slot")
+
+
+def agent_heatmap_cells(sales: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per salesperson: every month they sold in x their top ``n`` lines, zero-filled."""
+    cells = (hm.dated_rows(sales, P.MONTHLY, keep=("agente",))
+             .groupBy("agente", *hm.KEY).agg(F.sum("importe").cast(hm.AMOUNT).alias("importe")))
+    full = hm.zero_fill(cells, by=["agente"])
+    top = hm.rank_lines(cells, "importe", n, by=["agente"])
+    f, t = full.alias("f"), top.alias("t")
+    cond = [F.col("f.agente").eqNullSafe(F.col("t.agente")), F.col("f.linea").eqNullSafe(F.col("t.linea"))]
+    kept = f.join(t, cond, "inner").select("f.*", "t.rango")
+    return hm.with_labels(kept, P.MONTHLY)
+
+
+def heatmap_workbook_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            n: int = TOP_N) -> DataFrame:
+    """Export the monthly top-line heatmap, one workbook per salesperson, and return the exported cells.
+
+    Writes ``celdas`` (the exported cells), the workbooks under ``libros``
+    and ``manifiesto`` (one row per written file).
+    """
+    import os
+
+    out_dir = out_dir or run_dir(spark, "heatmap_workbook_export")
+    sales = current(spark, tables_dir).select("agente", "fecha", "linea_producto", "valor_mn")
+    cells_path = os.path.join(out_dir, "celdas")
+    agent_heatmap_cells(sales, n).write.mode("overwrite").parquet(cells_path)
+    cells = spark.read.parquet(cells_path)
+    from tablero.sinks.heatmap_export import export_workbooks
+
+    (export_workbooks(cells, os.path.join(out_dir, "libros"), "agente")
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "manifiesto")))
+    return cells.select("agente", "periodo_etiqueta", "linea", "importe")
+
+
+HEATMAP_WORKBOOK_EXPORT_SQL = "WITH " + CURRENT_SALES + f""",
+rws AS (
+  SELECT agente, CAST(year(fecha) AS INTEGER) AS anio, CAST(month(fecha) AS INTEGER) AS slot,
+         linea_producto AS linea, coalesce(valor_mn, 0) AS importe
+  FROM cur WHERE fecha IS NOT NULL
+), cells AS (SELECT agente, anio, slot, linea, sum(importe) AS importe FROM rws GROUP BY ALL),
+periods AS (SELECT DISTINCT agente, anio, slot FROM cells),
+scores AS (SELECT agente, linea, sum(importe) AS score FROM cells GROUP BY ALL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY agente ORDER BY score DESC, linea ASC NULLS LAST) AS rango
+                       FROM scores) WHERE rango <= 10),
+grid AS (
+  SELECT p.agente, p.anio, p.slot, t.linea, CAST(coalesce(c.importe, 0) AS DECIMAL(28,4)) AS importe
+  FROM periods p JOIN top t ON t.agente IS NOT DISTINCT FROM p.agente
+  LEFT JOIN cells c ON c.agente IS NOT DISTINCT FROM p.agente AND c.anio = p.anio AND c.slot = p.slot
+                   AND c.linea IS NOT DISTINCT FROM t.linea
+)
+SELECT agente, {_LABEL[P.MONTHLY]} AS periodo_etiqueta, linea, importe FROM grid"""
