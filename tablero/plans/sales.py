@@ -221,3 +221,44 @@ EXACT_DISTINCT_DIMENSIONS_SQL = "WITH " + CURRENT_SALES + """
 SELECT CAST(year(fecha) AS INTEGER) AS anio, CAST(count(DISTINCT agente) AS DOUBLE) AS agentes,
        CAST(count(DISTINCT linea_producto) AS DOUBLE) AS lineas, count(*) AS ventas
 FROM cur WHERE fecha IS NOT NULL GROUP BY year(fecha)"""
+
+
+def kpi_report(converted_sales: DataFrame, agent: str | None = None, line: str | None = None,
+               latest_n: int = 50) -> dict[str, DataFrame]:
+    """All parts of the sales KPI report over converted current sales.
+
+    Overall totals use every row; the optional salesperson and line filter
+    applies to everything else.
+    """
+    chosen = kpi.filter_sales(converted_sales, agent, line)
+    return {
+        "ranking": kpi.agent_ranking(chosen),
+        "totales": kpi.sales_totals(converted_sales),
+        "totales_filtrados": kpi.sales_totals(chosen),
+        "agente_anio": kpi.agent_year_sales(chosen),
+        "agente_total": kpi.agent_totals(chosen),
+        "ultimas_ventas": kpi.latest_sales(chosen, latest_n),
+    }
+
+
+def sales_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the KPI report, write every part, and return the salesperson ranking.
+
+    Converted current sales are persisted once and shared by the parts.
+    """
+    from pyspark import StorageLevel
+
+    from tablero.session import run_dir
+    from tablero.sinks.reports import read_part, write_parts
+
+    rows = converted(spark, tables_dir).select(
+        "venta_id", "fecha", "agente", "linea_producto", "valor_usd", "valor_mn", "valor_mn_calc"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = write_parts(kpi_report(rows), out_dir or run_dir(spark, "sales_kpi_report"))
+    finally:
+        rows.unpersist()
+    return read_part(spark, paths, "ranking")
+
+
+SALES_KPI_REPORT_SQL = AGENT_RANKING_SQL
