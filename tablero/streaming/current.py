@@ -42,41 +42,41 @@ CHANGE_SCHEMA = T.StructType([T.StructField("signo", T.IntegerType()),
 VERSION_COLUMNS = [f.name for f in VERSION_FIELDS]
 
 
-def _py(value):
-    """A pandas cell as a plain Python value for the state store."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
+def _plain(value):
+    """A cell as a plain Python value for the state store (NaT/NaN become None)."""
+    if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
         return None
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
     return value
 
 
-def _newer(a, b) -> bool:
-    return b is None or (a is not None and pd.Timestamp(a) > pd.Timestamp(b))
+_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
+_LOADED = len(VERSION_COLUMNS) - 1
 
 
 def latest_version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                            ) -> Iterator[pd.DataFrame]:
-    """Changelog rows for one sale: retract the stored version and emit a newer one."""
+    """Changelog rows for one sale: retract the stored version and emit a newer one.
+
+    Works on plain tuples; copies and older versions (not loaded later than
+    the stored one) emit nothing.
+    """
     newest = None
     for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["cargado_en"].idxmax()]
-        candidate = tuple(_py(row[c]) for c in VERSION_COLUMNS)
-        if newest is None or _newer(candidate[-1], newest[-1]):
-            newest = candidate
+        for row in zip(*[pdf[c].tolist() for c in VERSION_COLUMNS]):
+            if row[_LOADED] is not None and row[_LOADED] is not pd.NaT and (
+                    newest is None or row[_LOADED] > newest[_LOADED]):
+                newest = row
     if newest is None:
         return
+    newest = tuple(_plain(v) for v in newest)
     previous = tuple(state.get) if state.exists else None
-    if previous is not None and not _newer(newest[-1], previous[-1]):
+    if previous is not None and previous[_LOADED] is not None and not newest[_LOADED] > previous[_LOADED]:
         return
-    rows = []
-    if previous is not None:
-        rows.append((-1, key[0], *previous))
-    rows.append((1, key[0], *newest))
+    rows = [(1, key[0], *newest)] if previous is None else [(-1, key[0], *previous), (1, key[0], *newest)]
     state.update(newest)
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
+    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def changelog(stream: DataFrame) -> DataFrame:
