@@ -57,29 +57,25 @@ def line_cells(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
 
 
 def zero_fill(cells: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Every observed period x every observed line, absent pairs as 0.
-
-    Periods and lines are the distinct keys of the aggregated cells. The
-    period list of each group (``by``, or the whole table) is one small array
-    -- at most one entry per calendar period -- and is expanded per line with
-    ``inline`` before a left join back to the cells; no Cartesian join is
-    planned. Lines compare null-safely, so a NULL line keeps its cells.
+    """Every observed period x every observed line, absent pairs as 0, in one pass over the cells.
+
+    A window over the aggregated cells (per group ``by``, or all cells)
+    attaches the set of observed periods -- at most one entry per calendar
+    period -- to each cell; grouping by line then keeps that set and a map of
+    the line's own amounts, and ``inline`` expands the set. The cells are read
+    once, with no Cartesian join and no second scan of the sales; a NULL line
+    is a line of its own.
     """
     by = by or []
-    period_lists = (cells.select(*by, "anio", "slot").distinct()
-                    .groupBy(*by).agg(F.collect_list(F.struct("anio", "slot")).alias("_periods")))
-    lines = cells.select(*by, "linea").distinct()
-    if by:
-        cond = [lines[c].eqNullSafe(period_lists[c]) for c in by]
-        grid = lines.join(period_lists, cond, "inner").select(
-            *[lines[c] for c in by], lines["linea"], F.inline(period_lists["_periods"]))
-    else:
-        grid = lines.select("linea", F.inline(period_lists.select("_periods").scalar()))
-    g, c = grid.alias("g"), cells.alias("c")
-    cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}")) for k in by + ["anio", "slot", "linea"]]
-    return g.join(c, cond, "left").select(
-        *[F.col(f"g.{k}") for k in by], F.col("g.anio"), F.col("g.slot"), F.col("g.linea"),
-        F.coalesce(F.col("c.importe"), _zero()).alias("importe"))
+    key = F.col("anio") * 100 + F.col("slot")
+    periods = F.collect_set(F.struct("anio", "slot")).over(Window.partitionBy(*by))
+    per_line = (cells.withColumn("_periods", periods)
+                .groupBy(*by, "linea")
+                .agg(F.first("_periods").alias("_periods"),
+                     F.map_from_entries(F.collect_list(F.struct(key, F.col("importe")))).alias("_values")))
+    expanded = per_line.select(*by, "linea", "_values", F.inline("_periods"))
+    value = F.coalesce(F.element_at(F.col("_values"), F.col("anio") * 100 + F.col("slot")), _zero())
+    return expanded.select(*by, "anio", "slot", "linea", value.cast(AMOUNT).alias("importe"))
 
 
 def grid(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
@@ -133,10 +129,7 @@ def mask_cells(cells: DataFrame, lo=None, hi=None) -> DataFrame:
 
 def rank_lines(cells: DataFrame, value: str = "importe", n: int = 10, by: list[str] | None = None) -> DataFrame:
     """The ``n`` lines with the largest sum of ``value`` (NULL cells add nothing), ties by
-    line ascending with NULL last, as ``(by..., linea, rango)``.
-
-    The ranking window runs over one row per line (per group), not over cells.
-    """
+    line ascending with NULL last, as ``(by..., linea, rango)``."""
     by = by or []
     scores = cells.groupBy(*by, "linea").agg(F.coalesce(F.sum(value), _zero()).alias("_score"))
     order = Window.partitionBy(*by).orderBy(F.col("_score").desc(), F.col("linea").asc_nulls_last())
@@ -144,15 +137,19 @@ def rank_lines(cells: DataFrame, value: str = "importe", n: int = 10, by: list[s
             .filter(F.col("rango") <= n).select(*by, "linea", "rango"))
 
 
-def keep_top_lines(cells: DataFrame, value: str = "importe", n: int = 10) -> DataFrame:
-    """Cells of the ``n`` top lines, with their ``rango``.
+def keep_top_lines(cells: DataFrame, value: str = "importe", n: int = 10, by: list[str] | None = None) -> DataFrame:
+    """Cells of the ``n`` top lines (per group ``by``), with their ``rango``.
 
-    The ranked list has at most ``n`` rows, a bound fixed by the caller, so it
-    is broadcast to the join.
+    Scored and ranked with windows over the grid itself -- one sum per line,
+    then a dense rank of the lines -- so the grid is computed once and no join
+    is needed. The grid holds periods x lines rows, however many sales there are.
     """
-    top = F.broadcast(rank_lines(cells, value, n))
-    c, t = cells.alias("c"), top.alias("t")
-    return c.join(t, F.col("c.linea").eqNullSafe(F.col("t.linea")), "inner").select("c.*", "t.rango")
+    by = by or []
+    score = F.coalesce(F.sum(value).over(Window.partitionBy(*by, "linea")), _zero())
+    scored = cells.withColumn("_score", score)
+    order = Window.partitionBy(*by).orderBy(F.col("_score").desc(), F.col("linea").asc_nulls_last())
+    ranked = scored.withColumn("rango", F.dense_rank().over(order))
+    return ranked.filter(F.col("rango") <= n).drop("_score")
 
 
 def growth_columns(cells: DataFrame) -> DataFrame:

@@ -370,11 +370,7 @@ def agent_heatmap_cells(sales: DataFrame, n: int = TOP_N) -> DataFrame:
     cells = (hm.dated_rows(sales, P.MONTHLY, keep=("agente",))
              .groupBy("agente", *hm.KEY).agg(F.sum("importe").cast(hm.AMOUNT).alias("importe")))
     full = hm.zero_fill(cells, by=["agente"])
-    top = hm.rank_lines(cells, "importe", n, by=["agente"])
-    f, t = full.alias("f"), top.alias("t")
-    cond = [F.col("f.agente").eqNullSafe(F.col("t.agente")), F.col("f.linea").eqNullSafe(F.col("t.linea"))]
-    kept = f.join(t, cond, "inner").select("f.*", "t.rango")
-    return hm.with_labels(kept, P.MONTHLY)
+    return hm.with_labels(hm.keep_top_lines(full, "importe", n, by=["agente"]), P.MONTHLY)
 
 
 def heatmap_workbook_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
