@@ -220,3 +220,39 @@ def debtor_statement(ledger_df: DataFrame, debtor: str) -> DataFrame:
     return (ledger_df.filter(F.col("deudor") == F.lit(debtor))
             .select("documento", "fecha_vencimiento", "saldo_adeudado", "estatus", "dias_vencido")
             .orderBy(F.col("fecha_vencimiento").desc_nulls_last(), F.col("documento")))
+
+
+def ledger_base(ledger_df: DataFrame, token: str = OVERDUE_TOKEN) -> DataFrame:
+    """Balances summed per debtor, salesperson, risk bucket and status flag, with row counts.
+
+    Every headline figure of the receivables report derives from this table:
+    the risk bucket fixes the salesperson bucket (``min(bucket, 4)``) and
+    whether the document is past due (``bucket >= 1``). Its size is debtors x
+    salespeople x 7 x 2 at most, whatever the number of documents.
+    """
+    status = F.coalesce(F.col("estatus").contains(token), F.lit(False))
+    return ledger_df.groupBy(
+        "deudor", "vendedor", buckets.risk_bucket(F.col("dias_vencido")).alias("bucket_ord"),
+        status.alias("vencido_estatus"),
+    ).agg(F.sum("saldo_adeudado").alias("saldo_adeudado"), F.count(F.lit(1)).alias("documentos"))
+
+
+def base_as_rows(base: DataFrame) -> DataFrame:
+    """The base in the shape the ledger operators read: a day count standing for each bucket.
+
+    Each bucket is represented by its upper edge (or 181 for the oldest), so
+    the bucket operators place it where its documents belonged.
+    """
+    edges = buckets.RISK_EDGES + [buckets.RISK_EDGES[-1] + 1]
+    days = None
+    for i, edge in enumerate(edges):
+        days = F.when(F.col("bucket_ord") == i, F.lit(edge)) if days is None else \
+            days.when(F.col("bucket_ord") == i, F.lit(edge))
+    status = F.when(F.col("vencido_estatus"), F.lit(OVERDUE_TOKEN))
+    return base.select("deudor", "vendedor", "saldo_adeudado", days.alias("dias_vencido"),
+                       status.alias("estatus"), "documentos")
+
+
+def receivables_total_from_base(base: DataFrame) -> DataFrame:
+    return base.agg(F.coalesce(F.sum("saldo_adeudado"), _zero()).cast(SUM).alias("saldo_total"),
+                    F.coalesce(F.sum("documentos"), F.lit(0)).cast("bigint").alias("documentos"))

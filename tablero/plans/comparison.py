@@ -109,7 +109,7 @@ FROM a WHERE (SELECT count(*) FROM ys) >= 2"""
 
 
 def comparison_report(sales: DataFrame, base: int | None = None) -> dict[str, DataFrame]:
-    """All parts of the comparison report over current sales.
+    """All parts of the comparison report over current sales or their year x month totals.
 
     The compared years default to ``base`` (or the earliest year) and the next
     exported year; they enter the plan as scalar subqueries, so the pair is
@@ -132,13 +132,14 @@ def comparison_report(sales: DataFrame, base: int | None = None) -> dict[str, Da
 def year_comparison_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the comparison report, write every part, and return the monthly comparison.
 
-    Current sales are persisted once and shared by the parts.
+    Only the year x month totals are persisted; every part derives from them
+    (sums of monthly sums equal sums of sales).
     """
-    sales = current(spark, tables_dir).select("anio", "mes", "valor_usd").persist(StorageLevel.MEMORY_AND_DISK)
+    monthly = cmp.monthly_sales(current(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = write_parts(comparison_report(sales), out_dir or run_dir(spark, "year_comparison_report"))
+        paths = write_parts(comparison_report(monthly), out_dir or run_dir(spark, "year_comparison_report"))
     finally:
-        sales.unpersist()
+        monthly.unpersist()
     return read_part(spark, paths, "comparacion")
 
 

@@ -325,9 +325,13 @@ SELECT anio, slot, linea, importe, score,
 FROM s"""
 
 
-def heatmap_report(sales: DataFrame, n: int = TOP_N) -> dict[str, DataFrame]:
-    """All parts of the monthly heatmap report for the top ``n`` lines."""
-    cells = hm.with_labels(_top_growth(sales, n), P.MONTHLY)
+def heatmap_report(sales: DataFrame, n: int = TOP_N, cells: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All parts of the monthly heatmap report for the top ``n`` lines.
+
+    Every part derives from the labelled top-line cells with growth (periods
+    x ``n`` rows), computed here unless given.
+    """
+    cells = cells if cells is not None else hm.with_labels(_top_growth(sales, n), P.MONTHLY)
     annotated = hm.annotate_cells(cells)
     return {
         "celdas": annotated.select("anio", "slot", "periodo_id", "periodo_etiqueta", "linea", "importe",
@@ -339,12 +343,15 @@ def heatmap_report(sales: DataFrame, n: int = TOP_N) -> dict[str, DataFrame]:
 
 
 def sales_heatmap_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the heatmap report, write every part, and return the annotated cells."""
-    sales = _sales(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Run the heatmap report, write every part, and return the annotated cells.
+
+    Only the top-line cells are persisted; the sales are read once.
+    """
+    cells = hm.with_labels(_top_growth(_sales(spark, tables_dir)), P.MONTHLY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = write_parts(heatmap_report(sales), out_dir or run_dir(spark, "sales_heatmap_report"))
+        paths = write_parts(heatmap_report(None, cells=cells), out_dir or run_dir(spark, "sales_heatmap_report"))
     finally:
-        sales.unpersist()
+        cells.unpersist()
     return read_part(spark, paths, "celdas")
 
 

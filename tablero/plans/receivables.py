@@ -326,18 +326,26 @@ SELECT documento, archivo,
 FROM ledger"""
 
 
-def receivables_report(ledger_df: DataFrame, debtor: str | None = None, top_n: int = 5) -> dict[str, DataFrame]:
-    """All parts of the receivables report over a typed ledger."""
-    matrix = rx.agent_aging_matrix(ledger_df)
+def receivables_report(ledger_df: DataFrame, debtor: str | None = None, top_n: int = 5,
+                       base: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All parts of the receivables report over a typed ledger.
+
+    Every part but the debtor statement reads the small per-debtor,
+    per-salesperson, per-bucket aggregate ``base`` (computed here when not
+    given), so the ledger rows are scanned once.
+    """
+    base = base if base is not None else rx.ledger_base(ledger_df)
+    rows = rx.base_as_rows(base)
+    matrix = rx.agent_aging_matrix(rows)
     parts = {
-        "aging": rx.aging_profile(ledger_df),
-        "total": rx.receivables_total(ledger_df),
-        "vencido_estatus": rx.overdue_by_status(ledger_df),
-        "vencido_fecha": rx.overdue_by_date(ledger_df),
-        "top_deudores": rx.top_debtors(ledger_df, top_n),
+        "aging": rx.aging_profile(rows),
+        "total": rx.receivables_total_from_base(base),
+        "vencido_estatus": rx.overdue_by_status(rows),
+        "vencido_fecha": rx.overdue_by_date(rows),
+        "top_deudores": rx.top_debtors(rows, top_n),
         "matriz_vendedor": matrix,
         "acumulado_vendedor": rx.cumulative_aging(matrix),
-        "resumen": rx.receivables_summary(ledger_df),
+        "resumen": rx.receivables_summary(rows),
     }
     if debtor is not None:
         parts["estado_cuenta"] = rx.debtor_statement(ledger_df, debtor)
@@ -348,13 +356,15 @@ def receivables_aging_report(spark: SparkSession, tables_dir: str, as_of: str =
                              out_dir: str | None = None) -> DataFrame:
     """Run the receivables report, write every part, and return the aging profile.
 
-    The typed ledger is persisted once and shared by all parts.
+    Only the per-debtor, per-salesperson, per-bucket aggregate is persisted.
     """
-    ledger = typed_ledger(spark, tables_dir, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = typed_ledger(spark, tables_dir, as_of)
+    base = rx.ledger_base(ledger).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = write_parts(receivables_report(ledger), out_dir or run_dir(spark, "receivables_aging_report"))
+        paths = write_parts(receivables_report(ledger, base=base),
+                            out_dir or run_dir(spark, "receivables_aging_report"))
     finally:
-        ledger.unpersist()
+        base.unpersist()
     return read_part(spark, paths, "aging")
 
 

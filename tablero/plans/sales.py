@@ -228,36 +228,41 @@ def kpi_report(converted_sales: DataFrame, agent: str | None = None, line: str |
     """All parts of the sales KPI report over converted current sales.
 
     Overall totals use every row; the optional salesperson and line filter
-    applies to everything else.
+    applies to everything else. Every part except the latest sales derives
+    from one salesperson x year aggregate, persisted by the caller.
     """
     chosen = kpi.filter_sales(converted_sales, agent, line)
+    all_base = kpi.agent_year_base(converted_sales)
+    base = all_base if agent is None and line is None else kpi.agent_year_base(chosen)
     return {
-        "ranking": kpi.agent_ranking(chosen),
-        "totales": kpi.sales_totals(converted_sales),
-        "totales_filtrados": kpi.sales_totals(chosen),
-        "agente_anio": kpi.agent_year_sales(chosen),
-        "agente_total": kpi.agent_totals(chosen),
+        "ranking": kpi.ranking_from_base(base),
+        "totales": kpi.totals_from_base(all_base),
+        "totales_filtrados": kpi.totals_from_base(base),
+        "agente_anio": kpi.agent_year_from_base(base),
+        "agente_total": kpi.agent_totals_from_base(base),
         "ultimas_ventas": kpi.latest_sales(chosen, latest_n),
+        "_base": base,
     }
 
 
 def sales_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the KPI report, write every part, and return the salesperson ranking.
 
-    Converted current sales are persisted once and shared by the parts.
+    Only the salesperson x year aggregate is persisted (its size is
+    salespeople x years, whatever the number of sales); the latest sales are
+    a separate top-k over current sales.
     """
     from pyspark import StorageLevel
 
     from tablero.session import run_dir
     from tablero.sinks.reports import read_part, write_parts
 
-    rows = converted(spark, tables_dir).select(
-        "venta_id", "fecha", "agente", "linea_producto", "valor_usd", "valor_mn", "valor_mn_calc"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = kpi_report(converted(spark, tables_dir))
+    base = parts.pop("_base").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = write_parts(kpi_report(rows), out_dir or run_dir(spark, "sales_kpi_report"))
+        paths = write_parts(parts, out_dir or run_dir(spark, "sales_kpi_report"))
     finally:
-        rows.unpersist()
+        base.unpersist()
     return read_part(spark, paths, "ranking")
 
 
