@@ -56,26 +56,58 @@ def line_cells(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
             .agg(F.sum("importe").cast(AMOUNT).alias("importe")))
 
 
+def _period_keys(by: list[str]) -> Column:
+    """The group's observed period keys (``anio * 100 + slot``): the union of its lines' map keys.
+
+    A window over the per-line rows (one row per line, not per cell) gathers
+    them, so the plan keeps a single branch: no join and no second scan. The
+    set holds at most one entry per calendar period.
+    """
+    return F.array_distinct(F.flatten(F.collect_list(F.map_keys("_values")).over(Window.partitionBy(*by))))
+
+
+def _expand_keys(per_line: DataFrame, by: list[str], extra: list[str]) -> DataFrame:
+    """One row per line and period key of ``_all_keys``, amounts looked up in the line's map."""
+    expanded = per_line.select(*by, "linea", *extra, "_values", F.explode("_all_keys").alias("_key"))
+    value = F.coalesce(F.element_at(F.col("_values"), F.col("_key")), _zero())
+    return expanded.select(*by, (F.col("_key") / 100).cast("int").alias("anio"),
+                           (F.col("_key") % 100).cast("int").alias("slot"), "linea",
+                           value.cast(AMOUNT).alias("importe"), *extra)
+
+
+def _line_values(cells: DataFrame, by: list[str]) -> DataFrame:
+    """One row per line (per group): its amounts by period key, and its total."""
+    key = F.col("anio") * 100 + F.col("slot")
+    return cells.groupBy(*by, "linea").agg(
+        F.map_from_entries(F.collect_list(F.struct(key, F.col("importe")))).alias("_values"),
+        F.coalesce(F.sum("importe"), _zero()).alias("_score"))
+
+
 def zero_fill(cells: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Every observed period x every observed line, absent pairs as 0, in one pass over the cells.
+    """Every observed period x every observed line, absent pairs as 0.
 
-    A window over the aggregated cells (per group ``by``, or all cells)
-    attaches the set of observed periods -- at most one entry per calendar
-    period -- to each cell; grouping by line then keeps that set and a map of
-    the line's own amounts, and ``inline`` expands the set. The cells are read
-    once, with no Cartesian join and no second scan of the sales; a NULL line
+    Each line's amounts become one map; each group's observed periods (``by``,
+    or all cells) are the union of its lines' map keys, attached to each line
+    row by a window and expanded. No Cartesian join is planned and a NULL line
     is a line of its own.
     """
     by = by or []
-    key = F.col("anio") * 100 + F.col("slot")
-    periods = F.collect_set(F.struct("anio", "slot")).over(Window.partitionBy(*by))
-    per_line = (cells.withColumn("_periods", periods)
-                .groupBy(*by, "linea")
-                .agg(F.first("_periods").alias("_periods"),
-                     F.map_from_entries(F.collect_list(F.struct(key, F.col("importe")))).alias("_values")))
-    expanded = per_line.select(*by, "linea", "_values", F.inline("_periods"))
-    value = F.coalesce(F.element_at(F.col("_values"), F.col("anio") * 100 + F.col("slot")), _zero())
-    return expanded.select(*by, "anio", "slot", "linea", value.cast(AMOUNT).alias("importe"))
+    return _expand_keys(_line_values(cells, by).withColumn("_all_keys", _period_keys(by)), by, [])
+
+
+def zero_fill_top_lines(cells: DataFrame, n: int = 10, by: list[str] | None = None) -> DataFrame:
+    """Zero-filled grid of only the ``n`` top lines (per group ``by``), with their ``rango``.
+
+    Equivalent to zero-filling every line and keeping the top ones, since a
+    zero-filled cell adds nothing to a line's score, but lines are ranked on
+    their sparse totals first (one row per line), so only kept lines are
+    expanded. Periods still come from all cells of the group.
+    """
+    by = by or []
+    order = Window.partitionBy(*by).orderBy(F.col("_score").desc(), F.col("linea").asc_nulls_last())
+    lines = _line_values(cells, by).withColumn("_all_keys", _period_keys(by))
+    ranked = lines.withColumn("rango", F.row_number().over(order)).filter(F.col("rango") <= n)
+    return _expand_keys(ranked, by, ["rango"])
 
 
 def grid(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:

@@ -169,7 +169,7 @@ def format_report_values(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_dimensions(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_dimensions(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per sale year: estimated distinct salespeople and product lines, and the exact row count.
 
     HyperLogLog++ sketches merge map-side, so the shuffle carries one small

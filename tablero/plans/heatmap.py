@@ -302,8 +302,7 @@ FROM grw WHERE is_new GROUP BY linea"""
 
 
 def _top_growth(sales: DataFrame, n: int = TOP_N) -> DataFrame:
-    grid = hm.grid(sales)
-    return hm.yoy_growth_calendar(hm.keep_top_lines(grid, "importe", n))
+    return hm.yoy_growth_calendar(hm.zero_fill_top_lines(hm.line_cells(sales, P.MONTHLY), n))
 
 
 def cell_intensity(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
@@ -376,8 +375,7 @@ def agent_heatmap_cells(sales: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per salesperson: every month they sold in x their top ``n`` lines, zero-filled."""
     cells = (hm.dated_rows(sales, P.MONTHLY, keep=("agente",))
              .groupBy("agente", *hm.KEY).agg(F.sum("importe").cast(hm.AMOUNT).alias("importe")))
-    full = hm.zero_fill(cells, by=["agente"])
-    return hm.with_labels(hm.keep_top_lines(full, "importe", n, by=["agente"]), P.MONTHLY)
+    return hm.with_labels(hm.zero_fill_top_lines(cells, n, by=["agente"]), P.MONTHLY)
 
 
 def heatmap_workbook_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
