@@ -49,10 +49,19 @@ def period_id(anio: Column, slot: Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def period_label(anio: Column, slot: Column, grain: str) -> Column:
-    """'24.05 - May-2024', '24.Q2 - 2024Q2', '24 - 2024', '24.05 - Rango Personalizado'."""
+def period_label(anio: Column, slot: Column, grain: str, month_names: list[str] | None = None) -> Column:
+    """'24.05 - May-2024', '24.Q2 - 2024Q2', '24 - 2024', '24.05 - Rango Personalizado'.
+
+    Monthly labels use English month abbreviations unless ``month_names``
+    gives twelve names, January first.
+    """
     pid = period_id(anio, slot, grain)
     if grain == MONTHLY:
+        if month_names is not None:
+            if len(month_names) != 12:
+                raise ValueError("month_names needs twelve names")
+            name = F.element_at(F.array(*[F.lit(m) for m in month_names]), slot)
+            return F.concat(pid, F.lit(" - "), name, F.lit("-"), anio.cast("string"))
         first_day = F.make_date(anio, slot, F.lit(1))
         return F.concat(pid, F.lit(" - "), F.date_format(first_day, "MMM-yyyy"))
     if grain == QUARTERLY:

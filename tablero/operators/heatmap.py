@@ -25,13 +25,22 @@ def _zero() -> Column:
     return F.lit(0).cast(AMOUNT)
 
 
-def filter_date_range(sales: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Sales with ``start <= fecha <= end``; the end is taken as given (midnight), NULL dates drop out."""
+def filter_date_range(sales: DataFrame, start: str | None = None, end: str | None = None,
+                      whole_end_day: bool = False) -> DataFrame:
+    """Sales with ``start <= fecha <= end``; NULL dates drop out.
+
+    The end is taken as given, so an end at midnight excludes later sales of
+    that day; ``whole_end_day=True`` keeps the whole last day instead.
+    """
     out = sales.filter(F.col("fecha").isNotNull())
     if start is not None:
         out = out.filter(F.col("fecha") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
-        out = out.filter(F.col("fecha") <= F.lit(end).cast("timestamp_ntz"))
+        if whole_end_day:
+            next_day = F.date_add(F.lit(end).cast("timestamp_ntz").cast("date"), 1).cast("timestamp_ntz")
+            out = out.filter(F.col("fecha") < next_day)
+        else:
+            out = out.filter(F.col("fecha") <= F.lit(end).cast("timestamp_ntz"))
     return out
 
 
@@ -115,11 +124,11 @@ def grid(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
     return zero_fill(line_cells(sales, grain))
 
 
-def with_labels(cells: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
+def with_labels(cells: DataFrame, grain: str = P.MONTHLY, month_names: list[str] | None = None) -> DataFrame:
     """Add ``periodo_id`` and ``periodo_etiqueta`` from ``(anio, slot)``."""
     return cells.withColumns({
         "periodo_id": P.period_id(F.col("anio"), F.col("slot"), grain),
-        "periodo_etiqueta": P.period_label(F.col("anio"), F.col("slot"), grain),
+        "periodo_etiqueta": P.period_label(F.col("anio"), F.col("slot"), grain, month_names),
     })
 
 

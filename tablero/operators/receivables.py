@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import buckets
 from tablero.functions.dates import days_overdue, parse_due_date
-from tablero.functions.numbers import clean_money
+from tablero.functions.numbers import clean_money, signed_money
 
 CURRENT_SHEET = "CXC VIGENTES"
 OVERDUE_SHEET = "CXC VENCIDAS"
@@ -62,14 +62,19 @@ def conform_ledger(docs: DataFrame) -> DataFrame:
                                     "estatus", "vencimiento", "linea_negocio")
 
 
-def ledger(docs: DataFrame, as_of: str) -> DataFrame:
-    """The typed ledger: debtor, cleaned balance, due date and days overdue as of ``as_of``."""
+def ledger(docs: DataFrame, as_of: str, signed: bool = False) -> DataFrame:
+    """The typed ledger: debtor, cleaned balance, due date and days overdue as of ``as_of``.
+
+    Balances lose their sign by default, as the ledger report always read
+    them; ``signed=True`` keeps credits negative.
+    """
     fecha = parse_due_date(F.col("vencimiento"))
+    money = signed_money if signed else clean_money
     return with_debtor(docs).select(
         "documento", "archivo", "hoja",
         origin(F.col("hoja")).alias("origen"),
         "deudor", "vendedor",
-        clean_money(F.col("saldo")).alias("saldo_adeudado"),
+        money(F.col("saldo")).alias("saldo_adeudado"),
         "estatus",
         fecha.alias("fecha_vencimiento"),
         days_overdue(fecha, as_of).alias("dias_vencido"),

@@ -28,3 +28,28 @@ def write_parts(parts: dict[str, DataFrame], out_dir: str, partition_by: dict[st
 
 def read_part(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
     return spark.read.parquet(paths[name])
+
+
+def export_report(df: DataFrame, path: str, fmt: str = "parquet", by: list[str] | None = None) -> DataFrame | None:
+    """Write a report table as Parquet or CSV (partitioned by ``by``), or as one workbook per key.
+
+    For ``fmt='xlsx'`` the frame needs the heatmap cell columns and ``by``
+    holds the single key column; the manifest of written files is returned.
+    """
+    if fmt == "xlsx":
+        from tablero.sinks.heatmap_export import export_workbooks
+
+        if not by or len(by) != 1:
+            raise ValueError("workbook export needs exactly one key column in 'by'")
+        manifest = export_workbooks(df, path, by[0])
+        return manifest
+    writer = df.write.mode("overwrite")
+    if by:
+        writer = writer.partitionBy(*by)
+    if fmt == "csv":
+        writer.option("header", True).option("escape", '"').csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    return None

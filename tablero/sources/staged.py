@@ -39,23 +39,29 @@ def sales_file_rows(staged: DataFrame) -> DataFrame:
     return staged.filter(csv | xlsx)
 
 
-def chosen_sheet() -> Column:
+def _fallback(fallback: list[str] | None) -> Column:
+    return F.lit(True) if fallback is None else F.col("hoja").isin(*fallback)
+
+
+def chosen_sheet(fallback: list[str] | None = None) -> Column:
     """True for rows of the sheet a sales workbook is read from.
 
     One sheet: that sheet. Otherwise the sheet named exactly ``X AGENTE`` if
-    present, else every sheet. csv rows always qualify.
+    present, else the caller's ``fallback`` sheets (every sheet by default).
+    csv rows always qualify.
     """
     hojas = F.col("hojas")
     return ((F.col("formato") == "csv") | (F.size(hojas) == 1)
-            | F.when(F.array_contains(hojas, AGENT_SHEET), F.col("hoja") == AGENT_SHEET).otherwise(F.lit(True)))
+            | F.when(F.array_contains(hojas, AGENT_SHEET), F.col("hoja") == AGENT_SHEET)
+            .otherwise(_fallback(fallback)))
 
 
-def sales_sheet_rows(staged: DataFrame) -> DataFrame:
+def sales_sheet_rows(staged: DataFrame, fallback: list[str] | None = None) -> DataFrame:
     """Rows of the chosen sheets of sales workbooks, plus every csv row (a row-level filter)."""
-    return sales_file_rows(staged).filter(chosen_sheet())
+    return sales_file_rows(staged).filter(chosen_sheet(fallback))
 
 
-def select_sales_sheet(staged: DataFrame) -> DataFrame:
+def select_sales_sheet(staged: DataFrame, fallback: list[str] | None = None) -> DataFrame:
     """One row per chosen ``(archivo, hoja)`` of the sales workbooks, from their sheet lists.
 
     ``derivar_calendario`` marks the ``X AGENTE`` sheet, whose year and month
@@ -64,9 +70,11 @@ def select_sales_sheet(staged: DataFrame) -> DataFrame:
     books = (sales_file_rows(staged).filter(F.col("formato") == "xlsx")
              .select("archivo", "hojas").distinct())
     hojas = F.col("hojas")
+    others = hojas if fallback is None else F.filter(
+        hojas, lambda h: F.array_contains(F.array(*[F.lit(x) for x in fallback]), h))
     chosen = (F.when(F.size(hojas) == 1, hojas)
               .when(F.array_contains(hojas, AGENT_SHEET), F.array(F.lit(AGENT_SHEET)))
-              .otherwise(hojas))
+              .otherwise(others))
     return (books.select("archivo", F.explode(chosen).alias("hoja"))
             .withColumn("derivar_calendario", F.col("hoja") == AGENT_SHEET))
 

@@ -93,3 +93,21 @@ def test_null_line_is_its_own_line(spark):
     rows[0] = rows[0][:7] + (None,) + rows[0][8:]
     grid = hm.grid(current_sales(fx.ventas(spark, rows)), P.MONTHLY)
     assert grid.filter("linea IS NULL").count() == 7
+
+
+def test_whole_end_day_is_opt_in(spark):
+    import datetime as dt
+
+    rows = fx.sales_rows()
+    late = list(rows[6])
+    late[3] = dt.datetime(2024, 1, 31, 15, 0)
+    rows[6] = tuple(late)
+    sales = current_sales(fx.ventas(spark, rows))
+    assert hm.filter_date_range(sales, "2024-01-01 00:00:00", "2024-01-31 00:00:00").count() == 0
+    assert hm.filter_date_range(sales, "2024-01-01 00:00:00", "2024-01-31 00:00:00", whole_end_day=True).count() == 1
+
+
+def test_month_names_option(spark):
+    names = ["Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Sep", "Oct", "Nov", "Dic"]
+    row = hm.with_labels(spark.createDataFrame([(2023, 1)], "anio int, slot int"), P.MONTHLY, names).collect()[0]
+    assert row.periodo_etiqueta == "23.01 - Ene-2023"

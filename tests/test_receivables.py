@@ -77,3 +77,21 @@ def test_buckets_at_every_edge(spark):
     df = spark.createDataFrame([(d,) for d in days], "d int")
     got = [r.b for r in df.select(risk_bucket(F.col("d")).alias("b")).collect()]
     assert got == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 5, None]
+
+
+def test_signed_reading_is_opt_in(spark):
+    signed = {r.documento: r.saldo_adeudado for r in rx.ledger(fx.cxc(spark), AS_OF, signed=True).collect()}
+    assert signed[3] == Decimal("-50")
+    assert sum(signed.values()) == Decimal("3900")
+
+
+def test_export_report_formats(spark, scratch):
+    import os
+
+    from tablero.sinks.reports import export_report
+
+    ledger = _ledger(spark)
+    export_report(rx.aging_profile(ledger), os.path.join(scratch, "csv"), "csv")
+    export_report(rx.agent_aging_matrix(ledger), os.path.join(scratch, "pq"), "parquet", by=["vendedor"])
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "csv")).count() == 6
+    assert spark.read.parquet(os.path.join(scratch, "pq")).count() == 2

@@ -108,3 +108,11 @@ def test_typed_ledger_from_both_sheets(spark):
     assert ledger["CXC VENCIDAS"].saldo_adeudado == Decimal("75")
     assert ledger["CXC VENCIDAS"].fecha_vencimiento == dt.date(2025, 7, 5)
     assert ledger["CXC VIGENTES"].linea_negocio is None
+
+
+def test_caller_chooses_among_month_sheets(spark):
+    staged = fx.hojas(spark, _layouts())
+    chosen = {(r.archivo, r.hoja) for r in S.select_sales_sheet(staged, fallback=["Febrero"]).collect()}
+    assert ("meses.xlsx", "Febrero") in chosen and ("meses.xlsx", "Enero") not in chosen
+    rows = S.sales_sheet_rows(staged, fallback=["Febrero"]).filter("archivo = 'meses.xlsx'")
+    assert {r.hoja for r in rows.collect()} == {"Febrero"}
