@@ -7,6 +7,8 @@ line of its own.
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tablero.operators import heatmap as hm
 from tablero.plans.sales import current
 from tablero.plans.sql import CURRENT_SALES
 from tablero.session import run_dir
+from tablero.sinks.heatmap_export import export_workbooks
 from tablero.sinks.reports import read_part, write_parts
 
 # Default custom range (inclusive, end at midnight), mask bounds, top-N and
@@ -385,15 +388,11 @@ def heatmap_workbook_export(spark: SparkSession, tables_dir: str, out_dir: str |
     Writes ``celdas`` (the exported cells), the workbooks under ``libros``
     and ``manifiesto`` (one row per written file).
     """
-    import os
-
     out_dir = out_dir or run_dir(spark, "heatmap_workbook_export")
     sales = current(spark, tables_dir).select("agente", "fecha", "linea_producto", "valor_mn")
     cells_path = os.path.join(out_dir, "celdas")
     agent_heatmap_cells(sales, n).write.mode("overwrite").parquet(cells_path)
     cells = spark.read.parquet(cells_path)
-    from tablero.sinks.heatmap_export import export_workbooks
-
     (export_workbooks(cells, os.path.join(out_dir, "libros"), "agente")
      .write.mode("overwrite").parquet(os.path.join(out_dir, "manifiesto")))
     return cells.select("agente", "periodo_etiqueta", "linea", "importe")

@@ -12,8 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.operators.current import current_sales
-from tablero.operators.kpi import agent_year_sales
 from tablero.session import run_dir
 from tablero.sinks import current_table
 from tablero.sources import tables
@@ -115,7 +113,3 @@ SALES_REVISION_UPSERT_SQL = """
 SELECT venta_id, archivo, hoja, fecha, anio, mes, agente, linea_producto, valor_usd, valor_mn, cargado_en, nota
 FROM ventas QUALIFY row_number() OVER (PARTITION BY venta_id ORDER BY cargado_en DESC) = 1"""
 
-
-def batch_agent_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch equivalent of :func:`streaming_agent_year_totals`."""
-    return agent_year_sales(current_sales(tables.ventas(spark, tables_dir)))
