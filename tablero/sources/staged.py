@@ -83,18 +83,25 @@ def sheet_summary(rows: DataFrame) -> DataFrame:
     """Per sheet (csv files have ``hoja`` NULL): header row, header cells and data-row count.
 
     The header is row 3 when a one-sheet workbook's cell A1 contains the
-    banner marker in any letter case, else row 0. One partial aggregation
-    over the rows; the result has one row per sheet.
+    banner marker in any letter case, else row 0. Cell arrays are read only
+    for the candidate header rows (the ``fila`` filter reaches the Parquet
+    scan); row counts come from a second aggregation over the narrow key
+    columns. Both results have one row per sheet.
     """
     fila = F.col("fila")
-    summary = rows.groupBy(*SHEET_KEY).agg(
-        F.max("formato").alias("formato"),
-        F.max("hojas").alias("hojas"),
+    heads = rows.filter(fila.isin(0, BANNER_ROWS)).groupBy(*SHEET_KEY).agg(
         F.max(F.when(fila == 0, F.col("celdas"))).alias("_row0"),
         F.max(F.when(fila == BANNER_ROWS, F.col("celdas"))).alias("_rowb"),
+    )
+    counts = rows.groupBy(*SHEET_KEY).agg(
+        F.max("formato").alias("formato"),
+        F.max("hojas").alias("hojas"),
         F.count_if(fila > 0).alias("_after0"),
         F.count_if(fila > BANNER_ROWS).alias("_afterb"),
     )
+    c, h = counts.alias("c"), heads.alias("h")
+    cond = [F.col("c.archivo") == F.col("h.archivo"), F.col("c.hoja").eqNullSafe(F.col("h.hoja"))]
+    summary = c.join(h, cond, "left").select("c.*", "h._row0", "h._rowb")
     a1 = F.lower(F.try_element_at(F.col("_row0"), F.lit(1)))
     banner = ((F.col("formato") == "xlsx") & (F.size("hojas") == 1)
               & F.coalesce(a1.contains(BANNER_MARKER), F.lit(False)))
