@@ -12,6 +12,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablero.sinks.workbooks import write_bytes, xlsx_bytes
@@ -47,27 +48,36 @@ def _matrix_rows(pdf: pd.DataFrame) -> tuple[list[tuple[int, list]], int]:
     return rows, len(header)
 
 
+def _write_one(pdf: pd.DataFrame, key, out_dir: str) -> tuple:
+    rows, width = _matrix_rows(pdf)
+    data = xlsx_bytes([(SHEET_NAME, rows)])
+    path = f"{out_dir.rstrip('/')}/{file_name(key)}"
+    write_bytes(path, data)
+    return key, path, len(rows) - 1, width - 1, len(data)
+
+
 def workbook_writer(out_dir: str, key_column: str):
-    """A grouped-map function writing one workbook per key and returning its manifest row."""
+    """A grouped-map function writing one workbook per key of its group; returns manifest rows."""
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf[key_column].iloc[0]
-        key = None if key is None or (not isinstance(key, str) and pd.isna(key)) else key
-        rows, width = _matrix_rows(pdf)
-        data = xlsx_bytes([(SHEET_NAME, rows)])
-        path = f"{out_dir.rstrip('/')}/{file_name(key)}"
-        write_bytes(path, data)
-        return pd.DataFrame([(key, path, len(rows) - 1, width - 1, len(data))],
-                            columns=[f.name for f in MANIFEST_SCHEMA.fields])
+        out = []
+        keys = pdf[key_column].astype(object).where(pdf[key_column].notna(), None)
+        for key, part in pdf.groupby(keys.fillna("\x00null"), sort=False, dropna=False):
+            out.append(_write_one(part, None if key == "\x00null" else key, out_dir))
+        return pd.DataFrame(out, columns=[f.name for f in MANIFEST_SCHEMA.fields])
     return write
 
 
-def export_workbooks(cells: DataFrame, out_dir: str, key_column: str) -> DataFrame:
+def export_workbooks(cells: DataFrame, out_dir: str, key_column: str, buckets: int = 256) -> DataFrame:
     """Write one workbook per key; returns the manifest (lazy until an action runs it).
 
     ``cells`` needs ``key_column, anio, slot, periodo_etiqueta, rango, linea, importe``.
-    Writes are atomic per file and deterministic per key, so a retried task
-    rewrites the same file.
+    Keys are hashed into ``buckets`` groups, so one Python call writes the
+    workbooks of many keys; each key's cells are already bounded (periods x
+    displayed lines). Writes are atomic per file and deterministic per key, so
+    a retried task rewrites the same files.
     """
     cols = [key_column, "anio", "slot", "periodo_etiqueta", "rango", "linea", "importe"]
-    return cells.select(*cols).groupBy(key_column).applyInPandas(workbook_writer(out_dir, key_column),
-                                                                 MANIFEST_SCHEMA)
+    bucket = F.pmod(F.xxhash64(F.col(key_column)), F.lit(buckets))
+    return (cells.select(*cols).withColumn("_bucket", bucket).groupBy("_bucket")
+            .applyInPandas(lambda pdf: workbook_writer(out_dir, key_column)(pdf.drop(columns=["_bucket"])),
+                           MANIFEST_SCHEMA))
