@@ -40,7 +40,12 @@ def parse_sales_timestamp(text: Column) -> Column:
         .when(text.rlike(ISO_DATE_TIME), iso)
         .when(text.rlike(MONTH_FIRST), month_first)
     )
-    return canonical.try_cast("timestamp_ntz")
+    return _existing_year(canonical).try_cast("timestamp_ntz")
+
+
+def _existing_year(canonical: Column) -> Column:
+    """Year 0000 does not exist in the calendar; such texts give NULL."""
+    return F.when(canonical.substr(1, 4) != "0000", canonical)
 
 
 def parse_due_date(text: Column) -> Column:
@@ -53,7 +58,7 @@ def parse_due_date(text: Column) -> Column:
         F.when(text.rlike(DAY_FIRST), day_first)
         .when(text.rlike(ISO_DUE), text.substr(1, 10))
     )
-    return canonical.try_cast("date")
+    return _existing_year(canonical).try_cast("date")
 
 
 def days_overdue(due: Column, as_of: str) -> Column:

@@ -27,6 +27,7 @@ CLEAN_SALDO = ("coalesce(TRY_CAST(regexp_replace({c}, '[^0-9.]', '', 'g') AS DEC
 
 # Day-first due date (d/M/yyyy, d/M/yy as 20yy, yyyy-MM-dd, optional midnight time).
 DUE_DATE = """(CASE
+  WHEN regexp_matches({c}, '^([0-9]{{1,2}}/[0-9]{{1,2}}/0000|0000-)') THEN NULL
   WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})([ T]00:00:00)?$') THEN
     TRY_CAST(
       (CASE WHEN length(regexp_extract({c}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}|[0-9]{{2}})', 3)) = 2

@@ -253,6 +253,7 @@ def parse_sales_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _SALES_TS = """(CASE
+  WHEN regexp_matches({t}, '^([0-9]{{1,2}}/[0-9]{{1,2}}/0000|0000-)') THEN NULL
   WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} || ' 00:00:00' AS TIMESTAMP)
   WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({t} AS TIMESTAMP)
   WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN

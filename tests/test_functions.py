@@ -59,3 +59,8 @@ def test_display_formats(spark):
         "$1,234.50", "$-5.00"]
     assert _eval(spark, ["12.25", "-0.04"], lambda c: fmt.percent_text(c.cast("decimal(18,4)"))) == [
         "12.2%", "-0.0%"]
+
+
+def test_year_zero_does_not_exist(spark):
+    assert _eval(spark, ["1/01/0000", "0000-01-01"], parse_due_date) == [None, None]
+    assert _eval(spark, ["1/01/0000", "0000-01-01 00:00:00"], parse_sales_timestamp) == [None, None]
