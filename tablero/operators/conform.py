@@ -120,12 +120,22 @@ def sheet_names(deduped: DataFrame) -> DataFrame:
 
 
 def named_sheets(summary: DataFrame) -> DataFrame:
-    """The sheet summary with its deduplicated column names attached."""
-    names = sheet_names(dedupe_headers(header_cells(summary)))
-    s, n = summary.alias("s"), names.alias("n")
-    cond = [F.col("s.archivo") == F.col("n.archivo"), F.col("s.hoja").eqNullSafe(F.col("n.hoja"))]
-    return s.join(n, cond, "left").select("s.*", F.coalesce(F.col("n.nombres"), F.array().cast("array<string>"))
-                                          .alias("nombres"))
+    """The sheet summary with its deduplicated column names (``nombres``) attached.
+
+    The summary columns ride along the exploded header cells and are taken
+    back when the names are gathered, so the summary is computed once and not
+    joined to itself; a sheet without a header row keeps an empty name list.
+    """
+    carried = [c for c in summary.columns if c not in KEY]
+    cells = summary.select(*KEY, *carried, F.posexplode_outer("encabezado").alias("posicion", "original"))
+    base = F.coalesce(header_styles(F.col("original")).snake, F.lit(""))
+    occ = F.row_number().over(Window.partitionBy(*KEY, "_base").orderBy("posicion"))
+    named = (cells.withColumn("_base", base).withColumn("_occ", occ)
+             .withColumn("nombre", F.when(F.col("_occ") == 1, F.col("_base"))
+                         .otherwise(F.concat(F.col("_base"), F.lit("_"), F.col("_occ").cast("string")))))
+    pairs = F.array_sort(F.collect_list(F.when(F.col("posicion").isNotNull(), F.struct("posicion", "nombre"))))
+    gathered = named.groupBy(*KEY).agg(*[F.first(c).alias(c) for c in carried], pairs.alias("_pairs"))
+    return gathered.select(*KEY, *carried, F.transform("_pairs", lambda p: p["nombre"]).alias("nombres"))
 
 
 # ---- role binding -------------------------------------------------------------
