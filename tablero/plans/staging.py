@@ -284,7 +284,10 @@ def load_sales_exports(spark: SparkSession, tables_dir: str, out_dir: str | None
         (report.filter(~F.col("ok")).select("archivo", "hoja", "faltantes")
          .write.mode("overwrite").parquet(os.path.join(out_dir, "rechazadas")))
         typed = C.typed_sales(staged, bindings)
-        typed.write.mode("overwrite").partitionBy("anio").parquet(os.path.join(out_dir, "ventas"))
+        # Range-partitioning on (year, file, row) lets each task write a few whole years --
+        # few files per year partition -- while a heavy year is still split across tasks.
+        (typed.repartitionByRange("anio", "archivo", "fila")
+         .write.mode("overwrite").partitionBy("anio").parquet(os.path.join(out_dir, "ventas")))
     finally:
         bindings.unpersist()
     written = spark.read.parquet(os.path.join(out_dir, "ventas"))

@@ -39,6 +39,9 @@ def append_new_rows(batch: DataFrame, sink_path: str) -> None:
         existing = (spark.read.parquet(sink_path).filter(F.col(LOAD_MONTH).isin(months))
                     .select(*DEDUP_KEY, LOAD_MONTH))
         rows = rows.join(existing, DEDUP_KEY + [LOAD_MONTH], "left_anti")
+    # Range-partitioning on (load month, sale id) gives each task a few whole months to write
+    # -- few files per partition -- while a heavy month is still split across tasks.
+    rows = rows.repartitionByRange(LOAD_MONTH, "venta_id")
     rows.write.mode("append").partitionBy(LOAD_MONTH).parquet(sink_path)
 
 
