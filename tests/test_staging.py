@@ -7,6 +7,7 @@ from tests import fixtures as fx
 
 
 def _layouts():
+    """Staged rows of invented export files, one per layout the loader must handle."""
     rows = []
     rows += fx.sheet("agentes.xlsx", "Resumen", ["Resumen", "X AGENTE"], [["Concepto", "Total"], ["Neto", "10"]])
     rows += fx.sheet("agentes.xlsx", "X AGENTE", ["Resumen", "X AGENTE"], [
@@ -94,6 +95,7 @@ def test_ledger_workbook_missing_a_sheet_is_rejected(spark):
 
 
 def test_typed_ledger_from_both_sheets(spark):
+    # An invented receivables workbook with differently headed sheets.
     rows = fx.sheet("c.xlsx", "CXC VIGENTES", ["CXC VIGENTES", "CXC VENCIDAS"], [
         ["Cliente", "Razón Social", "Vendedor", "Saldo", "Estatus", "Vencimiento", "Zona"],
         ["Alfa", "Alfa SA", "Ana", "$1,000.00", "VIGENTE", "15/07/2025", "Norte"],
