@@ -92,6 +92,16 @@ def _line_values(cells: DataFrame, by: list[str]) -> DataFrame:
         F.coalesce(F.sum("importe"), _zero()).alias("_score"))
 
 
+def roll_up(monthly: DataFrame, grain: str) -> DataFrame:
+    """Cells of a coarser grain from monthly cells (sums of monthly sums)."""
+    if grain in (P.MONTHLY, P.CUSTOM):
+        return monthly
+    month = F.col("slot")
+    slot = ((month + 2) / 3).cast("int") if grain == P.QUARTERLY else F.lit(1)
+    return (monthly.groupBy("anio", slot.alias("slot"), "linea")
+            .agg(F.sum("importe").cast(AMOUNT).alias("importe")))
+
+
 def zero_fill(cells: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Every observed period x every observed line, absent pairs as 0.
 

@@ -17,7 +17,7 @@ from tablero.functions import periods as P
 from tablero.operators import heatmap as hm
 from tablero.plans.sales import current
 from tablero.plans.sql import CURRENT_SALES
-from tablero.session import run_dir
+from tablero.session import run_dir, shared_root
 from tablero.sinks.heatmap_export import export_workbooks
 from tablero.sinks.reports import read_part, write_parts
 
@@ -239,9 +239,15 @@ FROM masked m JOIN top t ON t.linea IS NOT DISTINCT FROM m.linea"""
 
 
 def yoy_growth_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Growth of every cell against one calendar year earlier, for three grains."""
-    sales = _sales(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = [hm.yoy_growth_calendar(hm.grid(sales, g)).select(F.lit(g).alias("grano"), "*")
+    """Growth of every cell against one calendar year earlier, for three grains.
+
+    Quarterly and annual cells are rolled up from the monthly cells, which
+    are checkpointed to the shared folder, so the sales are read and
+    aggregated once and the three grids share that small table.
+    """
+    shared_root(spark)
+    monthly = hm.line_cells(_sales(spark, tables_dir), P.MONTHLY).checkpoint()
+    parts = [hm.yoy_growth_calendar(hm.zero_fill(hm.roll_up(monthly, g))).select(F.lit(g).alias("grano"), "*")
              for g in GROWTH_GRAINS]
     out = parts[0]
     for p in parts[1:]:
