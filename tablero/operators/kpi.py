@@ -137,16 +137,22 @@ def add_calendar(sales: DataFrame) -> DataFrame:
 def dimension_values(sales: DataFrame) -> DataFrame:
     """Distinct years of the sale date, salespeople and product lines, numbered per dimension.
 
-    Values sort ascending with NULL last; years sort numerically. Each
-    dimension is a distinct aggregate (partial, map-side) before numbering.
+    One grouping-sets aggregation computes the three distinct lists in a
+    single pass; ``grouping_id`` tells the sets apart, so a NULL salesperson
+    or line stays a value of its own. Values sort ascending with NULL last;
+    years sort numerically and undated sales give no year.
     """
-    years = (sales.filter(F.col("fecha").isNotNull())
-             .select(F.lit("anio").alias("dimension"), F.year("fecha").alias("_num")).distinct()
-             .select("dimension", F.col("_num").cast("string").alias("valor"), "_num"))
-    agents = sales.select(F.lit("agente").alias("dimension"), F.col("agente").alias("valor")).distinct()
-    lines = sales.select(F.lit("linea_producto").alias("dimension"),
-                         F.col("linea_producto").alias("valor")).distinct()
-    values = years.unionByName(agents.unionByName(lines).withColumn("_num", F.lit(None).cast("int")))
+    rows = sales.select(F.year("fecha").alias("_anio"), "agente", "linea_producto")
+    sets = rows.groupingSets([["_anio"], ["agente"], ["linea_producto"]], "_anio", "agente", "linea_producto") \
+        .agg(F.grouping_id().alias("_gid"))
+    # grouping_id bits follow (_anio, agente, linea_producto); a set keeps its own column's bit at 0.
+    dimension = (F.when(F.col("_gid") == 3, F.lit("anio")).when(F.col("_gid") == 5, F.lit("agente"))
+                 .otherwise(F.lit("linea_producto")))
+    valor = (F.when(F.col("_gid") == 3, F.col("_anio").cast("string"))
+             .when(F.col("_gid") == 5, F.col("agente")).otherwise(F.col("linea_producto")))
+    values = (sets.filter((F.col("_gid") != 3) | F.col("_anio").isNotNull())
+              .select(dimension.alias("dimension"), valor.alias("valor"),
+                      F.when(F.col("_gid") == 3, F.col("_anio")).alias("_num")))
     order = Window.partitionBy("dimension").orderBy(F.col("_num").asc_nulls_last(),
                                                     F.col("valor").asc_nulls_last())
     return values.select("dimension", "valor", F.row_number().over(order).alias("orden"))
