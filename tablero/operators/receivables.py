@@ -177,17 +177,22 @@ def top_debtors(ledger_df: DataFrame, n: int = 5) -> DataFrame:
 
 
 def receivables_summary(ledger_df: DataFrame) -> DataFrame:
-    """One row: total owed, the largest debtor with its balance, and the balance past due."""
+    """One row: total owed, the largest debtor with its balance, and the balance past due.
+
+    The largest debtor (ties by name) is one scalar subquery over the
+    per-debtor sums, returning debtor and balance together.
+    """
     totals = ledger_df.agg(
         F.coalesce(F.sum("saldo_adeudado"), _zero()).cast(SUM).alias("saldo_total"),
         F.coalesce(F.sum(F.when(F.col("dias_vencido") > 0, F.col("saldo_adeudado"))), _zero())
         .cast(SUM).alias("saldo_vencido"))
     largest = debtor_totals(ledger_df).agg(
         F.min(F.struct((-F.col("saldo_adeudado")).alias("neg"), F.col("deudor").alias("deudor"))).alias("m"))
+    top = largest.select(F.col("m")).scalar()
     return totals.select(
         "saldo_total",
-        largest.select(F.col("m.deudor")).scalar().alias("mayor_deudor"),
-        largest.select((-F.col("m.neg")).cast(SUM)).scalar().alias("saldo_mayor_deudor"),
+        top.getField("deudor").alias("mayor_deudor"),
+        (-top.getField("neg")).cast(SUM).alias("saldo_mayor_deudor"),
         "saldo_vencido",
     )
 
