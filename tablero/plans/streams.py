@@ -53,11 +53,10 @@ def maintain_current_reports(spark: SparkSession, source: str, out_dir: str) ->
     changes = os.path.join(out_dir, "cambios")
     chk = os.path.join(out_dir, "_checkpoints")
     _drain(cs.start_changelog(_ventas_stream(spark, source), changes, os.path.join(chk, "cambios")))
-    schema = spark.read.parquet(changes).schema
     paths = {"agente_anio": os.path.join(out_dir, "agente_anio"),
              "celdas_mes_linea": os.path.join(out_dir, "celdas_mes_linea")}
     for name, build in (("agente_anio", cs.agent_year_deltas), ("celdas_mes_linea", cs.monthly_line_deltas)):
-        stream = read_parquet_stream(spark, changes, schema)
+        stream = read_parquet_stream(spark, changes, cs.CHANGE_SCHEMA)
         _drain(cs.start_snapshot(build(stream), paths[name], os.path.join(chk, name)))
     return paths
 
