@@ -178,16 +178,6 @@ def mask_cells(cells: DataFrame, lo=None, hi=None) -> DataFrame:
     return cells.withColumn("importe_visible", F.when(keep, v))
 
 
-def rank_lines(cells: DataFrame, value: str = "importe", n: int = 10, by: list[str] | None = None) -> DataFrame:
-    """The ``n`` lines with the largest sum of ``value`` (NULL cells add nothing), ties by
-    line ascending with NULL last, as ``(by..., linea, rango)``."""
-    by = by or []
-    scores = cells.groupBy(*by, "linea").agg(F.coalesce(F.sum(value), _zero()).alias("_score"))
-    order = Window.partitionBy(*by).orderBy(F.col("_score").desc(), F.col("linea").asc_nulls_last())
-    return (scores.withColumn("rango", F.row_number().over(order))
-            .filter(F.col("rango") <= n).select(*by, "linea", "rango"))
-
-
 def keep_top_lines(cells: DataFrame, value: str = "importe", n: int = 10, by: list[str] | None = None) -> DataFrame:
     """Cells of the ``n`` top lines (per group ``by``), with their ``rango``.
 
