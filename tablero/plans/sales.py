@@ -14,6 +14,7 @@ from tablero.operators.currency import convert_currency as _convert
 from tablero.operators.current import current_sales as _current
 from tablero.plans.sql import CONVERTED_SALES, CURRENT_SALES
 from tablero.session import run_dir
+from tablero.sinks import current_table
 from tablero.sinks.reports import read_part, write_parts
 from tablero.sources import tables
 
@@ -22,7 +23,18 @@ DEFAULT_AGENT = "Rosalba Quintanar Olguín"
 DEFAULT_LINE = "Tintas Base Agua"
 
 
+# Session setting naming a current sales table maintained by the revision upsert. When set, jobs
+# read its latest committed version instead of deduplicating the landed rows again.
+CURRENT_TABLE_SETTING = "tablero.current_sales_table"
+
+
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current sales: the maintained current table when the session names one, else derived from ``ventas``."""
+    maintained = spark.conf.get(CURRENT_TABLE_SETTING, None)
+    if maintained:
+        table = current_table.read_current(spark, maintained)
+        if table is not None:
+            return table
     return _current(tables.ventas(spark, tables_dir))
 
 

@@ -100,3 +100,23 @@ def test_upsert_ignores_an_uncommitted_version(spark, scratch):
     assert current_table.read_current(spark, path).count() == 10
     current_table.upsert(spark, path, fx.ventas(spark, fx.sales_rows()[:3]), "venta_id", "cargado_en")
     assert current_table.read_current(spark, path).count() == 10
+
+
+def test_jobs_read_a_maintained_current_table(spark, scratch, data_dir):
+    from tablero.plans import sales
+    from tablero.sources import tables
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(scratch, "actuales")
+    current_table.upsert(spark, path, tables.ventas(spark, tables_dir), "venta_id", "cargado_en")
+    derived = sorted(tuple(r) for r in sales.agent_ranking(spark, tables_dir).collect())
+    derived_plan = sales.agent_ranking(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(sales.CURRENT_TABLE_SETTING, path)
+    try:
+        maintained = sorted(tuple(r) for r in sales.agent_ranking(spark, tables_dir).collect())
+        plan = sales.agent_ranking(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(sales.CURRENT_TABLE_SETTING)
+    assert maintained == derived
+    # The maintained table is already one row per sale: no deduplication step is planned.
+    assert "WindowGroupLimit" in derived_plan and "WindowGroupLimit" not in plan
