@@ -16,6 +16,7 @@ from tablero.functions.dates import parse_sales_timestamp
 from tablero.functions.numbers import decimal_or_zero, plain_decimal, whole_number
 from tablero.functions.text import null_tokens
 from tablero.operators import conform as C
+from tablero.plans.sql import due_date
 from tablero.session import run_dir
 from tablero.sources import staged as S
 from tablero.sources import tables
@@ -373,6 +374,6 @@ b AS (
 SELECT archivo, hoja, fila, CASE WHEN hoja = 'CXC VIGENTES' THEN 'VIGENTE' ELSE 'VENCIDA' END AS origen,
        deudor, vendedor, """ + \
     "coalesce(TRY_CAST(regexp_replace(saldo_adeudado, '[^0-9.]', '', 'g') AS DECIMAL(18,4)), 0) AS saldo_adeudado," + \
-    """ estatus, """ + __import__("tablero.plans.sql", fromlist=["due_date"]).due_date("fecha_vencimiento") + \
+    """ estatus, """ + due_date("fecha_vencimiento") + \
     """ AS fecha_vencimiento, linea_negocio
 FROM cells"""
