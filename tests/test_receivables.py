@@ -95,3 +95,18 @@ def test_export_report_formats(spark, scratch):
     export_report(rx.agent_aging_matrix(ledger), os.path.join(scratch, "pq"), "parquet", by=["vendedor"])
     assert spark.read.option("header", True).csv(os.path.join(scratch, "csv")).count() == 6
     assert spark.read.parquet(os.path.join(scratch, "pq")).count() == 2
+
+
+def test_workbook_with_one_sheet_has_no_common_columns(spark):
+    # An invented workbook whose overdue sheet has no rows.
+    rows = [(1, "solo.xlsx", "CXC VIGENTES", "Alfa", "Alfa SA", "Ana", "10", "VIGENTE", "01/07/2025", "X", None, "N")]
+    union = rx.union_ledgers(fx.cxc(spark, rows)).collect()
+    assert len(union) == 1
+    assert all(getattr(union[0], c) is None for c in rx.LEDGER_COLUMNS)
+
+
+def test_empty_text_counts_as_a_value(spark):
+    rows = fx.cxc_rows()
+    rows[0] = rows[0][:10] + ("",) + rows[0][11:]
+    kept = {r.columna: (r.conservada, r.no_nulos) for r in rx.column_presence(fx.cxc(spark, rows)).collect()}
+    assert kept["notas"] == (True, 1)
