@@ -112,3 +112,9 @@ def test_results_survive_repartitioning(spark):
     a = rows(sales)
     b = rows(current_sales(fx.ventas(spark).coalesce(1)))
     assert a == b
+
+
+def test_comparing_a_year_with_itself(spark):
+    rows = {r.mes: r for r in cmp.compare_years(current_sales(fx.ventas(spark)), 2023, 2023).collect()}
+    assert rows[1].valor_1 == rows[1].valor_2 == Decimal("230")
+    assert rows[1].diferencia == Decimal("0") and rows[1].pct_variacion == 0.0

@@ -110,3 +110,9 @@ def test_empty_text_counts_as_a_value(spark):
     rows[0] = rows[0][:10] + ("",) + rows[0][11:]
     kept = {r.columna: (r.conservada, r.no_nulos) for r in rx.column_presence(fx.cxc(spark, rows)).collect()}
     assert kept["notas"] == (True, 1)
+
+
+def test_statement_lists_latest_due_first_and_undated_last(spark):
+    rows = rx.debtor_statement(_ledger(spark), "Gama").collect()
+    assert [r.documento for r in rows] == [13, 4]
+    assert rows[-1].fecha_vencimiento is None and rows[-1].dias_vencido is None
