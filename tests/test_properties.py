@@ -102,3 +102,39 @@ def test_due_dates_match_reference(spark, texts):
 @given(st.lists(_dates(), min_size=20, max_size=60))
 def test_sales_dates_match_reference(spark, texts):
     assert _spark_values(spark, texts, parse_sales_timestamp) == [sales_date_reference(t) for t in texts]
+
+
+def _sales_rows():
+    """Invented landed rows: few ids (so revisions and repeats occur), NULL dates, lines and amounts."""
+    loaded = st.datetimes(dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31))
+    fecha = st.one_of(st.none(), st.datetimes(dt.datetime(2019, 1, 1), dt.datetime(2024, 12, 31)))
+    amount = st.one_of(st.none(), st.integers(-500, 5000).map(lambda x: Decimal(x) / 4))
+    line = st.sampled_from([None, "Tintas", "Resinas", "Barnices", "Tintas "])
+    return st.lists(st.tuples(st.integers(1, 15), fecha, line, amount, loaded), min_size=1, max_size=40)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck),
+          phases=[Phase.explicit, Phase.generate])
+@given(_sales_rows())
+def test_grid_invariants(spark, raw):
+    from tablero.functions import periods as P
+    from tablero.operators import heatmap as hm
+    from tablero.operators.current import current_sales
+    from tests import fixtures as fx
+
+    # Rows equal in id and load time are copies of one another, as landed sales promise.
+    raw = list({(vid, ld): (vid, f, ln, amt, ld) for vid, f, ln, amt, ld in raw}.values())
+    rows = [(vid, "f.csv", None, f, None, None, "Ana", ln, amt, amt, ld, None) for vid, f, ln, amt, ld in raw]
+    sales = current_sales(fx.ventas(spark, rows))
+    latest = {}
+    for vid, f, ln, amt, ld in raw:
+        if vid not in latest or ld >= latest[vid][3]:
+            latest[vid] = (f, ln, amt, ld)
+    dated = [(f, ln, amt) for f, ln, amt, _ in latest.values() if f is not None]
+    expected_total = sum((amt or Decimal(0)) for _, _, amt in dated)
+    for grain in (P.MONTHLY, P.QUARTERLY, P.ANNUAL):
+        grid = hm.grid(sales, grain).collect()
+        periods = {(r.anio, r.slot) for r in grid}
+        lines = {r.linea for r in grid}
+        assert len(grid) == len(periods) * len(lines)
+        assert sum((r.importe for r in grid), Decimal(0)) == expected_total
