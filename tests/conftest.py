@@ -15,7 +15,7 @@ def spark():
 
     session = local_session(app="tablero-tests", cores="*", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablero-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablero-tests-"))
     yield session
 
 
