@@ -6,8 +6,10 @@ Each takes ``(spark, tables_dir)`` and runs its operator over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablero.llm.near_duplicates import near_duplicates
+from tablero.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +19,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates and whether it stands for the group."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's word counts and the SHA-256 of its words after repeated passages are cut."""
+    cut = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

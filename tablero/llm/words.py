@@ -35,6 +35,7 @@ class Words(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
     data: np.ndarray
+    byte_offsets: np.ndarray
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(_hash(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(_hash(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
 def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
