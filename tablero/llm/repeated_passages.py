@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablero.llm.groups import whole_groups
+from tablero.llm.storage import settled, stored
 from tablero.llm.suffix_automaton import SuffixAutomaton
 from tablero.llm.words import Words, ngrams, slices, words
 
@@ -43,15 +44,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError(f"window must be at least {ANCHOR_WORDS} words")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("version", F.xxhash64("text"))
-    passages = _passages(docs, _repeated_anchors(docs, window), window).checkpoint()
-    firsts = _first_documents(passages, window)
-    repeats = (
-        passages.drop("words")
-        .join(firsts, ["anchor", "passage"])
-        .where("first_doc < doc_id")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct((F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))).alias("runs"))
-    )
+    with (
+        stored(_passages(docs, _repeated_anchors(docs, window), window)) as passages,
+        stored(_first_documents(passages, window)) as firsts,
+    ):
+        repeats = settled(_repeats(passages, firsts))
     return _cut(docs.join(repeats, ["doc_id", "version"], "left"), window)
 
 
@@ -129,6 +126,18 @@ def _passages(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     return docs.join(anchors, "doc_id").mapInArrow(cut_out, schema).withColumn("passage", F.xxhash64("words"))
 
 
+def _repeats(passages: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per document, the stretches of windows that an earlier document has."""
+    runs = F.struct((F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))
+    return (
+        passages.drop("words")
+        .join(firsts, ["anchor", "passage"])
+        .where("first_doc < doc_id")
+        .groupBy("doc_id", "version")
+        .agg(F.collect_list(runs).alias("runs"))
+    )
+
+
 def _first_documents(passages: DataFrame, window: int) -> DataFrame:
     """For every distinct passage, stretches of windows (low to high) and the first document that has them."""
     distinct = passages.groupBy("anchor", "passage", "windows", "words").agg(F.min("doc_id").alias("doc_id"))
