@@ -8,8 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablero.llm import language, quality
+from tablero.llm.decontamination import find_benchmark_items
+from tablero.llm.main_text import extract_main_text
 from tablero.llm.near_duplicates import near_duplicates
+from tablero.llm.neighbours import nearest
+from tablero.llm.packing import pack
 from tablero.llm.repeated_passages import remove_repeated_passages
+from tablero.llm.sharding import assign_shards
+from tablero.llm.tokens import count_tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +33,52 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    return count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1024 tokens."""
+    return pack(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a third of them is never learned from."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = language.train(language.sample_windows(docs.where(~held_out)))
+    found = language.identify_language(docs, network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is never learned from."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    machine = quality.train(quality.labelled_sample(docs, labels.where(~held_out)))
+    found = quality.score_quality(docs, machine)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return found.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, each shard holding up to 64 MiB of text."""
+    return assign_shards(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark item."""
+    return find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every landed web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
