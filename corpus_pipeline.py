@@ -19,14 +19,11 @@ from tablero.llm.packing import pack
 from tablero.llm.repeated_passages import remove_repeated_passages
 from tablero.llm.storage import settled, stored
 
-# Of four or more languages, the best one has to lead clearly enough to be one at all.
-LEAST_LANGUAGE_SCORE = 0.35
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without any recognisable language."""
+    """Drop documents in which no language can be found; mixed ones stay."""
     network = language.train(language.sample_windows(docs))
-    return docs.where(language.language_of(F.col("text"), network)["score"] >= LEAST_LANGUAGE_SCORE)
+    return docs.where(language.language_of(F.col("text"), network)["lang_pred"] != language.UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
