@@ -24,8 +24,21 @@ def decimal_or_zero(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """An integer read through a decimal, so ``'2024.0'`` is 2024; fractions and junk give NULL."""
-    value = plain_decimal(text)
-    return F.when(value == F.floor(value), value.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), plain_decimal(text).try_cast("int"))
+
+
+def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
+    """``part / whole`` of two decimals, rounded half-even to ``places``; NULL when ``whole`` is 0.
+
+    Ties are told from the exact remainder, not from a quotient that is already cut.
+    """
+    scaled = part * F.lit(10**places)
+    rest = F.try_mod(scaled, whole)
+    down = F.try_divide(scaled - rest, whole).cast("decimal(38,0)")
+    twice = F.abs(rest) * 2
+    up = (twice > F.abs(whole)) | ((twice == F.abs(whole)) & (down % 2 != 0))
+    away = F.when((part < 0) == (whole < 0), 1).otherwise(-1)
+    return ((down + F.when(up, away).otherwise(0)) / F.lit(10**places)).cast(f"decimal(38,{places})")
 
 
 def valid_month(month: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions.numbers import valid_month
+from tablero.functions.numbers import rounded_ratio, valid_month
 
 USD_SUM = "decimal(28,4)"
 MONTHS = list(range(1, 13))
@@ -68,7 +68,7 @@ def compare_years(sales: DataFrame, y1, y2) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("anio") == y2c, F.col("valor_usd"))), _zero()).cast(USD_SUM).alias("valor_2"),
     )
     diff = (F.col("valor_2") - F.col("valor_1")).cast("decimal(29,4)")
-    pct = F.bround(F.try_divide(F.col("diferencia"), F.col("valor_1")) * F.lit(100), 2)
+    pct = rounded_ratio(F.col("diferencia") * 100, F.col("valor_1"), 2)
     return (out.withColumn("diferencia", diff)
             .withColumn("pct_variacion", F.when(F.col("valor_1") != 0, pct).cast("double")))
 

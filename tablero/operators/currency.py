@@ -5,26 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablero.operators.joins import broadcast_if_bounded
-
 # Rate for years without a row in the rate table, and for undated sales.
 FALLBACK_RATE = "17.0"
 RATE_TYPE = "decimal(9,4)"
 
-# The rate table holds one row per calendar year; far below this bound.
-MAX_RATE_ROWS = 10_000
-
 
 def convert_currency(sales: DataFrame, rates: DataFrame, fallback: str = FALLBACK_RATE) -> DataFrame:
     """Add ``tipo_cambio`` and ``valor_mn_calc = valor_usd x tipo_cambio``.
 
-    The rate of ``year(fecha)`` comes from a broadcast left join on the yearly
-    rate table (size-checked); unmatched and undated rows take ``fallback``.
+    The rate of ``year(fecha)`` comes from a left join on the yearly rate table,
+    which Spark broadcasts by its size; unmatched and undated rows take ``fallback``.
     The product is exact: ``decimal(18,4) x decimal(9,4) -> decimal(28,8)``.
     """
     by_year = rates.select(F.col("anio").alias("_rate_anio"), F.col("tipo_cambio").alias("_rate"))
-    joined = sales.join(broadcast_if_bounded(by_year, MAX_RATE_ROWS),
-                        F.year("fecha") == F.col("_rate_anio"), "left")
+    joined = sales.join(by_year, F.year("fecha") == F.col("_rate_anio"), "left")
     rate = F.coalesce(F.col("_rate"), F.lit(fallback).cast(RATE_TYPE)).cast(RATE_TYPE)
     return (
         joined.withColumn("tipo_cambio", rate)

@@ -65,14 +65,26 @@ def line_cells(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
             .agg(F.sum("importe").cast(AMOUNT).alias("importe")))
 
 
-def _period_keys(by: list[str]) -> Column:
-    """The group's observed period keys (``anio * 100 + slot``): the union of its lines' map keys.
+def _with_period_keys(lines: DataFrame, by: list[str]) -> DataFrame:
+    """Attach the group's observed period keys (``anio * 100 + slot``) to each line as ``_all_keys``.
 
-    A window over the per-line rows (one row per line, not per cell) gathers
-    them, so the plan keeps a single branch: no join and no second scan. The
-    set holds at most one entry per calendar period.
+    They are the union of the lines' map keys, at most one per calendar period.
+    Without groups they are one small value for all lines, so the lines stay
+    spread over tasks.
     """
-    return F.array_distinct(F.flatten(F.collect_list(F.map_keys("_values")).over(Window.partitionBy(*by))))
+    keys = F.map_keys("_values")
+    if by:
+        return lines.withColumn("_all_keys", F.array_distinct(F.flatten(F.collect_list(keys).over(Window.partitionBy(*by)))))
+    observed = lines.select(F.explode(keys).alias("key")).agg(F.collect_set("key"))
+    return lines.withColumn("_all_keys", observed.scalar())
+
+
+def _top(lines: DataFrame, n: int, by: list[str]) -> DataFrame:
+    """The ``n`` lines with the largest ``_score`` (per group ``by``), numbered as ``rango``."""
+    order = [F.col("_score").desc(), F.col("linea").asc_nulls_last()]
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    kept = lines if by else lines.orderBy(*order).limit(n)
+    return kept.withColumn("rango", rank).filter(F.col("rango") <= n)
 
 
 def _expand_keys(per_line: DataFrame, by: list[str], extra: list[str]) -> DataFrame:
@@ -107,11 +119,11 @@ def zero_fill(cells: DataFrame, by: list[str] | None = None) -> DataFrame:
 
     Each line's amounts become one map; each group's observed periods (``by``,
     or all cells) are the union of its lines' map keys, attached to each line
-    row by a window and expanded. No Cartesian join is planned and a NULL line
+    row and expanded. No Cartesian join is planned and a NULL line
     is a line of its own.
     """
     by = by or []
-    return _expand_keys(_line_values(cells, by).withColumn("_all_keys", _period_keys(by)), by, [])
+    return _expand_keys(_with_period_keys(_line_values(cells, by), by), by, [])
 
 
 def zero_fill_top_lines(cells: DataFrame, n: int = 10, by: list[str] | None = None) -> DataFrame:
@@ -123,10 +135,8 @@ def zero_fill_top_lines(cells: DataFrame, n: int = 10, by: list[str] | None = No
     expanded. Periods still come from all cells of the group.
     """
     by = by or []
-    order = Window.partitionBy(*by).orderBy(F.col("_score").desc(), F.col("linea").asc_nulls_last())
-    lines = _line_values(cells, by).withColumn("_all_keys", _period_keys(by))
-    ranked = lines.withColumn("rango", F.row_number().over(order)).filter(F.col("rango") <= n)
-    return _expand_keys(ranked, by, ["rango"])
+    lines = _with_period_keys(_line_values(cells, by), by)
+    return _expand_keys(_top(lines, n, by), by, ["rango"])
 
 
 def grid(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
@@ -181,16 +191,14 @@ def mask_cells(cells: DataFrame, lo=None, hi=None) -> DataFrame:
 def keep_top_lines(cells: DataFrame, value: str = "importe", n: int = 10, by: list[str] | None = None) -> DataFrame:
     """Cells of the ``n`` top lines (per group ``by``), with their ``rango``.
 
-    Scored and ranked with windows over the grid itself -- one sum per line,
-    then a dense rank of the lines -- so the grid is computed once and no join
-    is needed. The grid holds periods x lines rows, however many sales there are.
+    Lines are ranked on their totals, one row per line, and the few kept ones
+    joined back to their cells. A NULL line is a line of its own.
     """
     by = by or []
-    score = F.coalesce(F.sum(value).over(Window.partitionBy(*by, "linea")), _zero())
-    scored = cells.withColumn("_score", score)
-    order = Window.partitionBy(*by).orderBy(F.col("_score").desc(), F.col("linea").asc_nulls_last())
-    ranked = scored.withColumn("rango", F.dense_rank().over(order))
-    return ranked.filter(F.col("rango") <= n).drop("_score")
+    scores = cells.groupBy(*by, "linea").agg(F.coalesce(F.sum(value), _zero()).alias("_score"))
+    top = _top(scores, n, by).select(*(F.col(name).alias(f"_top_{name}") for name in [*by, "linea"]), "rango")
+    same = [F.col(name).eqNullSafe(F.col(f"_top_{name}")) for name in [*by, "linea"]]
+    return cells.join(top, same).drop(*(f"_top_{name}" for name in [*by, "linea"]))
 
 
 def growth_columns(cells: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablero.functions import formatting as fmt
+from tablero.functions.numbers import rounded_ratio
 
 USD_SUM = "decimal(28,4)"
 MN_SUM = "decimal(38,8)"
@@ -165,17 +166,19 @@ def format_report_values(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
     )
     grand = F.sum("_total").over(Window.partitionBy())
-    share = F.try_divide(F.col("_total") * F.lit(100), grand)
+    share = rounded_ratio(F.col("_total") * F.lit(100), grand, 1)
+    # A small negative share that rounds to zero keeps its sign, as '-0.0%'.
+    sign = F.when((share == 0) & (F.col("_total") * F.signum(grand) < 0), "-").otherwise("")
     return per_agent.select(
         "agente",
         fmt.money_text(F.col("_total"), 2).alias("total_txt"),
         fmt.money_text(F.col("_total"), 0).alias("total_redondo_txt"),
         fmt.count_text(F.col("_n")).alias("operaciones_txt"),
-        F.when(grand != 0, fmt.percent_text(share, 1)).alias("porcentaje_txt"),
+        F.when(grand != 0, F.concat(sign, fmt.percent_text(share, 1))).alias("porcentaje_txt"),
     )
 
 
-def approx_distinct_dimensions(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_dimensions(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per sale year: estimated distinct salespeople and product lines, and the exact row count.
 
     HyperLogLog++ sketches merge map-side, so the shuffle carries one small

@@ -23,23 +23,22 @@ DEFAULT_AGENT = "Rosalba Quintanar Olguín"
 DEFAULT_LINE = "Tintas Base Agua"
 
 
-# Session setting naming a current sales table maintained by the revision upsert. When set, jobs
-# read its latest committed version instead of deduplicating the landed rows again.
-CURRENT_TABLE_SETTING = "tablero.current_sales_table"
+def current(spark: SparkSession, tables_dir: str, maintained: str | None = None) -> DataFrame:
+    """Current sales, derived from ``ventas``, or read from a table that ``maintained`` names.
 
-
-def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current sales: the maintained current table when the session names one, else derived from ``ventas``."""
-    maintained = spark.conf.get(CURRENT_TABLE_SETTING, None)
-    if maintained:
-        table = current_table.read_current(spark, maintained)
-        if table is not None:
-            return table
-    return _current(tables.ventas(spark, tables_dir))
+    Such a table is kept by the revision upsert; reading it saves deduplicating
+    the landed rows again.
+    """
+    if maintained is None:
+        return _current(tables.ventas(spark, tables_dir))
+    table = current_table.read_current(spark, maintained)
+    if table is None:
+        raise ValueError(f"no current sales table at {maintained}")
+    return table
 
 
-def converted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _convert(current(spark, tables_dir), tables.tipos_cambio(spark, tables_dir))
+def converted(spark: SparkSession, tables_dir: str, maintained: str | None = None) -> DataFrame:
+    return _convert(current(spark, tables_dir, maintained), tables.tipos_cambio(spark, tables_dir))
 
 
 def convert_currency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,8 +22,11 @@ RECOMMENDED_CONF = {
 
 
 def local_session(app: str = "tablero", cores: int | str = "*", shuffle_partitions: int = 8,
-                  driver_memory: str = "8g") -> SparkSession:
-    """A local session for tests and single-machine runs; the UI stays off."""
+                  driver_memory: str = "8g", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for tests and single-machine runs; the UI stays off.
+
+    Jobs write under ``checkpoint_dir``, by default a new temporary folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -32,6 +34,7 @@ def local_session(app: str = "tablero", cores: int | str = "*", shuffle_partitio
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", driver_memory)
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="tablero-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -40,26 +43,27 @@ def local_session(app: str = "tablero", cores: int | str = "*", shuffle_partitio
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, so that every machine means the same file system by it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as a full URI.
 
-    On a cluster this setting names reliable shared storage and is read, never
-    replaced. Only when it is unset (local runs and tests) a fresh local folder
-    is created and registered as the checkpoint directory.
+    The setting is read, never replaced. Without it, the folder given to
+    ``SparkContext.setCheckpointDir`` counts.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            root = current.get()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tablero-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if chosen.isEmpty():
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share, or pass out_dir")
+        root = chosen.get()
+    return qualified(spark, root)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
-    root = shared_root(spark)
-    return os.path.join(root, "runs", job, uuid.uuid4().hex)
+    return f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"

@@ -12,9 +12,9 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablero.session import qualified
 from tablero.sinks.workbooks import write_bytes, xlsx_bytes
 
 SHEET_NAME = "Heatmap_Filtrado"
@@ -57,27 +57,22 @@ def _write_one(pdf: pd.DataFrame, key, out_dir: str) -> tuple:
 
 
 def workbook_writer(out_dir: str, key_column: str):
-    """A grouped-map function writing one workbook per key of its group; returns manifest rows."""
+    """A grouped-map function writing the workbook of one key; returns its manifest row."""
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        keys = pdf[key_column].astype(object).where(pdf[key_column].notna(), None)
-        for key, part in pdf.groupby(keys.fillna("\x00null"), sort=False, dropna=False):
-            out.append(_write_one(part, None if key == "\x00null" else key, out_dir))
-        return pd.DataFrame(out, columns=[f.name for f in MANIFEST_SCHEMA.fields])
+        key = pdf[key_column].iloc[0]
+        row = _write_one(pdf, None if pd.isna(key) else key, out_dir)
+        return pd.DataFrame([row], columns=[f.name for f in MANIFEST_SCHEMA.fields])
     return write
 
 
-def export_workbooks(cells: DataFrame, out_dir: str, key_column: str, buckets: int = 256) -> DataFrame:
+def export_workbooks(cells: DataFrame, out_dir: str, key_column: str) -> DataFrame:
     """Write one workbook per key; returns the manifest (lazy until an action runs it).
 
     ``cells`` needs ``key_column, anio, slot, periodo_etiqueta, rango, linea, importe``.
-    Keys are hashed into ``buckets`` groups, so one Python call writes the
-    workbooks of many keys; each key's cells are already bounded (periods x
-    displayed lines). Writes are atomic per file and deterministic per key, so
-    a retried task rewrites the same files.
+    A key's cells are bounded (periods x displayed lines), so each key is one
+    group. Writes are atomic per file and deterministic per key, so a retried
+    task rewrites the same files.
     """
     cols = [key_column, "anio", "slot", "periodo_etiqueta", "rango", "linea", "importe"]
-    bucket = F.pmod(F.xxhash64(F.col(key_column)), F.lit(buckets))
-    return (cells.select(*cols).withColumn("_bucket", bucket).groupBy("_bucket")
-            .applyInPandas(lambda pdf: workbook_writer(out_dir, key_column)(pdf.drop(columns=["_bucket"])),
-                           MANIFEST_SCHEMA))
+    target = qualified(cells.sparkSession, out_dir)
+    return cells.select(*cols).groupBy(key_column).applyInPandas(workbook_writer(target, key_column), MANIFEST_SCHEMA)

@@ -92,7 +92,10 @@ def write_bytes(uri: str, data: bytes) -> None:
     """Write a file atomically (temporary name, then rename) to any filesystem pyarrow supports."""
     from pyarrow import fs as pafs
 
-    filesystem, path = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+    if uri.startswith("file:/"):
+        filesystem, path = pafs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    else:
+        filesystem, path = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{path}.tmp"

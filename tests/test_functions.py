@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import formatting as fmt
 from tablero.functions.dates import parse_due_date, parse_sales_timestamp
-from tablero.functions.numbers import clean_money, plain_decimal, signed_money, whole_number
+from tablero.functions.numbers import clean_money, plain_decimal, rounded_ratio, signed_money, whole_number
 from tablero.functions.text import fold_name, lower_name, snake_name
 
 
@@ -64,3 +64,15 @@ def test_display_formats(spark):
 def test_year_zero_does_not_exist(spark):
     assert _eval(spark, ["1/01/0000", "0000-01-01"], parse_due_date) == [None, None]
     assert _eval(spark, ["1/01/0000", "0000-01-01 00:00:00"], parse_sales_timestamp) == [None, None]
+
+
+def test_whole_number_reads_the_fraction_of_the_text(spark):
+    assert _eval(spark, ["2024.00001", "2024.000000", "-3.0", "12.5", "x"], whole_number) == [None, 2024, -3, None, None]
+
+
+def test_ratio_is_rounded_once_and_half_even(spark):
+    rows = [("12.34500001", "100"), ("12.345", "100"), ("12.355", "100"), ("-12.345", "100"), ("-12.3450001", "100"), ("1", "0"),
+            ("2", "-3"), ("99999999999999999999.9999", "0.0001")]
+    df = spark.createDataFrame(rows, "a string, b string").selectExpr("cast(a as decimal(28,8)) a", "cast(b as decimal(28,4)) b")
+    found = [row.y for row in df.select(rounded_ratio(F.col("a") * 100, F.col("b"), 2).alias("y")).collect()]
+    assert found[:7] == [None if x is None else Decimal(x) for x in ("12.35", "12.34", "12.36", "-12.34", "-12.35", None, "-66.67")]

@@ -32,7 +32,7 @@ def test_heatmap_export_writes_one_workbook_per_salesperson(spark, scratch):
     manifest = export_workbooks(cells, os.path.join(scratch, "libros"), "agente").collect()
     assert len(manifest) == 3
     ana = [m for m in manifest if m.clave == "Ana"][0]
-    rows = list(parse_xlsx(open(ana.ruta, "rb").read()))
+    rows = list(parse_xlsx(open(ana.ruta.removeprefix("file:"), "rb").read()))
     assert rows[0][0] == "Heatmap_Filtrado"
     assert rows[0][3][0] == "Periodo"
     assert ana.filas == 4
