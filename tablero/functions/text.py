@@ -62,6 +62,6 @@ def header_styles(original: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def snake_header(original: pd.Series) -> pd.Series:
-    """The snake normalisation alone."""
-    return original.map(snake_name)
+def folded(original: pd.Series) -> pd.Series:
+    """The fold normalisation alone, for distinct values."""
+    return original.map(fold_name)

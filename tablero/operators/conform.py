@@ -62,6 +62,7 @@ SALES_ROLES = (
     Role("agente", ("agente", "vendedor", "ejecutivo"), "leftmost"),
     Role("linea_producto", ("linea_producto", "linea_prodcucto", "linea_de_negocio", "linea_de_producto")),
     Role("valor_usd", ("valor_usd", "ventas_usd", "ventas_usd_con_iva")),
+    Role("valor_mn", ("valor_mn",)),
     Role("anio", ("ano",)),
     Role("mes", ("mes",)),
 )
@@ -248,6 +249,7 @@ def typed_sales(staged: DataFrame, bindings: DataFrame) -> DataFrame:
         cell_at("agente").alias("agente"),
         cell_at("linea_producto").alias("linea_producto"),
         plain_decimal(cell_at("valor_usd")).alias("valor_usd"),
+        plain_decimal(cell_at("valor_mn")).alias("valor_mn"),
     )
 
 
@@ -298,13 +300,30 @@ def rejected_workbooks(staged: DataFrame) -> DataFrame:
 
 
 def typed_ledger(staged: DataFrame, bindings: DataFrame) -> DataFrame:
-    """One typed ledger row per data row of both sheets of every accepted workbook."""
+    """One typed ledger row per data row of both sheets of every accepted workbook.
+
+    Workbooks without any debtor or any balance are left out.
+    """
+    rows = _ledger_rows(staged, bindings)
+    complete = rows.groupBy("archivo").agg(F.count("deudor").alias("d"), F.count("_saldo").alias("s")).where("d > 0 and s > 0")
+    return rows.join(complete, "archivo", "left_semi").drop("_saldo")
+
+
+def incomplete_workbooks(staged: DataFrame, bindings: DataFrame) -> DataFrame:
+    """Workbooks with both sheets but without any debtor or any balance, with the missing columns."""
+    lacks = [F.when(F.count(column) == 0, F.lit(name)) for column, name in (("deudor", "deudor"), ("_saldo", "saldo_adeudado"))]
+    found = _ledger_rows(staged, bindings).groupBy("archivo").agg(F.array_compact(F.array(*lacks)).alias("columnas_faltantes"))
+    return found.where(F.size("columnas_faltantes") > 0)
+
+
+def _ledger_rows(staged: DataFrame, bindings: DataFrame) -> DataFrame:
     rows = S.data_rows(staged.filter(F.col("hoja").isin(*S.LEDGER_SHEETS)).select(*KEY, "formato", "fila", "celdas"),
                        bindings)
     raw = {r: cell_at(r, tokens_as_null=False) for r in LEDGER_OUTPUT_ROLES}
     origen = F.when(F.col("hoja") == S.CURRENT_SHEET, F.lit("VIGENTE")).otherwise(F.lit("VENCIDA"))
     return rows.select(
         *KEY, "fila", origen.alias("origen"), raw["deudor"].alias("deudor"), raw["vendedor"].alias("vendedor"),
-        clean_money(raw["saldo_adeudado"]).alias("saldo_adeudado"), raw["estatus"].alias("estatus"),
+        clean_money(raw["saldo_adeudado"]).alias("saldo_adeudado"), raw["saldo_adeudado"].alias("_saldo"),
+        raw["estatus"].alias("estatus"),
         parse_due_date(raw["fecha_vencimiento"]).alias("fecha_vencimiento"),
         raw["linea_negocio"].alias("linea_negocio"))

@@ -143,23 +143,24 @@ def overdue_by_date(ledger_df: DataFrame) -> DataFrame:
         .cast(SUM).alias("saldo_vencido"))
 
 
-def aging_profile(ledger_df: DataFrame) -> DataFrame:
-    """Balance and share of the total in each of the six risk buckets, all six always.
+def aging_profile(ledger_df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Balance and share of the total in each of the six risk buckets (per group ``by``), all six always.
 
     One aggregation computes the six conditional sums and the total (undated
     balances stay in the total, so shares may add up to less than 100); the
-    one-row result is then unfolded into six rows.
+    result is then unfolded into six rows.
     """
+    by = by or []
     ordinal = buckets.risk_bucket(F.col("dias_vencido"))
     n = len(buckets.RISK_LABELS)
     sums = [F.coalesce(F.sum(F.when(ordinal == i, F.col("saldo_adeudado"))), _zero()).cast(SUM).alias(f"b{i}")
             for i in range(n)]
-    agg = ledger_df.agg(*sums, F.sum("saldo_adeudado").alias("_total"))
+    agg = ledger_df.groupBy(*by).agg(*sums, F.sum("saldo_adeudado").alias("_total"))
     rows = F.array(*[F.struct(F.lit(i).alias("bucket_ord"), F.lit(buckets.RISK_LABELS[i]).alias("bucket"),
                               F.col(f"b{i}").alias("saldo_adeudado")) for i in range(n)])
-    long = agg.select(F.inline(rows), "_total")
+    long = agg.select(*by, F.inline(rows), "_total")
     share = F.try_divide(F.col("saldo_adeudado").cast("double"), F.col("_total").cast("double")) * 100
-    return long.select("bucket_ord", "bucket", "saldo_adeudado",
+    return long.select(*by, "bucket_ord", "bucket", "saldo_adeudado",
                        F.when(F.col("_total") != 0, share).alias("porcentaje"))
 
 

@@ -1,12 +1,58 @@
-"""Jobs over raw spreadsheet files."""
+"""Jobs over raw spreadsheet files: from files as received to typed tables and reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablero.sources.workbooks import read_spreadsheet_files
+from tablero.functions.dates import days_overdue
+from tablero.operators import receivables as rx
+from tablero.plans.receivables import AS_OF
+from tablero.plans.staging import write_typed_ledger, write_typed_sales
+from tablero.session import run_dir
+from tablero.sources.tables import read_table
+from tablero.sources.workbooks import read_spreadsheet_files, stage_files
 
 
 def read_workbook_files(spark: SparkSession, files_dir: str) -> DataFrame:
     """Stage every raw .xlsx and .csv file under ``files_dir`` as sheet rows, in parallel."""
     return read_spreadsheet_files(spark, files_dir)
+
+
+def _staged(spark: SparkSession, tables_dir: str, out_dir: str, whole_dates: bool = False) -> DataFrame:
+    """Stage the received files of ``archivos``, told apart by ``ruta``, and list unreadable ones.
+
+    Files are parsed once; the staged rows are a table from then on.
+    """
+    files = read_table(spark, tables_dir, "archivos")
+    files = files.select(F.col("ruta").alias("archivo"), "contenido", "codificacion").repartition("archivo")
+    stage_files(files, whole_dates).write.parquet(f"{out_dir}/hojas")
+    staged = spark.read.parquet(f"{out_dir}/hojas")
+    staged.where("error is not null").select("archivo", "error").write.parquet(f"{out_dir}/ilegibles")
+    return staged.where("error is null").drop("error")
+
+
+def load_raw_sales_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the raw sales exports of ``archivos`` into one typed sales table.
+
+    Writes, under ``out_dir``: ``ventas``, ``validacion`` (the role bound per
+    sheet), ``rechazadas`` (sheets set aside) and ``ilegibles`` (files that
+    cannot be read, with the reason). Returns the typed table as written.
+    """
+    out_dir = out_dir or run_dir(spark, "load_raw_sales_files")
+    written = write_typed_sales(_staged(spark, tables_dir, out_dir), out_dir)
+    return written.select(F.col("archivo").alias("ruta"), "hoja", "fila", "fecha", "anio", "mes", "agente",
+                          "linea_producto", "valor_usd", "valor_mn")
+
+
+def aging_per_ledger_workbook(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Balance and share per risk bucket of each raw receivables workbook in ``archivos``.
+
+    Writes, under ``out_dir``: ``cartera`` (the typed ledger), ``rechazados``
+    (workbooks that lack a sheet or a column) and ``ilegibles``.
+    """
+    out_dir = out_dir or run_dir(spark, "aging_per_ledger_workbook")
+    staged = _staged(spark, tables_dir, out_dir, whole_dates=True)
+    ledger = write_typed_ledger(staged, out_dir)
+    ledger = ledger.withColumn("dias_vencido", days_overdue(F.col("fecha_vencimiento"), as_of))
+    return rx.aging_profile(ledger, ["archivo"]).withColumnRenamed("archivo", "ruta")

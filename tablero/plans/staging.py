@@ -21,6 +21,9 @@ from tablero.session import run_dir
 from tablero.sources import staged as S
 from tablero.sources import tables
 
+# Parts that the typed sales of one year are dealt into before they are written.
+YEAR_PARTS = 16
+
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.hojas(spark, tables_dir)
@@ -276,23 +279,25 @@ def load_sales_exports(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``ventas`` (typed rows, partitioned by year). Returns the typed table as
     written.
     """
-    staged = _staged(spark, tables_dir)
-    out_dir = out_dir or run_dir(spark, "load_sales_exports")
+    written = write_typed_sales(_staged(spark, tables_dir), out_dir or run_dir(spark, "load_sales_exports"))
+    return written.select("archivo", "hoja", "fila", "fecha", "anio", "mes", "agente", "linea_producto", "valor_usd")
+
+
+def write_typed_sales(staged: DataFrame, out_dir: str) -> DataFrame:
+    """Write the validation report, the rejected sheets and the typed sales of staged rows; return the sales."""
     bindings = C.sales_bindings(staged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = C.validation_report(bindings)
         report.write.mode("overwrite").parquet(os.path.join(out_dir, "validacion"))
         (report.filter(~F.col("ok")).select("archivo", "hoja", "faltantes")
          .write.mode("overwrite").parquet(os.path.join(out_dir, "rechazadas")))
-        typed = C.typed_sales(staged, bindings)
-        # Range-partitioning on (year, file, row) lets each task write a few whole years --
-        # few files per year partition -- while a heavy year is still split across tasks.
-        (typed.repartitionByRange("anio", "archivo", "fila")
+        # Hashing each year into a few parts writes few files per year and splits a heavy year.
+        part = F.pmod(F.xxhash64("archivo", "fila"), F.lit(YEAR_PARTS))
+        (C.typed_sales(staged, bindings).repartition("anio", part)
          .write.mode("overwrite").partitionBy("anio").parquet(os.path.join(out_dir, "ventas")))
     finally:
         bindings.unpersist()
-    written = spark.read.parquet(os.path.join(out_dir, "ventas"))
-    return written.select("archivo", "hoja", "fila", "fecha", "anio", "mes", "agente", "linea_producto", "valor_usd")
+    return staged.sparkSession.read.parquet(os.path.join(out_dir, "ventas"))
 
 
 _SALES_BIND = ",\n".join(
@@ -332,18 +337,21 @@ FROM nums"""
 
 
 def load_receivables_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn staged receivables workbooks into one typed ledger.
+    """Turn staged receivables workbooks into one typed ledger; see ``write_typed_ledger``."""
+    return write_typed_ledger(_staged(spark, tables_dir), out_dir or run_dir(spark, "load_receivables_workbooks"))
+
 
-    Writes, under ``out_dir``: ``rechazados`` (workbooks missing a sheet, with
-    the missing sheet names) and ``cartera`` (the typed ledger). Returns the
-    ledger as written.
+def write_typed_ledger(staged: DataFrame, out_dir: str) -> DataFrame:
+    """Write the typed ledger of staged receivables workbooks and return it as written.
+
+    Writes, under ``out_dir``: ``cartera`` (the ledger) and ``rechazados``
+    (workbooks set aside, with the sheets or columns they lack).
     """
-    staged = _staged(spark, tables_dir)
-    out_dir = out_dir or run_dir(spark, "load_receivables_workbooks")
-    C.rejected_workbooks(staged).write.mode("overwrite").parquet(os.path.join(out_dir, "rechazados"))
     bindings = C.ledger_bindings(staged)
+    rejected = C.rejected_workbooks(staged).unionByName(C.incomplete_workbooks(staged, bindings), allowMissingColumns=True)
+    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rechazados"))
     C.typed_ledger(staged, bindings).write.mode("overwrite").parquet(os.path.join(out_dir, "cartera"))
-    return spark.read.parquet(os.path.join(out_dir, "cartera"))
+    return staged.sparkSession.read.parquet(os.path.join(out_dir, "cartera"))
 
 
 _LEDGER_ROWS = """
@@ -376,4 +384,5 @@ SELECT archivo, hoja, fila, CASE WHEN hoja = 'CXC VIGENTES' THEN 'VIGENTE' ELSE
     "coalesce(TRY_CAST(regexp_replace(saldo_adeudado, '[^0-9.]', '', 'g') AS DECIMAL(18,4)), 0) AS saldo_adeudado," + \
     """ estatus, """ + due_date("fecha_vencimiento") + \
     """ AS fecha_vencimiento, linea_negocio
-FROM cells"""
+FROM cells
+QUALIFY count(deudor) OVER (PARTITION BY archivo) > 0 AND count(cells.saldo_adeudado) OVER (PARTITION BY archivo) > 0"""

@@ -4,24 +4,31 @@ Each file is one record of Spark's ``binaryFile`` source; a vectorised
 ``mapInPandas`` task parses the files of its partition and emits one row per
 sheet row: ``(archivo, formato, hoja, hojas, fila, celdas)``. A workbook is a
 zip archive and cannot be split, so parallelism is per file. Only cell values
-are read: shared and inline strings, numbers as written, booleans and cached
+are read: shared and inline strings, plain numbers, dates, booleans and cached
 formula results. Empty cells are NULL and trailing empty cells are cut.
 """
 
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablero.session import qualified
+
 STAGED_SCHEMA = T.StructType([
     T.StructField("archivo", T.StringType()),
     T.StructField("formato", T.StringType()),
@@ -31,6 +38,14 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("celdas", T.ArrayType(T.StringType())),
 ])
 
+CHUNK_ROWS = 10_000
+
+# What a damaged file raises: a cut archive or part, missing parts, text in another encoding.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError, IndexError, ValueError, csv.Error)
+
+# Numbers of the built-in date and time formats.
+BUILT_IN_DATES = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
@@ -47,14 +62,43 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _date_styles(styles: bytes) -> set[int]:
+    """Numbers of the cell styles that show a number as a date or time."""
+    root = ElementTree.fromstring(styles)
+    own = {int(n.get("numFmtId")): n.get("formatCode", "") for n in root.iterfind("m:numFmts/m:numFmt", _NS)}
+
+    def is_date(number: int) -> bool:
+        if number not in own:
+            return number in BUILT_IN_DATES
+        shown = re.sub(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', "", own[number].lower())
+        return re.search("[dmyhs]", shown) is not None
+
+    return {i for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)) if is_date(int(xf.get("numFmtId", 0)))}
+
+
+def _number(text: str, is_date: bool, origin: dt.datetime, whole_dates: bool) -> str:
+    """A number cell as plain digits, or as an ISO date (with a time unless midnight)."""
+    if is_date:
+        moment = origin + dt.timedelta(seconds=round(float(text) * 86_400))
+        return str(moment.date() if whole_dates or moment.time() == dt.time() else moment)
+    try:
+        plain = format(Decimal(text), "f")
+    except InvalidOperation:
+        return text
+    return plain.rstrip("0").rstrip(".") if "." in plain else plain
+
+
 def _trim(cells: list) -> list:
     while cells and cells[-1] is None:
         cells.pop()
     return cells
 
 
-def parse_xlsx(content: bytes) -> Iterator[tuple[str, list[str], int, list]]:
-    """Yield ``(sheet, sheet_names, row_index, cells)`` for every non-empty row of a workbook."""
+def parse_xlsx(content: bytes, whole_dates: bool = False) -> Iterator[tuple[str, list[str], int, list]]:
+    """Yield ``(sheet, sheet_names, row_index, cells)`` for every non-empty row of a workbook.
+
+    ``whole_dates`` leaves out the time of date cells.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -68,6 +112,10 @@ def parse_xlsx(content: bytes) -> Iterator[tuple[str, list[str], int, list]]:
                 rels[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else \
                     posixpath.normpath(posixpath.join("xl", target))
         workbook = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
+        settings = workbook.find("m:workbookPr", _NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        origin = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
         sheets = [(s.get("name"), rels.get(s.get(_REL))) for s in workbook.find("m:sheets", _NS)]
         sheet_names = [name for name, _ in sheets]
         for name, part in sheets:
@@ -94,6 +142,8 @@ def parse_xlsx(content: bytes) -> Iterator[tuple[str, list[str], int, list]]:
                         value = shared[int(v.text)]
                     elif kind == "b":
                         value = "TRUE" if v.text == "1" else "FALSE"
+                    elif kind in (None, "n"):
+                        value = _number(v.text, int(c.get("s", 0)) in dates, origin, whole_dates)
                     else:
                         value = v.text
                     while len(cells) < col:
@@ -109,31 +159,61 @@ def parse_xlsx(content: bytes) -> Iterator[tuple[str, list[str], int, list]]:
 
 def parse_csv(content: bytes, encoding: str = "utf-8") -> Iterator[tuple[int, list]]:
     """Yield ``(row_index, cells)`` of a comma-separated file; empty fields are NULL."""
-    text = content.decode(encoding, errors="replace")
-    if text.startswith("﻿"):
-        text = text[1:]
-    for i, row in enumerate(csv.reader(io.StringIO(text))):
+    text = content.decode(encoding).removeprefix("\ufeff")
+    for i, row in enumerate(csv.reader(io.StringIO(text, newline=""))):
         cells = _trim([x if x != "" else None for x in row])
         if cells:
             yield i, cells
 
 
-def _stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def stage_rows(name: str, content: bytes, encoding: str = "utf-8", whole_dates: bool = False) -> Iterator[tuple]:
+    """The staged rows of one file, told by its extension in any case."""
+    if name.lower().endswith(".xlsx"):
+        for sheet, sheet_names, index, cells in parse_xlsx(content, whole_dates):
+            yield name, "xlsx", sheet, sheet_names, index, cells, None
+    elif name.lower().endswith(".csv"):
+        for index, cells in parse_csv(content, encoding):
+            yield name, "csv", None, [], index, cells, None
+
+
+def _stage(batches: Iterator[pd.DataFrame], whole_dates: bool) -> Iterator[pd.DataFrame]:
+    columns = [*(field.name for field in STAGED_SCHEMA.fields), "error"]
     for files in batches:
-        out = []
-        for path, content in zip(files["path"], files["content"]):
-            name = posixpath.basename(path)
-            if name.lower().endswith(".xlsx"):
-                for sheet, sheet_names, idx, cells in parse_xlsx(content):
-                    out.append((name, "xlsx", sheet, sheet_names, idx, cells))
-            elif name.lower().endswith(".csv"):
-                for idx, cells in parse_csv(content):
-                    out.append((name, "csv", None, [], idx, cells))
-        yield pd.DataFrame(out, columns=[f.name for f in STAGED_SCHEMA.fields])
-
-
-def read_spreadsheet_files(spark: SparkSession, path: str, pattern: str = "*.{xlsx,csv}") -> DataFrame:
-    """Stage every .xlsx and .csv file under ``path`` as sheet rows, one file per task slot."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_stage, STAGED_SCHEMA)
+        for name, content, encoding in zip(files["archivo"], files["contenido"], files["codificacion"]):
+            rows = stage_rows(name, content, encoding, whole_dates)
+            try:
+                # A damaged file gives no rows, so its first part waits until the whole file has been read.
+                for _ in stage_rows(name, content, encoding, whole_dates):
+                    pass
+            except DAMAGED as error:
+                yield pd.DataFrame([(name, None, None, None, None, None, f"{type(error).__name__}: {error}")], columns=columns)
+                continue
+            while part := list(islice(rows, CHUNK_ROWS)):
+                yield pd.DataFrame(part, columns=columns)
+
+
+def stage_files(files: DataFrame, whole_dates: bool = False) -> DataFrame:
+    """Stage files given as ``archivo`` (path), ``contenido`` and ``codificacion`` (of csv texts).
+
+    Returns the staged columns and ``error``: NULL for sheet rows, and the reason
+    in the only row of a file that cannot be read. ``whole_dates`` leaves out the
+    time of date cells.
+    """
+    schema = T.StructType([*STAGED_SCHEMA.fields, T.StructField("error", T.StringType())])
+    return files.select("archivo", "contenido", "codificacion").mapInPandas(lambda batches: _stage(batches, whole_dates), schema)
+
+
+def read_spreadsheet_files(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """Stage every .xlsx and .csv file under ``path``, in any letter case, as sheet rows.
+
+    ``archivo`` is the file's path below ``path``. Reading fails on a damaged
+    file or one not in ``encoding``; ``stage_files`` sets such files aside.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{[xX][lL][sS][xX],[cC][sS][vV]}")
+             .option("recursiveFileLookup", "true").load(path))
+    root = re.sub("^file:/+", "file:/", qualified(spark, path)).rstrip("/") + "/"
+    name = F.regexp_replace(F.regexp_replace("path", "^file:/+", "file:/"), "^" + re.escape(root), "")
+    staged = stage_files(files.select(name.alias("archivo"), F.col("content").alias("contenido"),
+                                      F.lit(encoding).alias("codificacion")))
+    failed = F.raise_error(F.concat(F.lit("cannot read "), "archivo", F.lit(": "), "error"))
+    return staged.where(F.when(F.col("error").isNull(), True).otherwise(failed.cast("boolean"))).drop("error")

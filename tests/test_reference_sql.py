@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from tablero.plans import comparison, heatmap, receivables, sales, scorecard, staging, streams
+from tablero.plans import audits, comparison, heatmap, receivables, sales, scorecard, staging, streams
 from tests.compare import check, duck
 
-MODULES = [sales, comparison, receivables, heatmap, staging, streams, scorecard]
+MODULES = [audits, sales, comparison, receivables, heatmap, staging, streams, scorecard]
 
 
 def _pairs():

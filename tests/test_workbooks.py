@@ -1,11 +1,16 @@
+import io
 import os
+import re
+import zipfile
 from decimal import Decimal
 
+import pytest
+
 from tablero.plans.heatmap import agent_heatmap_cells
 from tablero.operators.current import current_sales
 from tablero.sinks.heatmap_export import export_workbooks, file_name
 from tablero.sinks.workbooks import xlsx_bytes
-from tablero.sources.workbooks import parse_csv, parse_xlsx, read_spreadsheet_files
+from tablero.sources.workbooks import parse_csv, parse_xlsx, read_spreadsheet_files, stage_files
 from tests import fixtures as fx
 
 
@@ -40,3 +45,40 @@ def test_heatmap_export_writes_one_workbook_per_salesperson(spark, scratch):
     assert staged.filter("fila = 0").count() == 3
     total = sum(Decimal(c) for r in staged.filter("fila > 0").collect() for c in r.celdas[1:] if c is not None)
     assert total == Decimal("900")
+
+
+def styled_workbook(cells):
+    """An invented workbook whose styles 1 to 3 are a built-in date, a date with time, and money with a [Red] part."""
+    plain = xlsx_bytes([("Hoja1", [(0, ["x"])])])
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            if name.endswith("sheet1.xml"):
+                data = re.sub(b"<c .*</c>", cells.encode(), data)
+            new.writestr(name, data)
+        new.writestr("xl/styles.xml", '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts>'
+                     '<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/><numFmt numFmtId="165" formatCode="#,##0.00;[Red]-#,##0.00"/></numFmts>'
+                     '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    return out.getvalue()
+
+
+def test_dates_and_numbers_are_read_as_shown():
+    cells = ('<c r="A1" s="1"><v>45356</v></c><c r="B1" s="2"><v>45356.75</v></c><c r="C1" s="3"><v>-1250.5</v></c>'
+             '<c r="D1"><v>1.25E3</v></c><c r="E1"><f>1/100000</f><v>1e-05</v></c>')
+    assert [row[3] for row in parse_xlsx(styled_workbook(cells))] == [["2024-03-05", "2024-03-05 18:00:00", "-1250.5", "1250", "0.00001"]]
+    assert next(parse_xlsx(styled_workbook(cells), whole_dates=True))[3][:2] == ["2024-03-05", "2024-03-05"]
+
+
+def test_names_encodings_and_damaged_files(spark, tmp_path):
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "V.CSV").write_bytes(f"Línea,{folder}\n".encode("latin-1"))
+    found = read_spreadsheet_files(spark, str(tmp_path), "latin-1").collect()
+    assert sorted((row.archivo, row.celdas) for row in found) == [("a/V.CSV", ["Línea", "a"]), ("b/V.CSV", ["Línea", "b"])]
+    with pytest.raises(Exception, match="cannot read"):
+        read_spreadsheet_files(spark, str(tmp_path)).collect()
+    files = [("a.xlsx", styled_workbook("")[:200], "UTF-8"), ("b.csv", b"\xe9", "UTF-8"), ("c.csv", b'"a, ""b""\nc",2', "UTF-8")]
+    rows = stage_files(spark.createDataFrame(files, "archivo string, contenido binary, codificacion string")).collect()
+    assert {row.archivo: row.celdas for row in rows} == {"a.xlsx": None, "b.csv": None, "c.csv": ['a, "b"\nc', "2"]}
+    assert [bool(row.error) for row in sorted(rows)] == [True, True, False]
