@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tablero.functions.dates import parse_sales_timestamp
 from tablero.functions.numbers import decimal_or_zero, plain_decimal, whole_number
-from tablero.functions.text import null_tokens
 from tablero.operators import conform as C
 from tablero.plans.sql import due_date
 from tablero.session import run_dir
@@ -215,9 +214,11 @@ FROM miss""")
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct amount, year or month text of the sales exports, read as numbers."""
+    """Every distinct amount, year or month text of the sales exports, read as numbers.
+
+    Missing-value tokens are texts that do not parse.
+    """
     texts = (C.header_cells_of(_staged(spark, tables_dir), C.NUMERIC_HEADERS)
-             .select(null_tokens(F.col("texto")).alias("texto"))
              .filter(F.col("texto").isNotNull()).distinct())
     t = F.col("texto")
     return texts.select("texto", plain_decimal(t).alias("valor"), decimal_or_zero(t).alias("valor_o_cero"),
@@ -242,10 +243,10 @@ _PLAIN = "regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?')"
 
 COERCE_NUMERIC_SQL = "WITH " + _SALES_ROWS + "," + _summary_sql("sales_rows") + "," + \
     _header_texts_sql(C.NUMERIC_HEADERS) + f""",
-d AS (SELECT DISTINCT texto FROM texts WHERE texto IS NOT NULL AND texto NOT IN ('NA', 'N/A', 'null', '')),
+d AS (SELECT DISTINCT texto FROM texts WHERE texto IS NOT NULL),
 v AS (SELECT texto, CASE WHEN {_PLAIN.format(t='texto')} THEN TRY_CAST(texto AS DECIMAL(18,4)) END AS valor FROM d)
 SELECT texto, valor, coalesce(valor, CAST(0 AS DECIMAL(18,4))) AS valor_o_cero,
-       CASE WHEN valor = floor(valor) THEN TRY_CAST(valor AS INTEGER) END AS entero
+       CASE WHEN regexp_full_match(texto, '-?[0-9]+(\\.0+)?') THEN TRY_CAST(valor AS INTEGER) END AS entero
 FROM v"""
 
 
