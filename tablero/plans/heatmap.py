@@ -369,6 +369,47 @@ SELECT anio, slot, {_ID[P.MONTHLY]} AS periodo_id, {_LABEL[P.MONTHLY]} AS period
 FROM grw"""
 
 
+# Product lines the report with options shows by default.
+REPORT_LINES = ["Tintas Base Agua", "Resinas Epóxicas", "Barnices", "Solventes", "Línea Marina", "Silicones",
+                "Muestras Técnicas", "Kits Reparación"]
+
+
+def heatmap_options_report(spark: SparkSession, tables_dir: str, grain: str = P.QUARTERLY, start: str | None = "2018-01-01",
+                           end: str | None = "2024-12-31", lines: list[str] | None = REPORT_LINES, lo=0, hi=1_000_000,
+                           n: int = 5) -> DataFrame:
+    """The heatmap with all its options: grain, date range, lines, amount mask, top lines, growth.
+
+    The options apply in that order; growth compares what the mask leaves. ``None``
+    leaves a date range, the lines or a mask bound open.
+    """
+    sales = hm.filter_date_range(_sales(spark, tables_dir), start, end)
+    shown = hm.mask_cells(hm.select_lines(hm.grid(sales, grain), lines), lo, hi)
+    top = hm.keep_top_lines(shown, "importe_visible", n)
+    cells = hm.yoy_growth_calendar(top.drop("importe").withColumnRenamed("importe_visible", "importe"))
+    period = {P.QUARTERLY: "trimestre", P.MONTHLY: "mes"}.get(grain, "periodo")
+    return cells.select("rango", "anio", F.col("slot").alias(period), "linea", "importe", "importe_previo", "crecimiento", "is_new")
+
+
+HEATMAP_OPTIONS_REPORT_SQL = "WITH " + CURRENT_SALES + """,
+rws AS (
+  SELECT CAST(year(fecha) AS INTEGER) AS anio, CAST(quarter(fecha) AS INTEGER) AS trimestre, linea_producto AS linea,
+         coalesce(valor_mn, 0) AS v
+  FROM cur WHERE fecha BETWEEN TIMESTAMP '2018-01-01' AND TIMESTAMP '2024-12-31'
+), grid AS (
+  SELECT p.anio, p.trimestre, l.linea, CAST(coalesce(sum(v), 0) AS DECIMAL(28,4)) AS total
+  FROM (SELECT DISTINCT anio, trimestre FROM rws) p CROSS JOIN (SELECT DISTINCT linea FROM rws) l
+  LEFT JOIN rws r ON r.anio = p.anio AND r.trimestre = p.trimestre AND r.linea = l.linea
+  WHERE l.linea IN (""" + ", ".join(f"'{line}'" for line in REPORT_LINES) + """) GROUP BY ALL
+), masked AS (SELECT *, CASE WHEN total BETWEEN 0 AND 1000000 THEN total END AS importe FROM grid),
+top AS (SELECT linea, CAST(row_number() OVER (ORDER BY coalesce(sum(importe), 0) DESC, linea) AS INTEGER) AS rango
+        FROM masked GROUP BY linea QUALIFY rango <= 5)
+SELECT rango, m.anio, m.trimestre, m.linea, m.importe, p.importe AS importe_previo,
+       CASE WHEN p.importe <> 0 THEN (CAST(m.importe AS DOUBLE) / CAST(p.importe AS DOUBLE) - 1) * 100 END AS crecimiento,
+       coalesce(p.importe = 0 AND m.importe > 0, false) AS is_new
+FROM masked m JOIN top USING (linea)
+LEFT JOIN masked p ON p.linea = m.linea AND p.trimestre = m.trimestre AND p.anio = m.anio - 1"""
+
+
 def heatmap_pivot_wide(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The top-line monthly heatmap pivoted wide: one row per period, one column per line.
 
