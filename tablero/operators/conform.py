@@ -253,6 +253,22 @@ def typed_sales(staged: DataFrame, bindings: DataFrame) -> DataFrame:
     )
 
 
+def heatmap_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Date, line and amount of every row of the sheets that have all three, and the sheets that do not.
+
+    The amount comes from the first header present: local currency, then any amount, then USD.
+    """
+    roles = PROFILES["heatmap"]
+    bound = bind_positions(named_sheets(S.sheet_summary(S.sales_sheet_rows(staged))), roles)
+    lacks = F.array_compact(F.array(*(F.when(F.col(f"_col_{role.name}").isNull(), F.lit(role.name)) for role in roles)))
+    bound = bound.withColumn("faltantes", lacks)
+    accepted = bound.filter(F.size("faltantes") == 0).drop("faltantes")
+    rows = S.data_rows(S.sales_sheet_rows(staged).select(*KEY, "formato", "fila", "celdas"), accepted)
+    typed = rows.select(*KEY, parse_sales_timestamp(cell_at("fecha")).alias("fecha"), cell_at("linea").alias("linea_producto"),
+                        plain_decimal(cell_at("importe")).alias("valor_mn"))
+    return typed, bound.filter(F.size("faltantes") > 0).select(*KEY, "faltantes")
+
+
 def header_cells_of(staged: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Data-row cells of sales sheets under headers whose snake name is in ``names``."""
     summary = S.sheet_summary(S.sales_sheet_rows(staged))

@@ -216,14 +216,14 @@ def growth_columns(cells: DataFrame) -> DataFrame:
     })
 
 
-def yoy_growth_calendar(cells: DataFrame) -> DataFrame:
-    """Growth against the same line and slot exactly one calendar year earlier.
+def yoy_growth_calendar(cells: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Growth against the same line and slot (per group ``by``) exactly one calendar year earlier.
 
     ``importe_previo`` is NULL when that period was not observed. The window
     partitions zero-filled cells by ``(linea, slot)``; each partition holds one
     row per observed year.
     """
-    w = Window.partitionBy("linea", "slot").orderBy("anio").rangeBetween(-1, -1)
+    w = Window.partitionBy(*(by or []), "linea", "slot").orderBy("anio").rangeBetween(-1, -1)
     return growth_columns(cells.withColumn("importe_previo", F.max("importe").over(w)))
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablero.functions import periods as P
 from tablero.functions.dates import days_overdue
+from tablero.operators import conform as C
+from tablero.operators import heatmap as hm
 from tablero.operators import receivables as rx
 from tablero.plans.receivables import AS_OF
 from tablero.plans.staging import write_typed_ledger, write_typed_sales
@@ -45,6 +48,21 @@ def load_raw_sales_files(spark: SparkSession, tables_dir: str, out_dir: str | No
                           "linea_producto", "valor_usd", "valor_mn")
 
 
+def heatmap_per_sales_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly product-line grid with yearly growth of each raw sales export in ``archivos``.
+
+    Writes, under ``out_dir``: ``rechazadas`` (sheets left out, with the missing
+    roles) and ``ilegibles``.
+    """
+    out_dir = out_dir or run_dir(spark, "heatmap_per_sales_file")
+    rows, rejected = C.heatmap_rows(_staged(spark, tables_dir, out_dir))
+    rejected.write.parquet(f"{out_dir}/rechazadas")
+    cells = hm.dated_rows(rows, P.MONTHLY, keep=("archivo",)).groupBy("archivo", *hm.KEY)
+    grid = hm.zero_fill(cells.agg(F.sum("importe").cast(hm.AMOUNT).alias("importe")), ["archivo"])
+    return hm.yoy_growth_calendar(grid, ["archivo"]).select(
+        F.col("archivo").alias("ruta"), "anio", F.col("slot").alias("mes"), "linea", "importe", "importe_previo", "crecimiento")
+
+
 def aging_per_ledger_workbook(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Balance and share per risk bucket of each raw receivables workbook in ``archivos``.
 
