@@ -30,42 +30,32 @@ def _drain(query) -> None:
         query.stop()
 
 
-def _ventas_stream(spark: SparkSession, source: str) -> DataFrame:
-    schema = spark.read.parquet(source).schema
-    return read_parquet_stream(spark, source, schema, max_files_per_trigger=1)
+def _ventas_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> DataFrame:
+    source = tables.table_path(tables_dir, "ventas")
+    return read_parquet_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
 
 
-def ingest_sales_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Ingest landed sales files under ``source`` into the append-only table of ``out_dir``."""
+def incremental_sales_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Stream the landed sales rows into an append-only table, dropping exact repeats.
+
+    A micro-batch takes all files that wait, or up to ``files_per_batch``.
+    """
+    out_dir = out_dir or run_dir(spark, "incremental_sales_ingest")
     sink = os.path.join(out_dir, "ventas")
-    _drain(start_ingest(_ventas_stream(spark, source), sink, os.path.join(out_dir, "_checkpoints", "ingest")))
+    _drain(start_ingest(_ventas_stream(spark, tables_dir, files_per_batch), sink,
+                        os.path.join(out_dir, "_checkpoints", "ingest")))
     return spark.read.parquet(sink).select(*VENTAS_COLUMNS)
 
 
-def incremental_sales_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the landed sales rows into an append-only table, dropping exact repeats."""
-    return ingest_sales_stream(spark, tables.table_path(tables_dir, "ventas"),
-                               out_dir or run_dir(spark, "incremental_sales_ingest"))
-
-
-def maintain_current_reports(spark: SparkSession, source: str, out_dir: str) -> dict[str, str]:
-    """Run the changelog and both aggregations over the sales files under ``source``."""
-    changes = os.path.join(out_dir, "cambios")
-    chk = os.path.join(out_dir, "_checkpoints")
-    _drain(cs.start_changelog(_ventas_stream(spark, source), changes, os.path.join(chk, "cambios")))
-    paths = {"agente_anio": os.path.join(out_dir, "agente_anio"),
-             "celdas_mes_linea": os.path.join(out_dir, "celdas_mes_linea")}
-    for name, build in (("agente_anio", cs.agent_year_deltas), ("celdas_mes_linea", cs.monthly_line_deltas)):
-        stream = read_parquet_stream(spark, changes, cs.CHANGE_SCHEMA)
-        _drain(cs.start_snapshot(build(stream), paths[name], os.path.join(chk, name)))
-    return paths
-
-
-def streaming_agent_year_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_agent_year_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
     """Per-salesperson, per-year totals over current sales, maintained from the sales stream."""
-    paths = maintain_current_reports(spark, tables.table_path(tables_dir, "ventas"),
-                                     out_dir or run_dir(spark, "streaming_agent_year_totals"))
-    return cs.read_snapshot(spark, paths["agente_anio"]).select(
+    out_dir = out_dir or run_dir(spark, "streaming_agent_year_totals")
+    sales = os.path.join(out_dir, "actuales")
+    _drain(cs.start_totals(_ventas_stream(spark, tables_dir, files_per_batch), sales,
+                           os.path.join(out_dir, "_checkpoints"), cs.agent_year_changes, "total_ventas"))
+    return cs.read_totals(spark, sales).select(
         "agente", "anio", F.col("total_ventas").cast("decimal(28,4)").alias("total_ventas"), "operaciones")
 
 
@@ -78,11 +68,14 @@ SELECT agente, CAST(year(fecha) AS INTEGER) AS anio, CAST(sum(valor_usd) AS DECI
 FROM cur WHERE fecha IS NOT NULL AND valor_usd IS NOT NULL GROUP BY agente, year(fecha)"""
 
 
-def streaming_monthly_line_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_monthly_line_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Monthly local-currency sales per product line over current sales, from the sales stream."""
-    paths = maintain_current_reports(spark, tables.table_path(tables_dir, "ventas"),
-                                     out_dir or run_dir(spark, "streaming_monthly_line_cells"))
-    return cs.read_snapshot(spark, paths["celdas_mes_linea"]).select(
+    out_dir = out_dir or run_dir(spark, "streaming_monthly_line_cells")
+    sales = os.path.join(out_dir, "actuales")
+    _drain(cs.start_totals(_ventas_stream(spark, tables_dir, files_per_batch), sales,
+                           os.path.join(out_dir, "_checkpoints"), cs.monthly_line_changes, "importe"))
+    return cs.read_totals(spark, sales).select(
         "anio", "mes", "linea", F.col("importe").cast("decimal(28,4)").alias("importe"), "operaciones")
 
 

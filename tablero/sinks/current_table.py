@@ -1,23 +1,40 @@
-"""A versioned table holding the latest row per key, upserted batch by batch.
-
-Each upsert reads the committed version, merges the batch, keeps the latest
-row of every key and writes a new version folder; only after that write
-succeeds is a commit marker created. A run that stops midway leaves the
-previous version current, and re-running the same batch overwrites the
-unfinished folder. Because "latest row per key" is idempotent, applying a
-batch twice leaves the same table, and applying batches in load order gives
-the same result however the rows are split.
-
-Without a transactional table format on the classpath this is the minimal
-safe upsert: every version is a full rewrite of the table.
+"""A table holding the latest row per key, upserted batch by batch.
+
+Rows lie in buckets by a hash of their key. An upsert reads and rewrites only
+the buckets that its batch touches, in a new folder, and then commits a small
+file naming the folder of every bucket. A run that stops midway leaves the
+version before it current. "Latest row per key" is idempotent: applying a batch
+twice leaves the same rows, and any split into batches gives the same table.
+
+One writer at a time. Folders that later versions replaced stay for readers that
+still use them; ``replaced_folders`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
+BUCKET = "_bucket"
+BUCKETS = 64
+SIGN = "signo"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A committed state: the folder it added, and the folder that holds each non-empty bucket."""
+
+    folder: str
+    buckets: int
+    homes: dict[str, str]
+    schema: str
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,30 +53,87 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n) for n in names if n.isdigit())
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path}/v={version:08d}"
+def read_version(spark: SparkSession, path: str, number: int) -> Version:
+    """What version ``number`` consists of."""
+    fs, jvm = _fs(spark, path)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}/{number:08d}"))
+    try:
+        return Version(**json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed version, or ``None`` for an empty table."""
-    versions = committed_versions(spark, path)
-    return spark.read.parquet(version_path(path, versions[-1])) if versions else None
+def latest_version(spark: SparkSession, path: str) -> Version | None:
+    numbers = committed_versions(spark, path)
+    return read_version(spark, path, numbers[-1]) if numbers else None
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``, the one with the greatest ``order`` (rows equal in both are copies)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def _commit(spark: SparkSession, path: str, number: int, version: Version) -> None:
+    """Write the commit file under a passing name first, so that readers only ever see it whole."""
+    fs, jvm = _fs(spark, path)
+    passing = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}/_{uuid.uuid4().hex}")
+    stream = fs.create(passing, False)
+    stream.write(bytearray(json.dumps(asdict(version)).encode()))
+    stream.close()
+    if not fs.rename(passing, jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}/{number:08d}")):
+        raise RuntimeError(f"could not commit version {number} of {path}")
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: str) -> int:
-    """Merge ``batch`` into the table at ``path``; returns the committed version number."""
-    versions = committed_versions(spark, path)
-    current = spark.read.parquet(version_path(path, versions[-1])) if versions else None
-    merged_input = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(merged_input, key, order)
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(version_path(path, version))
-    fs, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}/{version:08d}"), True).close()
-    return version
+def _rows(spark: SparkSession, path: str, version: Version, buckets: list[str]) -> DataFrame:
+    """The stored rows of some buckets."""
+    schema = T.StructType.fromJson(json.loads(version.schema))
+    folders = [f"{path}/{version.homes[b]}/rows/{BUCKET}={b}" for b in buckets if b in version.homes]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed version, or ``None`` for a table that was never written."""
+    version = latest_version(spark, path)
+    return _rows(spark, path, version, list(version.homes)) if version else None
+
+
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: str, buckets: int = BUCKETS,
+           with_changes: Callable[[DataFrame, str | None, str], None] | None = None) -> int:
+    """Merge ``batch`` into the table at ``path``; returns the committed version number.
+
+    Each key keeps its row with the greatest ``order`` (rows equal in both are
+    copies). ``buckets`` counts when the table is new: choose it so that one
+    bucket, the unit of rewriting, suits one task.
+
+    ``with_changes(changes, before, after)`` runs before the commit. ``changes``
+    has a row with ``signo`` -1 for every stored row that a newer one replaces
+    and with +1 for every row that takes a place; ``before`` and ``after`` are
+    the folders of the two versions. What it writes under ``after`` becomes
+    current together with the rows.
+    """
+    numbers = committed_versions(spark, path)
+    before = read_version(spark, path, numbers[-1]) if numbers else None
+    if before:
+        buckets = before.buckets
+        batch = batch.select(*T.StructType.fromJson(json.loads(before.schema)).names)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    # At most one number per bucket reaches the caller.
+    touched = [str(row[0]) for row in batch.select(bucket).distinct().collect()]
+    rows = batch.withColumn("_stored", F.lit(False))
+    if before:
+        rows = rows.unionByName(_rows(spark, path, before, touched).withColumn("_stored", F.lit(True)))
+    newest_first = Window.partitionBy(BUCKET, key).orderBy(F.col(order).desc(), F.col("_stored").desc())
+    ranked = rows.withColumn(BUCKET, bucket).repartition(BUCKET).withColumn("_place", F.row_number().over(newest_first))
+
+    folder = f"v-{uuid.uuid4().hex}"
+    ranked.where("_place = 1").drop("_place", "_stored").write.partitionBy(BUCKET).parquet(f"{path}/{folder}/rows")
+    if with_changes:
+        sign = F.when(F.col("_stored") & (F.col("_place") > 1), -1).when(~F.col("_stored") & (F.col("_place") == 1), 1)
+        changes = ranked.withColumn(SIGN, sign).where(F.col(SIGN).isNotNull()).drop(BUCKET, "_place", "_stored")
+        with_changes(changes, f"{path}/{before.folder}" if before else None, f"{path}/{folder}")
+    homes = (before.homes if before else {}) | dict.fromkeys(touched, folder)
+    number = numbers[-1] + 1 if numbers else 1
+    _commit(spark, path, number, Version(folder, buckets, homes, before.schema if before else batch.schema.json()))
+    return number
+
+
+def replaced_folders(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """Bucket folders that only versions older than the last ``keep`` use."""
+    used = [{f"{path}/{home}/rows/{BUCKET}={b}" for b, home in read_version(spark, path, number).homes.items()}
+            for number in committed_versions(spark, path)]
+    return sorted(set().union(*used[:-keep]) - set().union(*used[-keep:]))

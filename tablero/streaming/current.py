@@ -1,128 +1,75 @@
-"""Continuously maintained reports over current sales.
-
-A sale can be loaded again with a later ``cargado_en`` (a revision); the
-reports count only its latest version. The stream of landed rows is turned
-into a changelog by a stateful operator keyed by ``venta_id``: when a newer
-version arrives it emits the retraction of the previous version (sign -1)
-and the new version (sign +1); older versions and exact repeats emit
-nothing. Aggregating ``sign x value`` over the changelog gives totals over
-current sales at every point, and a late row simply changes the cell of its
-own sale date, however old.
-
-Both steps checkpoint their progress: the changelog lands in an append-only
-Parquet table (exactly-once file sink) and the aggregation keeps its state in
-the checkpoint, so a restart neither loses nor double-counts a row. The
-per-sale state grows with the number of sales, like the current sales table
-itself; on a cluster it belongs in the RocksDB state store.
+"""Continuously maintained totals over current sales.
+
+A sale can be loaded again with a later ``cargado_en`` (a revision); totals
+count only its latest version. Every micro-batch is merged into a maintained
+current table, and the rows that it replaces and adds change the totals with
+sign -1 and +1. A late row changes the cell of its own sale date, however old.
+
+The totals become current in the same commit as the sales they count. A
+micro-batch that runs again after a failure replaces nothing, so it counts
+nothing twice, and readers always find a whole version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-MONEY = T.DecimalType(18, 4)
-VERSION_FIELDS = [
-    T.StructField("fecha", T.TimestampNTZType()),
-    T.StructField("agente", T.StringType()),
-    T.StructField("linea_producto", T.StringType()),
-    T.StructField("valor_usd", MONEY),
-    T.StructField("valor_mn", MONEY),
-    T.StructField("cargado_en", T.TimestampNTZType()),
-]
-STATE_SCHEMA = T.StructType(VERSION_FIELDS)
-CHANGE_SCHEMA = T.StructType([T.StructField("signo", T.IntegerType()),
-                              T.StructField("venta_id", T.LongType())] + VERSION_FIELDS)
-VERSION_COLUMNS = [f.name for f in VERSION_FIELDS]
-
-
-def _plain(value):
-    """A cell as a plain Python value for the state store (NaT/NaN become None)."""
-    if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value
-
-
-_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-_LOADED = len(VERSION_COLUMNS) - 1
-
-
-def latest_version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                           ) -> Iterator[pd.DataFrame]:
-    """Changelog rows for one sale: retract the stored version and emit a newer one.
-
-    Works on plain tuples; copies and older versions (not loaded later than
-    the stored one) emit nothing.
-    """
-    newest = None
-    for pdf in batches:
-        for row in zip(*[pdf[c].tolist() for c in VERSION_COLUMNS]):
-            if row[_LOADED] is not None and row[_LOADED] is not pd.NaT and (
-                    newest is None or row[_LOADED] > newest[_LOADED]):
-                newest = row
-    if newest is None:
-        return
-    newest = tuple(_plain(v) for v in newest)
-    previous = tuple(state.get) if state.exists else None
-    if previous is not None and previous[_LOADED] is not None and not newest[_LOADED] > previous[_LOADED]:
-        return
-    rows = [(1, key[0], *newest)] if previous is None else [(-1, key[0], *previous), (1, key[0], *newest)]
-    state.update(newest)
-    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS, dtype=object)
-
-
-def changelog(stream: DataFrame) -> DataFrame:
-    """Signed changelog of current sales from a stream of landed rows."""
-    return (stream.select("venta_id", *VERSION_COLUMNS).groupBy("venta_id")
-            .applyInPandasWithState(latest_version_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def start_changelog(stream: DataFrame, sink_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Write the changelog to an append-only Parquet table."""
-    return (changelog(stream).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint_path).start(sink_path))
-
-
-def agent_year_deltas(changes: DataFrame) -> DataFrame:
+
+from tablero.sinks import current_table
+
+TOTALS = "totals"
+OPERATIONS = "operaciones"
+
+
+def agent_year_changes(changes: DataFrame) -> DataFrame:
     """Signed totals per salesperson and sale year (dated rows with an amount)."""
     rows = changes.filter(F.col("fecha").isNotNull() & F.col("valor_usd").isNotNull())
     return rows.groupBy("agente", F.year("fecha").alias("anio")).agg(
-        F.sum(F.col("signo") * F.col("valor_usd")).alias("total_ventas"),
-        F.sum("signo").cast("bigint").alias("operaciones"))
+        F.sum(F.col("signo") * F.col("valor_usd")).alias("total_ventas"), F.sum("signo").alias(OPERATIONS))
 
 
-def monthly_line_deltas(changes: DataFrame) -> DataFrame:
+def monthly_line_changes(changes: DataFrame) -> DataFrame:
     """Signed local-currency totals per sale month and product line (dated rows)."""
     rows = changes.filter(F.col("fecha").isNotNull())
-    amount = F.coalesce(F.col("valor_mn"), F.lit(0).cast(MONEY))
+    amount = F.coalesce(F.col("valor_mn"), F.lit(0).cast("decimal(18,4)"))
     return rows.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes"),
                         F.col("linea_producto").alias("linea")).agg(
-        F.sum(F.col("signo") * amount).alias("importe"),
-        F.sum("signo").cast("bigint").alias("operaciones"))
+        F.sum(F.col("signo") * amount).alias("importe"), F.sum("signo").alias(OPERATIONS))
 
 
-def start_snapshot(aggregated: DataFrame, result_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Keep a complete snapshot of an aggregation at ``result_path``, rewritten per micro-batch.
+def apply_batch(batch: DataFrame, path: str, summarise: Callable[[DataFrame], DataFrame], measure: str) -> None:
+    """Merge landed rows into the current sales at ``path`` and their changes into its totals.
 
-    Re-running a micro-batch after a failure rewrites the same complete
-    snapshot, so the table converges to the right totals.
+    ``summarise`` turns signed changes into groups with ``measure`` and
+    ``operaciones``; all its other columns are the group. A table keeps one kind
+    of totals from its first batch on.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    spark = batch.sparkSession
+
+    def merge(changes: DataFrame, before: str | None, after: str) -> None:
+        totals = summarise(changes)
+        if before:
+            group = [c for c in totals.columns if c not in (measure, OPERATIONS)]
+            totals = (totals.unionByName(spark.read.parquet(f"{before}/{TOTALS}")).groupBy(*group)
+                      .agg(F.sum(measure).alias(measure), F.sum(OPERATIONS).alias(OPERATIONS)))
+        totals.write.parquet(f"{after}/{TOTALS}")
+
+    current_table.upsert(spark, path, batch, "venta_id", "cargado_en", with_changes=merge)
+
 
-    return (aggregated.writeStream.outputMode("complete").foreachBatch(write)
+def start_totals(stream: DataFrame, path: str, checkpoint_path: str, summarise: Callable[[DataFrame], DataFrame],
+                 measure: str) -> StreamingQuery:
+    """Keep current sales and their totals at ``path`` up to date with a stream of landed rows."""
+    return (stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch, path, summarise, measure))
             .option("checkpointLocation", checkpoint_path).start())
 
 
-def read_snapshot(spark: SparkSession, result_path: str) -> DataFrame:
-    """The current snapshot, without groups whose every row was retracted."""
-    return spark.read.parquet(result_path).filter(F.col("operaciones") > 0)
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The current totals, without groups whose every row was replaced."""
+    version = current_table.latest_version(spark, path)
+    if version is None:
+        raise ValueError(f"no totals at {path}")
+    return spark.read.parquet(f"{path}/{version.folder}/{TOTALS}").filter(F.col(OPERATIONS) > 0)

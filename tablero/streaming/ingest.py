@@ -32,17 +32,19 @@ def _sink_exists(spark, path: str) -> bool:
 def append_new_rows(batch: DataFrame, sink_path: str) -> None:
     """Append the rows of ``batch`` not yet in the sink (by ``venta_id, cargado_en``)."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(DEDUP_KEY).withColumn(LOAD_MONTH, F.trunc(F.to_date("cargado_en"), "month"))
-    if _sink_exists(spark, sink_path):
-        # The load months of one micro-batch: a short list that selects the sink partitions to check.
-        months = [r[0] for r in rows.select(LOAD_MONTH).distinct().collect()]
-        existing = (spark.read.parquet(sink_path).filter(F.col(LOAD_MONTH).isin(months))
-                    .select(*DEDUP_KEY, LOAD_MONTH))
-        rows = rows.join(existing, DEDUP_KEY + [LOAD_MONTH], "left_anti")
-    # Range-partitioning on (load month, sale id) gives each task a few whole months to write
-    # -- few files per partition -- while a heavy month is still split across tasks.
-    rows = rows.repartitionByRange(LOAD_MONTH, "venta_id")
-    rows.write.mode("append").partitionBy(LOAD_MONTH).parquet(sink_path)
+    rows = batch.dropDuplicates(DEDUP_KEY).withColumn(LOAD_MONTH, F.trunc(F.to_date("cargado_en"), "month")).persist()
+    try:
+        new = rows
+        if _sink_exists(spark, sink_path):
+            # The load months of one micro-batch: a short list that selects the sink partitions to check.
+            months = [r[0] for r in rows.select(LOAD_MONTH).distinct().collect()]
+            existing = (spark.read.parquet(sink_path).filter(F.col(LOAD_MONTH).isin(months))
+                        .select(*DEDUP_KEY, LOAD_MONTH))
+            new = rows.join(existing, DEDUP_KEY + [LOAD_MONTH], "left_anti")
+        # Few files per month; adaptive execution splits a heavy month over several tasks.
+        new.hint("rebalance", LOAD_MONTH).write.mode("append").partitionBy(LOAD_MONTH).parquet(sink_path)
+    finally:
+        rows.unpersist()
 
 
 def start_ingest(stream: DataFrame, sink_path: str, checkpoint_path: str, name: str | None = None

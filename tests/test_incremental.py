@@ -2,9 +2,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from tablero.operators.current import current_sales
 from tablero.operators.kpi import agent_year_sales
+from tablero.plans import sales
 from tablero.sinks import current_table
+from tablero.sources import tables
 from tablero.streaming import current as cs
 from tablero.streaming.ingest import start_ingest
 from tablero.streaming.sources import read_parquet_stream
@@ -56,25 +60,47 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert len(paths) == 2
 
 
-def test_streaming_totals_equal_batch_totals(spark, scratch):
+def _totals(rows):
+    return sorted((r.agente or "", r.anio, Decimal(r.total_ventas), r.operaciones) for r in rows.collect())
+
+
+def test_streaming_totals_follow_revisions_late_rows_and_restarts(spark, scratch):
     batches = _batches()
-    landing = os.path.join(scratch, "landing")
-    _land(spark, landing, batches)
-    changes = os.path.join(scratch, "changes")
-    stream = read_parquet_stream(spark, landing + "/*", fx.VENTAS_SCHEMA, max_files_per_trigger=1)
-    q = cs.start_changelog(stream, changes, os.path.join(scratch, "chk1"))
-    q.processAllAvailable()
-    q.stop()
-    result = os.path.join(scratch, "totals")
-    q = cs.start_snapshot(cs.agent_year_deltas(read_parquet_stream(spark, changes, spark.read.parquet(changes).schema)),
-                          result, os.path.join(scratch, "chk2"))
-    q.processAllAvailable()
-    q.stop()
-    streamed = sorted((r.agente or "", r.anio, Decimal(r.total_ventas), r.operaciones)
-                      for r in cs.read_snapshot(spark, result).collect())
-    batch = agent_year_sales(current_sales(fx.ventas(spark, _all_rows(batches))))
-    expected = sorted((r.agente or "", r.anio, Decimal(r.total_ventas), r.operaciones) for r in batch.collect())
-    assert streamed == expected
+    landing, path, chk = (os.path.join(scratch, name) for name in ("landing", "current", "chk"))
+    _land(spark, landing, batches[:2])
+
+    def drain():
+        stream = read_parquet_stream(spark, landing + "/*", fx.VENTAS_SCHEMA, max_files_per_trigger=1)
+        q = cs.start_totals(stream, path, chk, cs.agent_year_changes, "total_ventas")
+        q.processAllAvailable()
+        q.stop()
+
+    drain()
+    landed = fx.ventas(spark, _all_rows(batches[:2]))
+    assert _totals(cs.read_totals(spark, path)) == _totals(agent_year_sales(current_sales(landed)))
+    _land(spark, os.path.join(scratch, "late"), [batches[2]])
+    os.rename(os.path.join(scratch, "late", "b0"), os.path.join(landing, "b2"))
+    drain()
+    expected = _totals(agent_year_sales(current_sales(fx.ventas(spark, _all_rows(batches)))))
+    assert _totals(cs.read_totals(spark, path)) == expected
+
+
+def test_a_batch_that_runs_again_counts_nothing_twice(spark, scratch):
+    path = os.path.join(scratch, "current")
+    for rows in [*_batches(), _batches()[-1], _batches()[0]]:
+        cs.apply_batch(fx.ventas(spark, rows), path, cs.agent_year_changes, "total_ventas")
+    expected = _totals(agent_year_sales(current_sales(fx.ventas(spark, _all_rows(_batches())))))
+    assert _totals(cs.read_totals(spark, path)) == expected
+
+
+def test_monthly_cells_move_with_a_revision_to_another_month(spark, scratch):
+    path = os.path.join(scratch, "current")
+    sale = fx.sales_rows()[1]  # January 2022, line Tintas, 100
+    moved = list(sale)
+    moved[3], moved[10] = dt.datetime(2022, 5, 2), dt.datetime(2025, 2, 1)
+    for rows in ([sale], [tuple(moved)], [sale]):
+        cs.apply_batch(fx.ventas(spark, rows), path, cs.monthly_line_changes, "importe")
+    assert [tuple(r) for r in cs.read_totals(spark, path).collect()] == [(2022, 5, "Tintas", Decimal("100.0000"), 1)]
 
 
 def test_upsert_is_idempotent_and_independent_of_batching(spark, scratch):
@@ -92,31 +118,47 @@ def test_upsert_is_idempotent_and_independent_of_batching(spark, scratch):
     assert current_table.committed_versions(spark, many) == [1, 2, 3, 4]
 
 
-def test_upsert_ignores_an_uncommitted_version(spark, scratch):
+def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
     path = os.path.join(scratch, "t")
     current_table.upsert(spark, path, fx.ventas(spark), "venta_id", "cargado_en")
-    # A version folder written without its commit marker, as after a stop midway.
-    fx.ventas(spark, fx.sales_rows()[:2]).write.parquet(current_table.version_path(path, 2))
+    revised = list(fx.sales_rows()[1])
+    revised[10] = dt.datetime(2025, 3, 1)
+    current_table.upsert(spark, path, fx.ventas(spark, [tuple(revised)]), "venta_id", "cargado_en")
+    first, second = (current_table.read_version(spark, path, number) for number in (1, 2))
+    moved = [bucket for bucket in second.homes if second.homes[bucket] != first.homes[bucket]]
+    assert len(moved) == 1 and len(second.homes) > 1
+    assert os.listdir(os.path.join(path, second.folder, "rows")).count(f"{current_table.BUCKET}={moved[0]}") == 1
+    assert current_table.read_current(spark, path).where("venta_id = 2").first().cargado_en == revised[10]
     assert current_table.read_current(spark, path).count() == 10
+    assert current_table.replaced_folders(spark, path, keep=2) == []
+    assert current_table.replaced_folders(spark, path, keep=1) == [
+        f"{path}/{first.folder}/rows/{current_table.BUCKET}={moved[0]}"]
+
+
+def test_upsert_that_stops_before_its_commit_changes_nothing(spark, scratch):
+    path = os.path.join(scratch, "t")
     current_table.upsert(spark, path, fx.ventas(spark, fx.sales_rows()[:3]), "venta_id", "cargado_en")
+
+    def stop(changes, before, after):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        current_table.upsert(spark, path, fx.ventas(spark), "venta_id", "cargado_en", with_changes=stop)
+    assert current_table.read_current(spark, path).count() == 3
+    current_table.upsert(spark, path, fx.ventas(spark), "venta_id", "cargado_en")
     assert current_table.read_current(spark, path).count() == 10
 
 
-def test_jobs_read_a_maintained_current_table(spark, scratch, data_dir):
-    from tablero.plans import sales
-    from tablero.sources import tables
+def test_upsert_of_an_empty_batch(spark, scratch):
+    path = os.path.join(scratch, "t")
+    current_table.upsert(spark, path, fx.ventas(spark, []), "venta_id", "cargado_en")
+    assert current_table.read_current(spark, path).columns == fx.VENTAS_SCHEMA.names
+    assert current_table.read_current(spark, path).count() == 0
+
 
+def test_jobs_read_a_maintained_current_table(spark, scratch, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     path = os.path.join(scratch, "actuales")
     current_table.upsert(spark, path, tables.ventas(spark, tables_dir), "venta_id", "cargado_en")
-    derived = sorted(tuple(r) for r in sales.agent_ranking(spark, tables_dir).collect())
-    derived_plan = sales.agent_ranking(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
-    spark.conf.set(sales.CURRENT_TABLE_SETTING, path)
-    try:
-        maintained = sorted(tuple(r) for r in sales.agent_ranking(spark, tables_dir).collect())
-        plan = sales.agent_ranking(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset(sales.CURRENT_TABLE_SETTING)
-    assert maintained == derived
-    # The maintained table is already one row per sale: no deduplication step is planned.
-    assert "WindowGroupLimit" in derived_plan and "WindowGroupLimit" not in plan
+    derived, maintained = sales.current(spark, tables_dir), sales.current(spark, tables_dir, path)
+    assert sorted(map(repr, maintained.select(derived.columns).collect())) == sorted(map(repr, derived.collect()))
