@@ -272,8 +272,17 @@ def pivot_wide(cells: DataFrame, lines: list, value: str = "importe") -> DataFra
     """One row per period, one column per line, for display and export.
 
     ``lines`` is the ranked list of displayed lines (a top-N, so bounded);
-    a NULL line becomes the column 'null'.
+    a NULL line becomes the column 'null'. File formats do not tell column names
+    apart by case, so a name that is taken gets a number: 'TINTAS (2)'.
     """
-    cols = [F.sum(F.when(F.col("linea").eqNullSafe(F.lit(x)), F.col(value))).alias(
-        "null" if x is None else str(x)) for x in lines]
-    return cells.groupBy("anio", "slot", "periodo_id", "periodo_etiqueta").agg(*cols)
+    period = ["anio", "slot", "periodo_id", "periodo_etiqueta"]
+    taken, columns = set(period), []
+    for line in lines:
+        name = base = "null" if line is None else str(line)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base} ({number})"
+        taken.add(name.lower())
+        columns.append(F.sum(F.when(F.col("linea").eqNullSafe(F.lit(line)), F.col(value))).alias(name))
+    return cells.groupBy(*period).agg(*columns)

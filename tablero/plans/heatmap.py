@@ -414,9 +414,11 @@ def heatmap_pivot_wide(spark: SparkSession, tables_dir: str, n: int = TOP_N) ->
     """The top-line monthly heatmap pivoted wide: one row per period, one column per line.
 
     The column list is the ranked top-``n`` lines, a list of at most ``n`` names.
+    It and the result read the same small checkpointed table of top-line cells.
     """
-    sales = _sales(spark, tables_dir)
-    cells = hm.with_labels(hm.keep_top_lines(hm.grid(sales), "importe", n), P.MONTHLY)
+    shared_root(spark)
+    top = hm.zero_fill_top_lines(hm.line_cells(_sales(spark, tables_dir), P.MONTHLY), n)
+    cells = hm.with_labels(top, P.MONTHLY).checkpoint()
     ranked = [r["linea"] for r in cells.select("linea", "rango").distinct().orderBy("rango").collect()]
     return hm.pivot_wide(cells, ranked).orderBy("anio", "slot")
 
@@ -438,10 +440,10 @@ def heatmap_workbook_export(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or run_dir(spark, "heatmap_workbook_export")
     sales = current(spark, tables_dir).select("agente", "fecha", "linea_producto", "valor_mn")
     cells_path = os.path.join(out_dir, "celdas")
-    agent_heatmap_cells(sales, n).write.mode("overwrite").parquet(cells_path)
+    agent_heatmap_cells(sales, n).write.parquet(cells_path)
     cells = spark.read.parquet(cells_path)
     (export_workbooks(cells, os.path.join(out_dir, "libros"), "agente")
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "manifiesto")))
+     .write.parquet(os.path.join(out_dir, "manifiesto")))
     return cells.select("agente", "periodo_etiqueta", "linea", "importe")
 
 

@@ -314,7 +314,7 @@ def conform_ledger_documents(spark: SparkSession, tables_dir: str, as_of: str =
     """Write the typed ledger table and return it as written."""
     ledger = rx.ledger(docs(spark, tables_dir), as_of).drop("hoja")
     path = out_dir or run_dir(spark, "conform_ledger_documents")
-    ledger.write.mode("overwrite").parquet(path)
+    ledger.write.parquet(path)
     return spark.read.parquet(path)
 
 

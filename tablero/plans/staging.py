@@ -289,13 +289,13 @@ def write_typed_sales(staged: DataFrame, out_dir: str) -> DataFrame:
     bindings = C.sales_bindings(staged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = C.validation_report(bindings)
-        report.write.mode("overwrite").parquet(os.path.join(out_dir, "validacion"))
+        report.write.parquet(os.path.join(out_dir, "validacion"))
         (report.filter(~F.col("ok")).select("archivo", "hoja", "faltantes")
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "rechazadas")))
+         .write.parquet(os.path.join(out_dir, "rechazadas")))
         # Hashing each year into a few parts writes few files per year and splits a heavy year.
         part = F.pmod(F.xxhash64("archivo", "fila"), F.lit(YEAR_PARTS))
         (C.typed_sales(staged, bindings).repartition("anio", part)
-         .write.mode("overwrite").partitionBy("anio").parquet(os.path.join(out_dir, "ventas")))
+         .write.partitionBy("anio").parquet(os.path.join(out_dir, "ventas")))
     finally:
         bindings.unpersist()
     return staged.sparkSession.read.parquet(os.path.join(out_dir, "ventas"))
@@ -350,8 +350,8 @@ def write_typed_ledger(staged: DataFrame, out_dir: str) -> DataFrame:
     """
     bindings = C.ledger_bindings(staged)
     rejected = C.rejected_workbooks(staged).unionByName(C.incomplete_workbooks(staged, bindings), allowMissingColumns=True)
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rechazados"))
-    C.typed_ledger(staged, bindings).write.mode("overwrite").parquet(os.path.join(out_dir, "cartera"))
+    rejected.write.parquet(os.path.join(out_dir, "rechazados"))
+    C.typed_ledger(staged, bindings).write.parquet(os.path.join(out_dir, "cartera"))
     return staged.sparkSession.read.parquet(os.path.join(out_dir, "cartera"))
 
 

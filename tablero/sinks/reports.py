@@ -18,7 +18,7 @@ def write_parts(parts: dict[str, DataFrame], out_dir: str, partition_by: dict[st
     paths = {}
     for name, df in parts.items():
         path = os.path.join(out_dir, name)
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
@@ -43,7 +43,7 @@ def export_report(df: DataFrame, path: str, fmt: str = "parquet", by: list[str]
             raise ValueError("workbook export needs exactly one key column in 'by'")
         manifest = export_workbooks(df, path, by[0])
         return manifest
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if by:
         writer = writer.partitionBy(*by)
     if fmt == "csv":

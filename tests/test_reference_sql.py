@@ -41,9 +41,9 @@ def test_approximate_distinct_counts_within_five_percent(spark, data_dir):
         assert r.ventas == n
 
 
-def test_wide_pivot_matches_long_cells(spark, data_dir):
+def test_wide_pivot_holds_the_long_cells(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
-    wide = heatmap.heatmap_pivot_wide(spark, tables_dir)
-    long = heatmap.sales_heatmap_report(spark, tables_dir)
-    assert wide.count() == long.select("anio", "slot").distinct().count()
-    assert len(wide.columns) == 4 + long.select("linea").distinct().count()
+    wide = {(r.anio, r.slot): r for r in heatmap.heatmap_pivot_wide(spark, tables_dir).collect()}
+    long = heatmap.sales_heatmap_report(spark, tables_dir).collect()
+    assert len(wide) == len({(r.anio, r.slot) for r in long})
+    assert all(wide[r.anio, r.slot]["null" if r.linea is None else r.linea] == r.importe for r in long)
