@@ -26,11 +26,15 @@ def sample_windows(labelled: DataFrame, per_language: int = 1000) -> list[tuple[
     """One window from a random place of up to ``per_language`` texts of each language.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a NULL in them
-    or without a letter are not used. The sample depends on doc_id alone, so it
-    is the same for every order of the rows. The rows of all languages together
-    are what reaches the caller.
+    or without a letter are not used; a language whose texts mostly have none gives
+    fewer windows. The sample depends on doc_id alone, so it is the same for every
+    order of the rows. The rows of all languages together are what reaches the caller.
     """
-    usable = labelled.where(r"doc_id is not null and lang is not null and text rlike '\\p{L}'")
+    labelled = labelled.where("doc_id is not null and lang is not null").select("doc_id", "text", "lang")
+    # Hashes are even, so this share of a language's rows holds its first ones, and few rows meet in one task.
+    shares = labelled.groupBy("lang").agg((F.lit(4.0 * per_language) / F.count("*")).alias("share"))
+    early = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= F.col("share")
+    usable = labelled.join(F.broadcast(shares), "lang").where(early & F.expr(r"text rlike '\\p{L}'"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1
     chosen = (

@@ -99,3 +99,9 @@ def test_sample_is_bounded_per_language(spark):
     sample = language.sample_windows(docs.withColumn("text", F.repeat("text", 5)), 20)
     assert len(sample) == 60
     assert all(len(part.decode()) <= language.WINDOW for part, _ in sample)
+
+
+def test_language_sample_ignores_other_columns_and_is_bounded(spark):
+    rows = [(n, "palabra", "es", 0.5) for n in range(300)] + [(300, "word", "en", 0.5), (301, "word", None, 0.5)]
+    sample = language.sample_windows(spark.createDataFrame(rows, "doc_id long, text string, lang string, share double"), 20)
+    assert sorted(sample) == [(b"palabra", "es")] * 20 + [(b"word", "en")]
