@@ -13,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablero.llm.words import slices
 
@@ -23,6 +24,9 @@ LONG_TEXT = 1 << 20
 # A single space between two visible characters always starts a new token.
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 
+# tiktoken fails on white space of a million characters in one piece.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
+
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
@@ -43,12 +47,24 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _slow_encoding(path: str) -> Tokenizer:
+    """An encoder with the same ids that takes white space of any length."""
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, encoder: tiktoken.Encoding) -> np.ndarray:
     """The ids of one text; a special token's string in it becomes that token."""
-    parts = [encoder.encode_to_numpy(part, allowed_special="all") for part in safe_parts(text)]
+    parts = [_part_ids(part, encoder) for part in safe_parts(text)]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+def _part_ids(part: str, encoder: tiktoken.Encoding) -> np.ndarray:
+    if _LONG_SPACE.search(part):
+        return np.array(_slow_encoding(encoder.name).encode(part, add_special_tokens=False).ids, dtype=np.uint32)
+    return encoder.encode_to_numpy(part, allowed_special="all")
+
+
 def safe_parts(text: str, most: int = LONG_TEXT) -> list[str]:
     """A text cut where its tokens stay the same, into parts of little more than ``most`` characters."""
     parts, at = [], 0

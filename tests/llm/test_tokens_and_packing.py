@@ -32,6 +32,17 @@ def test_counts_equal_the_tokenizer_library(spark, reference):
     assert count_tokens(docs.limit(0)).count() == 0
 
 
+def test_white_space_of_any_length_is_encoded(spark, reference):
+    texts = [" " * 1_100_000, "a b" + "\n" * 1_100_000 + "c<|endoftext|> d", "e" + " " * 100_000 + "f"]
+    for text in texts:
+        assert token_ids(text, encoding(vocabulary_path())).tolist() == ids_of(reference, text)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = {i: len(ids_of(reference, text)) for i, text in enumerate(texts)}
+    assert {row.doc_id: row.n_tokens for row in count_tokens(docs).collect()} == counts
+    packed = pack(docs).groupBy("doc_id").sum("length").collect()
+    assert dict(map(tuple, packed)) == {i: count + 1 for i, count in counts.items()}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from(" \n\t.,'sdreABcé1٣你🙂 　<|>"), max_size=60))
 def test_parts_do_not_change_tokens(text):
