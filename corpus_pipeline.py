@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.llm import language
@@ -27,9 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
+    """Keep the document with the smallest doc_id of each group of near-duplicates, in one row.
+
+    Of several rows with that doc_id, the one with the longest text stays.
+    """
     kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    others = [F.col(name) for name in docs.columns if name not in ("doc_id", "text")]
+    longest = Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last(), "text", *others)
+    rows = docs.join(kept, "doc_id", "left_semi").withColumn("nth", F.row_number().over(longest))
+    return rows.where("nth = 1").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

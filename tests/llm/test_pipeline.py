@@ -1,5 +1,7 @@
 import corpus_pipeline
 
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def test_stages_keep_columns_and_pack_what_is_left(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
@@ -13,3 +15,15 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_dir):
     packed = corpus_pipeline.run(spark, tables)
     assert packed.select("doc_id").distinct().count() == count
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_one_row_of_each_document_stays(spark, scratch):
+    # Made-up documents: exact copies of a row, and rows with one doc_id and different texts.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one)] * 3 + [(2, two), (2, f"{two} more"), (2, None), (3, three), (4, one)]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text or "")) for i, text in rows], COLUMNS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    expected = [(1, one), (2, f"{two} more"), (3, three)]
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == expected
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, scratch)
+    assert sorted((row.doc_id, row.text) for row in cut.collect()) == expected
