@@ -9,7 +9,9 @@ it. It is dealt into shards that are small wherever text is unique:
    of their occurrences gives one passage: the runs that name it, in one piece.
 3. Each shard holds the distinct passages of one anchor, oldest document first.
    A suffix automaton of the passages so far tells, for every run of the next
-   one, which document had it first.
+   one, which document had it first. An anchor with too many distinct passages
+   for one shard has them taken apart: its distinct runs are dealt to several
+   shards by their own hash.
 4. Every document drops the words of runs that a smaller doc_id had first.
 """
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablero.llm.groups import whole_groups
@@ -28,9 +30,10 @@ from tablero.llm.suffix_automaton import SuffixAutomaton
 from tablero.llm.words import Words, ngrams, slices, words
 
 ANCHOR_WORDS = 5
+SHARD_RUNS = 16_384
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_runs: int = SHARD_RUNS) -> DataFrame:
     """Cut every word that stands in a run of ``window`` words which an earlier document contains.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text`` (what is left,
@@ -38,7 +41,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     doc_id; repeats inside one document stay. Runs are judged on the input
     texts. NULL, empty and blank texts have no words and come back as empty or
     blank text. Rows with equal doc_id are judged apart and never repeat each
-    other. Rows without a doc_id are left out. Other columns are not read.
+    other. Rows without a doc_id are left out. Other columns are not read. No
+    automaton is built of many more than ``shard_runs`` runs; the result does
+    not depend on it.
     """
     if window < ANCHOR_WORDS:
         raise ValueError(f"window must be at least {ANCHOR_WORDS} words")
@@ -46,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     docs = docs.withColumn("version", F.xxhash64("text"))
     with (
         stored(_passages(docs, _repeated_anchors(docs, window), window)) as passages,
-        stored(_first_documents(passages, window)) as firsts,
+        stored(_first_documents(passages, window, shard_runs)) as firsts,
     ):
         repeats = settled(_repeats(passages, firsts))
     return _cut(docs.join(repeats, ["doc_id", "version"], "left"), window)
@@ -138,12 +143,48 @@ def _repeats(passages: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
-def _first_documents(passages: DataFrame, window: int) -> DataFrame:
+def _first_documents(passages: DataFrame, window: int, shard_runs: int) -> DataFrame:
     """For every distinct passage, stretches of windows (low to high) and the first document that has them."""
-    distinct = passages.groupBy("anchor", "passage", "windows", "words").agg(F.min("doc_id").alias("doc_id"))
+    sizes = passages.groupBy("anchor", "passage").agg(F.max("windows").alias("windows"))
+    sizes = sizes.groupBy("anchor").agg(F.ceil(F.sum("windows") / F.lit(shard_runs)).cast("int").alias("shards"))
+    large = F.broadcast(settled(sizes.where("shards > 1")))  # at most one row per shard_runs windows
+    whole = _distinct(passages.join(large, "anchor", "left_anti").withColumn("shard", F.lit(0)))
+    return _looked_up(whole, window).unionByName(_first_documents_of_runs(passages.join(large, "anchor"), window))
+
+
+def _first_documents_of_runs(passages: DataFrame, window: int) -> DataFrame:
+    """The same for anchors with many passages: every run of ``window`` words is looked up by itself."""
+    split = F.split(F.col("words").cast("string"), " ")
+    runs = F.transform(F.sequence(F.lit(1), F.col("windows")), lambda at: F.array_join(F.slice("split", at, window), " "))
+    single = (
+        _distinct(passages, "shards")
+        .withColumn("split", split)
+        .select("anchor", "shards", "doc_id", F.col("passage").alias("whole"), F.posexplode(runs).alias("at", "run"))
+        .withColumn("words", F.col("run").cast("binary"))
+        .withColumn("passage", F.xxhash64("words"))
+    )
+    shard = F.pmod("passage", "shards").cast("int")
+    owners = _looked_up(_distinct(single.withColumn("windows", F.lit(1)).withColumn("shard", shard)), window)
+    placed = single.select("anchor", "passage", "whole", "at").join(owners.drop("low", "high"), ["anchor", "passage"])
+    nth = F.row_number().over(Window.partitionBy("anchor", "whole", "first_doc").orderBy("at"))
+    return (
+        placed.withColumn("stretch", F.col("at") - nth)
+        .groupBy("anchor", F.col("whole").alias("passage"), "first_doc", "stretch")
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+        .drop("stretch")
+    )
+
+
+def _distinct(passages: DataFrame, dealt: str = "shard") -> DataFrame:
+    """Every distinct passage with the smallest doc_id that has it."""
+    return passages.groupBy("anchor", dealt, "passage", "windows", "words").agg(F.min("doc_id").alias("doc_id"))
+
+
+def _looked_up(distinct: DataFrame, window: int) -> DataFrame:
+    """Stretches of windows and their first documents, from one automaton per anchor and shard."""
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["anchor"]):
+        for table, bounds in whole_groups(batches, ["anchor", "shard"]):
             owners, windows = table.column("doc_id").to_numpy(), table.column("windows").to_numpy()
             alone = bounds[:-1][np.diff(bounds) == 1]
             yield _stretches(table, alone, np.zeros(len(alone)), windows[alone] - 1, owners[alone])
@@ -155,7 +196,8 @@ def _first_documents(passages: DataFrame, window: int) -> DataFrame:
                 yield _stretches(table, *np.array(found, dtype=np.int64).T)
 
     schema = "anchor long, passage long, low int, high int, first_doc long"
-    return distinct.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "passage").mapInArrow(looked_up, schema)
+    dealt = distinct.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "passage")
+    return dealt.mapInArrow(looked_up, schema)
 
 
 def _compared(passages: list[bytes], owners: list[int], row: int, window: int) -> list[tuple[int, int, int, int]]:

@@ -1,5 +1,8 @@
 import random
+import uuid
+from pathlib import Path
 
+from tablero.llm import repeated_passages
 from tablero.llm.repeated_passages import remove_repeated_passages
 from tablero.llm.suffix_automaton import SuffixAutomaton
 
@@ -48,6 +51,27 @@ def test_removal_matches_plain_lookup(spark):
         assert found[doc_id].n_words == len((text or "").split())
         assert found[doc_id].n_removed == found[doc_id].n_words - len(kept)
     assert sum(row.n_removed for row in found.values()) > 500
+    dealt = remove_repeated_passages(docs, shard_runs=2).collect()
+    assert {row.doc_id: row for row in dealt} == found
+
+
+def test_no_automaton_gets_all_passages_around_a_common_line(spark, monkeypatch, scratch):
+    # Made-up documents: one line that all share, with other words around it in each.
+    line = " ".join(f"line{i}" for i in range(20))
+    rows = [(i, " ".join([*(f"a{i}x{j}" for j in range(i % 9)), line, *(f"b{i % 40}x{j}" for j in range(15))])) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    compared = repeated_passages._compared
+
+    def noted(passages, owners, row, window):
+        with open(f"{scratch}/{uuid.uuid4().hex}", "w") as file:
+            file.write(str(sum(len(passage.split()) - window + 1 for passage in passages)))
+        return compared(passages, owners, row, window)
+
+    monkeypatch.setattr(repeated_passages, "_compared", noted)
+    found = {row.doc_id: row.text.encode().split() for row in remove_repeated_passages(docs, shard_runs=50).collect()}
+    assert [found[i] for i, _ in rows] == plain_removal(rows, 13)
+    sizes = [int(path.read_text()) for path in Path(scratch).iterdir()]
+    assert 20 < max(sizes) < 100
 
 
 def test_unrepeated_text_keeps_its_white_space(spark):
