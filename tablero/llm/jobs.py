@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablero.llm import language, quality
 from tablero.llm.decontamination import find_benchmark_items
+from tablero.llm.importance import draw_like_target
 from tablero.llm.main_text import extract_main_text
 from tablero.llm.near_duplicates import near_duplicates
 from tablero.llm.neighbours import nearest
@@ -82,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every landed web page."""
     return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is in the quarter drawn by it."""
+    return draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
