@@ -18,6 +18,8 @@ from tablero.llm.packing import pack
 from tablero.llm.repeated_passages import remove_repeated_passages
 from tablero.llm.sharding import assign_shards
 from tablero.llm.tokens import count_tokens
+from tablero.llm.web_archive import find_captures, read_records, write_archives
+from tablero.session import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and its rank if it is in the quarter drawn by it."""
     return draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every landed page to WARC archives under ``out_dir``, and return what the archives then hold."""
+    out_dir = out_dir or run_dir(spark, "archived_pages")
+    pages = _table(spark, tables_dir, "pages")
+    write_archives(pages, out_dir)
+    records = read_records(find_captures(pages, out_dir), out_dir)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
