@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablero.llm import language, quality
 from tablero.llm.decontamination import find_benchmark_items
+from tablero.llm.hard_negatives import mine_negatives
 from tablero.llm.importance import draw_like_target
 from tablero.llm.main_text import extract_main_text
 from tablero.llm.near_duplicates import near_duplicates
@@ -99,3 +100,13 @@ def archived_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     write_archives(pages, out_dir)
     records = read_records(find_captures(pages, out_dir), out_dir)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the hardest vectors of other labels near each of its five positives.
+
+    The label of every seventh vector moves on by one first, so that some neighbours disagree.
+    """
+    vectors = _table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(vectors, F.col("vec_id") % 100 == 0, label)
