@@ -14,7 +14,7 @@ from tablero.plans.receivables import AS_OF
 from tablero.plans.staging import write_typed_ledger, write_typed_sales
 from tablero.session import run_dir
 from tablero.sources.tables import read_table
-from tablero.sources.workbooks import read_spreadsheet_files, stage_files
+from tablero.sources.workbooks import read_spreadsheet_files, readable, stage_files
 
 
 def read_workbook_files(spark: SparkSession, files_dir: str) -> DataFrame:
@@ -25,14 +25,14 @@ def read_workbook_files(spark: SparkSession, files_dir: str) -> DataFrame:
 def _staged(spark: SparkSession, tables_dir: str, out_dir: str, whole_dates: bool = False) -> DataFrame:
     """Stage the received files of ``archivos``, told apart by ``ruta``, and list unreadable ones.
 
-    Files are parsed once; the staged rows are a table from then on.
+    The staged rows are a table from then on.
     """
     files = read_table(spark, tables_dir, "archivos")
     files = files.select(F.col("ruta").alias("archivo"), "contenido", "codificacion").repartition("archivo")
     stage_files(files, whole_dates).write.parquet(f"{out_dir}/hojas")
     staged = spark.read.parquet(f"{out_dir}/hojas")
     staged.where("error is not null").select("archivo", "error").write.parquet(f"{out_dir}/ilegibles")
-    return staged.where("error is null").drop("error")
+    return readable(staged)
 
 
 def load_raw_sales_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

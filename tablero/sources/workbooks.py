@@ -1,16 +1,14 @@
 """Reading raw spreadsheet exports (.xlsx and .csv) into staged sheet rows, in parallel.
 
-Each file is one record of Spark's ``binaryFile`` source; a vectorised
-``mapInPandas`` task parses the files of its partition and emits one row per
-sheet row: ``(archivo, formato, hoja, hojas, fila, celdas)``. A workbook is a
-zip archive and cannot be split, so parallelism is per file. Only cell values
-are read: shared and inline strings, plain numbers, dates, booleans and cached
-formula results. Empty cells are NULL and trailing empty cells are cut.
+Every sheet row becomes one staged row: ``(archivo, formato, hoja, hojas, fila,
+celdas)``. A workbook is a zip archive and cannot be split, so one task reads it,
+row by row; csv files are split (see ``csv_records``). Only cell values are read:
+shared and inline strings, plain numbers, dates, booleans and cached formula
+results. Empty cells are NULL and trailing empty cells are cut.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import io
 import posixpath
@@ -20,14 +18,16 @@ import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
 from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablero.session import qualified
+from tablero.sources.csv_records import cut_files, join_lines, read_records
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("archivo", T.StringType()),
@@ -40,8 +40,11 @@ STAGED_SCHEMA = T.StructType([
 
 CHUNK_ROWS = 10_000
 
-# What a damaged file raises: a cut archive or part, missing parts, text in another encoding.
-DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError, IndexError, ValueError, csv.Error)
+# What a damaged workbook raises: a cut archive or part, missing parts, or an unknown compression.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError, IndexError, ValueError, NotImplementedError, RuntimeError)
+
+# No number of a spreadsheet has more digits before or after its point.
+MOST_DIGITS = 400
 
 # Numbers of the built-in date and time formats.
 BUILT_IN_DATES = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -76,15 +79,21 @@ def _date_styles(styles: bytes) -> set[int]:
     return {i for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)) if is_date(int(xf.get("numFmtId", 0)))}
 
 
-def _number(text: str, is_date: bool, origin: dt.datetime, whole_dates: bool) -> str:
-    """A number cell as plain digits, or as an ISO date (with a time unless midnight)."""
+def _number(text: str, is_date: bool, origin: dt.datetime, whole_dates: bool) -> str | None:
+    """A number cell as plain digits, or as an ISO date (with a time unless midnight); NULL if there is no such date."""
     if is_date:
-        moment = origin + dt.timedelta(seconds=round(float(text) * 86_400))
+        try:
+            moment = origin + dt.timedelta(seconds=round(float(text) * 86_400))
+        except (OverflowError, ValueError):
+            return None
         return str(moment.date() if whole_dates or moment.time() == dt.time() else moment)
     try:
-        plain = format(Decimal(text), "f")
+        number = Decimal(text)
     except InvalidOperation:
         return text
+    if not number.is_finite() or abs(number.adjusted()) > MOST_DIGITS:
+        return text
+    plain = format(number, "f")
     return plain.rstrip("0").rstrip(".") if "." in plain else plain
 
 
@@ -94,6 +103,17 @@ def _trim(cells: list) -> list:
     return cells
 
 
+def _elements(part: IO[bytes], parent: str, child: str) -> Iterator[ElementTree.Element]:
+    """The children of one kind, each freed before the next is read."""
+    parent, child, above = f"{{{_NS['m']}}}{parent}", f"{{{_NS['m']}}}{child}", None
+    for event, node in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start" and node.tag == parent:
+            above = node
+        elif event == "end" and node.tag == child and above is not None:
+            yield node
+            above.clear()
+
+
 def parse_xlsx(content: bytes, whole_dates: bool = False) -> Iterator[tuple[str, list[str], int, list]]:
     """Yield ``(sheet, sheet_names, row_index, cells)`` for every non-empty row of a workbook.
 
@@ -103,8 +123,8 @@ def parse_xlsx(content: bytes, whole_dates: bool = False) -> Iterator[tuple[str,
         names = set(z.namelist())
         shared = []
         if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+            with z.open("xl/sharedStrings.xml") as texts:
+                shared = [_text(text) for text in _elements(texts, "sst", "si")]
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for rel in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")):
@@ -121,11 +141,7 @@ def parse_xlsx(content: bytes, whole_dates: bool = False) -> Iterator[tuple[str,
         for name, part in sheets:
             if part is None or part not in names:
                 continue
-            root = ElementTree.fromstring(z.read(part))
-            data = root.find("m:sheetData", _NS)
-            if data is None:
-                continue
-            for position, row in enumerate(data.findall("m:row", _NS)):
+            for position, row in enumerate(_elements(z.open(part), "sheetData", "row")):
                 r = row.get("r")
                 row_index = int(r) - 1 if r else position
                 cells: list = []
@@ -157,63 +173,67 @@ def parse_xlsx(content: bytes, whole_dates: bool = False) -> Iterator[tuple[str,
                     yield name, sheet_names, row_index, cells
 
 
-def parse_csv(content: bytes, encoding: str = "utf-8") -> Iterator[tuple[int, list]]:
-    """Yield ``(row_index, cells)`` of a comma-separated file; empty fields are NULL."""
-    text = content.decode(encoding).removeprefix("\ufeff")
-    for i, row in enumerate(csv.reader(io.StringIO(text, newline=""))):
-        cells = _trim([x if x != "" else None for x in row])
-        if cells:
-            yield i, cells
-
-
-def stage_rows(name: str, content: bytes, encoding: str = "utf-8", whole_dates: bool = False) -> Iterator[tuple]:
-    """The staged rows of one file, told by its extension in any case."""
-    if name.lower().endswith(".xlsx"):
-        for sheet, sheet_names, index, cells in parse_xlsx(content, whole_dates):
-            yield name, "xlsx", sheet, sheet_names, index, cells, None
-    elif name.lower().endswith(".csv"):
-        for index, cells in parse_csv(content, encoding):
-            yield name, "csv", None, [], index, cells, None
-
-
 def _stage(batches: Iterator[pd.DataFrame], whole_dates: bool) -> Iterator[pd.DataFrame]:
     columns = [*(field.name for field in STAGED_SCHEMA.fields), "error"]
     for files in batches:
-        for name, content, encoding in zip(files["archivo"], files["contenido"], files["codificacion"]):
-            rows = stage_rows(name, content, encoding, whole_dates)
+        for name, content in zip(files["archivo"], files["contenido"]):
+            rows = ((name, "xlsx", *row, None) for row in parse_xlsx(content, whole_dates))
             try:
-                # A damaged file gives no rows, so its first part waits until the whole file has been read.
-                for _ in stage_rows(name, content, encoding, whole_dates):
-                    pass
+                while part := list(islice(rows, CHUNK_ROWS)):
+                    yield pd.DataFrame(part, columns=columns)
             except DAMAGED as error:
                 yield pd.DataFrame([(name, None, None, None, None, None, f"{type(error).__name__}: {error}")], columns=columns)
-                continue
-            while part := list(islice(rows, CHUNK_ROWS)):
-                yield pd.DataFrame(part, columns=columns)
+
+
+def _stage_workbooks(files: DataFrame, whole_dates: bool) -> DataFrame:
+    schema = T.StructType([*STAGED_SCHEMA.fields, T.StructField("error", T.StringType())])
+    return files.select("archivo", "contenido").mapInPandas(lambda batches: _stage(batches, whole_dates), schema)
+
+
+def _stage_records(pieces: DataFrame) -> DataFrame:
+    no_text = F.lit(None).cast("string")
+    kind = F.when(F.col("error").isNull(), F.lit("csv"))
+    sheets = F.when(F.col("error").isNull(), F.array().cast("array<string>"))
+    return read_records(pieces).select("archivo", kind.alias("formato"), no_text.alias("hoja"), sheets.alias("hojas"), "fila", "celdas", "error")
 
 
 def stage_files(files: DataFrame, whole_dates: bool = False) -> DataFrame:
     """Stage files given as ``archivo`` (path), ``contenido`` and ``codificacion`` (of csv texts).
 
-    Returns the staged columns and ``error``: NULL for sheet rows, and the reason
-    in the only row of a file that cannot be read. ``whole_dates`` leaves out the
-    time of date cells.
+    Returns the staged columns and ``error``, the reason in one more row of each
+    file that cannot be read to its end; ``readable`` leaves such files out.
+    Other files than .xlsx and .csv, in any letter case, give no rows.
+    ``whole_dates`` leaves out the time of date cells.
     """
-    schema = T.StructType([*STAGED_SCHEMA.fields, T.StructField("error", T.StringType())])
-    return files.select("archivo", "contenido", "codificacion").mapInPandas(lambda batches: _stage(batches, whole_dates), schema)
+    kind = F.lower(F.element_at(F.split("archivo", r"\."), -1))
+    records = _stage_records(cut_files(files.where(kind == "csv")))
+    return _stage_workbooks(files.where(kind == "xlsx"), whole_dates).unionByName(records)
+
+
+def readable(staged: DataFrame) -> DataFrame:
+    """The rows of ``stage_files`` without those of files that have an error."""
+    damaged = staged.where("error is not null").select("archivo").distinct()
+    return staged.where("error is null").drop("error").join(damaged, "archivo", "left_anti")
 
 
 def read_spreadsheet_files(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """Stage every .xlsx and .csv file under ``path``, in any letter case, as sheet rows.
 
-    ``archivo`` is the file's path below ``path``. Reading fails on a damaged
-    file or one not in ``encoding``; ``stage_files`` sets such files aside.
+    ``archivo`` is the file's path below ``path``. Csv files may have any size.
+    Reading fails on a damaged file or one not in ``encoding``; with
+    ``stage_files`` such files can be set aside.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{[xX][lL][sS][xX],[cC][sS][vV]}")
-             .option("recursiveFileLookup", "true").load(path))
     root = re.sub("^file:/+", "file:/", qualified(spark, path)).rstrip("/") + "/"
-    name = F.regexp_replace(F.regexp_replace("path", "^file:/+", "file:/"), "^" + re.escape(root), "")
-    staged = stage_files(files.select(name.alias("archivo"), F.col("content").alias("contenido"),
-                                      F.lit(encoding).alias("codificacion")))
+
+    def name(full: str | Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(full, "^file:/+", "file:/"), "^" + re.escape(root), "").alias("archivo")
+
+    read = spark.read.option("recursiveFileLookup", "true")
+    books = read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
+    lines = read.format("text").option("pathGlobFilter", "*.[cC][sS][vV]").option("lineSep", "\n").load(path)
+    lines = lines.select(
+        name(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))), F.col("_metadata.file_block_start").alias("bloque"), F.col("value").cast("binary").alias("linea"))
+    staged = _stage_workbooks(books.select(name("path"), F.col("content").alias("contenido")), False)
+    staged = staged.unionByName(_stage_records(join_lines(lines, encoding)))
     failed = F.raise_error(F.concat(F.lit("cannot read "), "archivo", F.lit(": "), "error"))
     return staged.where(F.when(F.col("error").isNull(), True).otherwise(failed.cast("boolean"))).drop("error")

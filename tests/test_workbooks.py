@@ -1,6 +1,7 @@
 import io
 import os
 import re
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from tablero.plans.heatmap import agent_heatmap_cells
 from tablero.operators.current import current_sales
 from tablero.sinks.heatmap_export import export_workbooks, file_name
 from tablero.sinks.workbooks import xlsx_bytes
-from tablero.sources.workbooks import parse_csv, parse_xlsx, read_spreadsheet_files, stage_files
+from tablero.sources.workbooks import parse_xlsx, read_spreadsheet_files, readable, stage_files
 from tests import fixtures as fx
 
 
@@ -23,10 +24,6 @@ def test_xlsx_round_trip():
     assert rows[3][2:] == (1, ["2024-01-01"])
 
 
-def test_csv_reader_cuts_trailing_empty_cells():
-    assert list(parse_csv(b"a,b,,\n\nx,,y\n")) == [(0, ["a", "b"]), (2, ["x", None, "y"])]
-
-
 def test_file_names_distinguish_exact_keys():
     assert file_name("Ana") != file_name("ana") != file_name("Ana ")
     assert file_name(None).endswith(".xlsx")
@@ -82,3 +79,32 @@ def test_names_encodings_and_damaged_files(spark, tmp_path):
     rows = stage_files(spark.createDataFrame(files, "archivo string, contenido binary, codificacion string")).collect()
     assert {row.archivo: row.celdas for row in rows} == {"a.xlsx": None, "b.csv": None, "c.csv": ['a, "b"\nc', "2"]}
     assert [bool(row.error) for row in sorted(rows)] == [True, True, False]
+
+
+def test_a_date_that_does_not_exist_is_null():
+    cells = '<c r="A1" s="1"><v>99999999</v></c><c r="B1" s="2"><v>-1e300</v></c><c r="C1" s="1"><v>x</v></c><c r="D1"><v>1e999999</v></c><c r="E1"><v>7</v></c>'
+    assert [row[3] for row in parse_xlsx(styled_workbook(cells))] == [[None, None, None, "1e999999", "7"]]
+
+
+def test_memory_does_not_grow_with_the_sheet():
+    def peak(count):
+        book = xlsx_bytes([("Hoja1", [(n, [f"texto {n}", n, None, "x" * 50]) for n in range(count)])])
+        tracemalloc.start()
+        assert sum(1 for _ in parse_xlsx(book)) == count
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(20_000) < 1.5 * peak(2_000)
+
+
+def test_a_workbook_damaged_inside_gives_no_rows(spark):
+    """The sheet's last rows are cut off, in an archive that is whole."""
+    book, out = xlsx_bytes([("Hoja1", [(n, ["x"]) for n in range(20_000)])]), io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name)[:-90] if name.endswith("sheet1.xml") else old.read(name))
+    files = [("bad.xlsx", out.getvalue(), "UTF-8"), ("good.XLSX", xlsx_bytes([("Hoja1", [(0, ["y"])])]), "UTF-8"), ("other.txt", b"z", "UTF-8")]
+    staged = stage_files(spark.createDataFrame(files, "archivo string, contenido binary, codificacion string"))
+    assert [row.archivo for row in staged.where("error is not null").collect()] == ["bad.xlsx"]
+    assert [(row.archivo, row.celdas) for row in readable(staged).collect()] == [("good.XLSX", ["y"])]
