@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sales dates: ISO date, ISO date and time, or month first M/d/yyyy.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # Due dates: day first d/M/yyyy or d/M/yy (20yy), or ISO; an optional
 # midnight time after a space or 'T' is dropped.
-DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})([ T]00:00:00)?$"
-ISO_DUE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]00:00:00)?$"
+DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})([ T]00:00:00)?\z"
+ISO_DUE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]00:00:00)?\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:

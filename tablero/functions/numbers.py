@@ -9,7 +9,7 @@ MONEY = "decimal(18,4)"
 
 # A plain decimal: optional leading '-', digits, optionally '.' and digits.
 # Thousands separators, currency signs and repeated points do not parse.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def plain_decimal(text: Column) -> Column:
@@ -24,7 +24,7 @@ def decimal_or_zero(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """An integer read through a decimal, so ``'2024.0'`` is 2024; fractions and junk give NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), plain_decimal(text).try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+(\.0+)?\z"), plain_decimal(text).try_cast("int"))
 
 
 def rounded_ratio(part: Column, whole: Column, places: int) -> Column:

@@ -19,10 +19,10 @@ def _zero() -> Column:
     return F.lit(0).cast(USD_SUM)
 
 
-def exported_months(sales: DataFrame) -> DataFrame:
+def exported_months(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows keyed by exported year and valid month, with the amount NULL as 0."""
     return (
-        sales.select("anio", valid_month(F.col("mes")).alias("mes"),
+        sales.select(*by, "anio", valid_month(F.col("mes")).alias("mes"),
                      F.coalesce(F.col("valor_usd"), F.lit(0).cast("decimal(18,4)")).alias("valor_usd"))
         .filter(F.col("anio").isNotNull() & F.col("mes").isNotNull())
     )
@@ -34,16 +34,16 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
             .agg(F.sum("valor_usd").cast(USD_SUM).alias("valor_usd")))
 
 
-def year_month_matrix(sales: DataFrame) -> DataFrame:
-    """One row per exported year, months '1'..'12' zero-filled.
+def year_month_matrix(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per exported year (and group ``by``), months '1'..'12' zero-filled.
 
     Written as twelve conditional sums in one aggregation rather than a
     ``pivot``, which would need a value-discovery job and a second shuffle.
     """
-    rows = exported_months(sales)
+    rows = exported_months(sales, by)
     cols = [F.coalesce(F.sum(F.when(F.col("mes") == m, F.col("valor_usd"))), _zero()).cast(USD_SUM).alias(str(m))
             for m in MONTHS]
-    return rows.groupBy("anio").agg(*cols)
+    return rows.groupBy(*by, "anio").agg(*cols)
 
 
 def year_month_series(matrix: DataFrame) -> DataFrame:
@@ -52,18 +52,19 @@ def year_month_series(matrix: DataFrame) -> DataFrame:
             .select("anio", F.col("mes").cast("int").alias("mes"), F.col("valor_usd").cast(USD_SUM)))
 
 
-def compare_years(sales: DataFrame, y1, y2) -> DataFrame:
+def compare_years(sales: DataFrame, y1, y2, by: tuple[str, ...] = ()) -> DataFrame:
     """Month by month: both years' totals, difference and percentage change.
 
     ``y1`` and ``y2`` are years or Columns (for example scalar subqueries of a
     data-dependent year pair). One row per month present in either year; the
     missing side is 0. The percentage divides in decimal arithmetic, is
-    rounded half-even to 2 places and is NULL when the first year is 0.
+    rounded half-even to 2 places and is NULL when the first year is 0. With
+    ``by``, every group is compared on its own.
     """
     y1c = y1 if isinstance(y1, Column) else F.lit(y1)
     y2c = y2 if isinstance(y2, Column) else F.lit(y2)
-    rows = exported_months(sales).filter((F.col("anio") == y1c) | (F.col("anio") == y2c))
-    out = rows.groupBy("mes").agg(
+    rows = exported_months(sales, by).filter((F.col("anio") == y1c) | (F.col("anio") == y2c))
+    out = rows.groupBy(*by, "mes").agg(
         F.coalesce(F.sum(F.when(F.col("anio") == y1c, F.col("valor_usd"))), _zero()).cast(USD_SUM).alias("valor_1"),
         F.coalesce(F.sum(F.when(F.col("anio") == y2c, F.col("valor_usd"))), _zero()).cast(USD_SUM).alias("valor_2"),
     )

@@ -253,20 +253,51 @@ def typed_sales(staged: DataFrame, bindings: DataFrame) -> DataFrame:
     )
 
 
+def _report_sheets(staged: DataFrame, profile: str) -> tuple[DataFrame, DataFrame]:
+    """The data rows of the sales sheets that a report can use, and the sheets it can't, with the missing roles."""
+    roles = PROFILES[profile]
+    bound = bind_positions(named_sheets(S.sheet_summary(S.sales_sheet_rows(staged))), roles)
+    bindings = bound.select(*KEY, F.inline(F.array(*(
+        F.struct(F.lit(profile).alias("perfil"), F.lit(role.name).alias("rol"), F.col(f"_col_{role.name}").alias("columna")) for role in roles))))
+    checked = validate_inputs(bindings).select(F.col("archivo").alias("_a"), F.col("hoja").alias("_h"), "faltantes")
+    bound = bound.join(checked, (F.col("archivo") == F.col("_a")) & F.col("hoja").eqNullSafe(F.col("_h"))).drop("_a", "_h")
+    accepted = bound.filter(F.size("faltantes") == 0).drop("faltantes")
+    rows = S.data_rows(S.sales_sheet_rows(staged).select(*KEY, "formato", "fila", "celdas"), accepted)
+    return rows, bound.filter(F.size("faltantes") > 0).select(*KEY, "faltantes")
+
+
 def heatmap_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Date, line and amount of every row of the sheets that have all three, and the sheets that do not.
 
     The amount comes from the first header present: local currency, then any amount, then USD.
     """
-    roles = PROFILES["heatmap"]
-    bound = bind_positions(named_sheets(S.sheet_summary(S.sales_sheet_rows(staged))), roles)
-    lacks = F.array_compact(F.array(*(F.when(F.col(f"_col_{role.name}").isNull(), F.lit(role.name)) for role in roles)))
-    bound = bound.withColumn("faltantes", lacks)
-    accepted = bound.filter(F.size("faltantes") == 0).drop("faltantes")
-    rows = S.data_rows(S.sales_sheet_rows(staged).select(*KEY, "formato", "fila", "celdas"), accepted)
+    rows, rejected = _report_sheets(staged, "heatmap")
     typed = rows.select(*KEY, parse_sales_timestamp(cell_at("fecha")).alias("fecha"), cell_at("linea").alias("linea_producto"),
                         plain_decimal(cell_at("importe")).alias("valor_mn"))
-    return typed, bound.filter(F.size("faltantes") > 0).select(*KEY, "faltantes")
+    return typed, rejected
+
+
+def kpi_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Date, salesperson, line and USD amount of the sheets with a date and an amount, and the other sheets."""
+    rows, rejected = _report_sheets(staged, "kpi")
+    typed = rows.select(*KEY, "fila", parse_sales_timestamp(cell_at("fecha")).alias("fecha"), cell_at("agente").alias("agente"),
+                        cell_at("linea_producto").alias("linea_producto"), plain_decimal(cell_at("valor_usd")).alias("valor_usd"))
+    return typed, rejected
+
+
+def comparison_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Year, month and USD amount of the sheets that have them or a date instead, and the other sheets.
+
+    Year and month come from the date when either header is absent, and on the ``X AGENTE`` sheet.
+    """
+    rows, rejected = _report_sheets(staged, "comparacion")
+    fecha = parse_sales_timestamp(cell_at("fecha"))
+    absent = F.col("_pos_anio").isNull() | F.col("_pos_mes").isNull() | F.coalesce(F.col("hoja") == S.AGENT_SHEET, F.lit(False))
+    derive = F.col("_pos_fecha").isNotNull() & absent
+    typed = rows.select(
+        *KEY, F.when(derive, F.year(fecha)).otherwise(whole_number(cell_at("anio"))).alias("anio"),
+        F.when(derive, F.month(fecha)).otherwise(whole_number(cell_at("mes"))).alias("mes"), plain_decimal(cell_at("valor_usd")).alias("valor_usd"))
+    return typed, rejected
 
 
 def header_cells_of(staged: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -315,24 +346,21 @@ def rejected_workbooks(staged: DataFrame) -> DataFrame:
     return books.filter(~F.col("aceptado")).select("archivo", missing.alias("hojas_faltantes"))
 
 
-def typed_ledger(staged: DataFrame, bindings: DataFrame) -> DataFrame:
-    """One typed ledger row per data row of both sheets of every accepted workbook.
-
-    Workbooks without any debtor or any balance are left out.
-    """
-    rows = _ledger_rows(staged, bindings)
+def typed_ledger(rows: DataFrame) -> DataFrame:
+    """The ``ledger_rows`` of workbooks that have a debtor and a balance in some row."""
     complete = rows.groupBy("archivo").agg(F.count("deudor").alias("d"), F.count("_saldo").alias("s")).where("d > 0 and s > 0")
     return rows.join(complete, "archivo", "left_semi").drop("_saldo")
 
 
-def incomplete_workbooks(staged: DataFrame, bindings: DataFrame) -> DataFrame:
+def incomplete_workbooks(rows: DataFrame) -> DataFrame:
     """Workbooks with both sheets but without any debtor or any balance, with the missing columns."""
     lacks = [F.when(F.count(column) == 0, F.lit(name)) for column, name in (("deudor", "deudor"), ("_saldo", "saldo_adeudado"))]
-    found = _ledger_rows(staged, bindings).groupBy("archivo").agg(F.array_compact(F.array(*lacks)).alias("columnas_faltantes"))
+    found = rows.groupBy("archivo").agg(F.array_compact(F.array(*lacks)).alias("columnas_faltantes"))
     return found.where(F.size("columnas_faltantes") > 0)
 
 
-def _ledger_rows(staged: DataFrame, bindings: DataFrame) -> DataFrame:
+def ledger_rows(staged: DataFrame, bindings: DataFrame) -> DataFrame:
+    """One typed row per data row of both sheets of every accepted workbook, with the balance as typed in ``_saldo``."""
     rows = S.data_rows(staged.filter(F.col("hoja").isin(*S.LEDGER_SHEETS)).select(*KEY, "formato", "fila", "celdas"),
                        bindings)
     raw = {r: cell_at(r, tokens_as_null=False) for r in LEDGER_OUTPUT_ROLES}

@@ -192,15 +192,17 @@ def approx_distinct_dimensions(sales: DataFrame, rsd: float = 0.01) -> DataFrame
                  F.count(F.lit(1)).alias("ventas")))
 
 
-def agent_year_base(converted: DataFrame) -> DataFrame:
+def agent_year_base(converted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per salesperson and sale year (NULL when undated): the sums and counts every KPI part needs.
 
+    With ``by``, such as the file a sale came from, every group is a report of its own.
+
     ``sum_usd`` and ``sum_mn`` ignore NULL amounts; ``n_usd`` counts rows with
     an amount and ``n_all`` every row. One partial aggregation turns the
     sales into a table of salespeople x years, from which the ranking, the
     totals, the per-year sales and the shares are all derived.
     """
-    return converted.groupBy("agente", F.year("fecha").alias("anio")).agg(
+    return converted.groupBy(*by, "agente", F.year("fecha").alias("anio")).agg(
         F.sum("valor_usd").alias("sum_usd"),
         F.sum("valor_mn_calc").alias("sum_mn"),
         F.count("valor_usd").alias("n_usd"),
@@ -208,37 +210,37 @@ def agent_year_base(converted: DataFrame) -> DataFrame:
     )
 
 
-def totals_from_base(base: DataFrame) -> DataFrame:
+def totals_from_base(base: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """:func:`sales_totals` from the salesperson x year base."""
-    return base.agg(
+    return base.groupBy(*by).agg(
         F.coalesce(F.sum("sum_usd"), _zero(USD_SUM)).cast(USD_SUM).alias("total_usd"),
         F.coalesce(F.sum("sum_mn"), _zero(MN_SUM)).cast(MN_SUM).alias("total_mn"),
         F.coalesce(F.sum("n_all"), F.lit(0)).cast("bigint").alias("operaciones"),
     )
 
 
-def ranking_from_base(base: DataFrame) -> DataFrame:
+def ranking_from_base(base: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """:func:`agent_ranking` from the salesperson x year base."""
-    converted = base.select("agente", F.col("sum_usd").alias("valor_usd"), F.col("sum_mn").alias("valor_mn_calc"),
+    converted = base.select(*by, "agente", F.col("sum_usd").alias("valor_usd"), F.col("sum_mn").alias("valor_mn_calc"),
                             "n_usd")
-    per_agent = converted.groupBy("agente").agg(
+    per_agent = converted.groupBy(*by, "agente").agg(
         F.coalesce(F.sum("valor_usd"), _zero(USD_SUM)).alias("_usd"),
         F.coalesce(F.sum("valor_mn_calc"), _zero(MN_SUM)).alias("_mn"),
         F.sum("n_usd").cast("bigint").alias("operaciones"),
     )
-    order = Window.orderBy(F.col("_usd").desc(), F.col("agente").asc_nulls_last())
+    order = Window.partitionBy(*by).orderBy(F.col("_usd").desc(), F.col("agente").asc_nulls_last())
     return per_agent.select(
-        F.row_number().over(order).alias("ranking"), "agente",
+        *by, F.row_number().over(order).alias("ranking"), "agente",
         F.bround("_usd", 0).cast("decimal(28,0)").alias("total_usd"),
         F.bround("_mn", 0).cast("decimal(38,0)").alias("total_mn"),
         "operaciones",
     )
 
 
-def agent_year_from_base(base: DataFrame) -> DataFrame:
+def agent_year_from_base(base: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """:func:`agent_year_sales` from the salesperson x year base."""
     return (base.filter(F.col("anio").isNotNull() & (F.col("n_usd") > 0))
-            .select("agente", "anio", F.col("sum_usd").cast(USD_SUM).alias("total_ventas"),
+            .select(*by, "agente", "anio", F.col("sum_usd").cast(USD_SUM).alias("total_ventas"),
                     F.col("n_usd").alias("operaciones")))
 
 

@@ -233,6 +233,14 @@ def debtor_statement(ledger_df: DataFrame, debtor: str) -> DataFrame:
             .orderBy(F.col("fecha_vencimiento").desc_nulls_last(), F.col("documento")))
 
 
+def debtor_balances(ledger_df: DataFrame, as_of: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per named debtor (and group ``by``): documents, balance, the part past due at ``as_of`` and the latest due date."""
+    late = F.when(F.col("fecha_vencimiento") < F.lit(as_of).cast("date"), F.col("saldo_adeudado"))
+    return ledger_df.where("deudor is not null").groupBy(*by, "deudor").agg(
+        F.count("*").alias("documentos"), F.sum("saldo_adeudado").cast(SUM).alias("saldo_adeudado"),
+        F.coalesce(F.sum(late), _zero()).cast(SUM).alias("saldo_vencido"), F.max("fecha_vencimiento").alias("ultimo_vencimiento"))
+
+
 def ledger_base(ledger_df: DataFrame, token: str = OVERDUE_TOKEN) -> DataFrame:
     """Balances summed per debtor, salesperson, risk bucket and status flag, with row counts.
 

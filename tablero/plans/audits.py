@@ -120,7 +120,8 @@ def reconcile_local_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = F.coalesce(F.sum(F.when(F.col("valor_mn").isNull(), F.col("valor_mn_calc"))), zero).cast("decimal(38,8)")
     per_year = converted(spark, tables_dir).groupBy(F.year("fecha").alias("anio")).agg(
         exported.alias("total_exportado"), calculated.alias("total_calculado"), missing.alias("sin_exportar"))
-    difference = (F.col("total_exportado") - F.col("total_calculado")).cast("decimal(38,8)")
+    exact = [F.col(name).cast("decimal(37,8)") for name in ("total_exportado", "total_calculado")]
+    difference = (exact[0] - exact[1]).cast("decimal(38,8)")
     return per_year.select("anio", "total_exportado", "total_calculado", difference.alias("diferencia"), "sin_exportar")
 
 
@@ -213,3 +214,22 @@ LEDGER_OVERCOUNT_SQL = f"""WITH docs AS (SELECT documento, hoja, {clean_saldo('s
          coalesce(max(saldo) FILTER (hoja = 'CXC VENCIDAS'), max(saldo)) AS saldo_real
   FROM docs GROUP BY documento HAVING count(*) > 1)
 SELECT *, CAST(saldo_contado - saldo_real AS DECIMAL(29,4)) AS exceso FROM sums"""
+
+
+def stale_current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed sales that the maintained table ``ventas_actuales`` lacks or holds in an older version."""
+    held = tables.read_table(spark, tables_dir, "ventas_actuales").select(
+        "venta_id", F.col("cargado_en").alias("cargado_mantenido"), F.col("valor_usd").alias("usd_mantenido"))
+    landed = tables.ventas(spark, tables_dir).select("venta_id", "cargado_en", "valor_usd").join(held, "venta_id", "left")
+    missed = landed.where("cargado_mantenido is null or cargado_en > cargado_mantenido").distinct()
+    return missed.groupBy("venta_id", "cargado_mantenido", "usd_mantenido").agg(
+        F.max("cargado_en").alias("cargado_nuevo"), F.max_by("valor_usd", "cargado_en").alias("usd_nuevo"),
+        F.count("*").alias("cargas_posteriores"),
+    ).select("venta_id", "cargado_mantenido", "cargado_nuevo", "usd_mantenido", "usd_nuevo", "cargas_posteriores")
+
+
+STALE_CURRENT_TABLE_SQL = """WITH loads AS (SELECT DISTINCT venta_id, cargado_en, valor_usd FROM ventas)
+SELECT l.venta_id, a.cargado_en AS cargado_mantenido, max(l.cargado_en) AS cargado_nuevo, a.valor_usd AS usd_mantenido,
+       arg_max_null(l.valor_usd, l.cargado_en) AS usd_nuevo, count(*) AS cargas_posteriores
+FROM loads l LEFT JOIN ventas_actuales a USING (venta_id)
+WHERE a.cargado_en IS NULL OR l.cargado_en > a.cargado_en GROUP BY l.venta_id, a.cargado_en, a.valor_usd"""

@@ -108,14 +108,14 @@ SELECT a1 AS anio_1, coalesce((SELECT min(anio) FROM ys WHERE anio > a1), (SELEC
 FROM a WHERE (SELECT count(*) FROM ys) >= 2"""
 
 
-def comparison_report(sales: DataFrame, base: int | None = None) -> dict[str, DataFrame]:
+def comparison_report(sales: DataFrame, base: int | None = None, years: tuple[int, int] | None = None) -> dict[str, DataFrame]:
     """All parts of the comparison report over current sales or their year x month totals.
 
-    The compared years default to ``base`` (or the earliest year) and the next
-    exported year; they enter the plan as scalar subqueries, so the pair is
-    computed once by Spark and never listed by hand.
+    The compared years are ``years``, or else ``base`` (or the earliest year)
+    and the next exported year; they enter the plan as scalar subqueries, so the
+    default pair is computed once by Spark.
     """
-    pair = cmp.year_pair(sales, base)
+    pair = sales.sparkSession.createDataFrame([years], "anio_1 int, anio_2 int") if years else cmp.year_pair(sales, base)
     y1 = pair.select("anio_1").scalar()
     y2 = pair.select("anio_2").scalar()
     matrix = cmp.year_month_matrix(sales)
@@ -129,15 +129,16 @@ def comparison_report(sales: DataFrame, base: int | None = None) -> dict[str, Da
     }
 
 
-def year_comparison_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the comparison report, write every part, and return the monthly comparison.
+def year_comparison_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           years: tuple[int, int] | None = None) -> DataFrame:
+    """Run the comparison report of two ``years``, write every part, and return the monthly comparison.
 
     Only the year x month totals are persisted; every part derives from them
     (sums of monthly sums equal sums of sales).
     """
     monthly = cmp.monthly_sales(current(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = write_parts(comparison_report(monthly), out_dir or run_dir(spark, "year_comparison_report"))
+        paths = write_parts(comparison_report(monthly, years=years), out_dir or run_dir(spark, "year_comparison_report"))
     finally:
         monthly.unpersist()
     return read_part(spark, paths, "comparacion")

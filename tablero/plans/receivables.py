@@ -353,15 +353,17 @@ def receivables_report(ledger_df: DataFrame, debtor: str | None = None, top_n: i
 
 
 def receivables_aging_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, debtor: str | None = None) -> DataFrame:
     """Run the receivables report, write every part, and return the aging profile.
 
+    With ``debtor``, the part ``estado_cuenta`` has that debtor's documents.
+
     Only the per-debtor, per-salesperson, per-bucket aggregate is persisted.
     """
     ledger = typed_ledger(spark, tables_dir, as_of)
     base = rx.ledger_base(ledger).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = write_parts(receivables_report(ledger, base=base),
+        paths = write_parts(receivables_report(ledger, debtor, base=base),
                             out_dir or run_dir(spark, "receivables_aging_report"))
     finally:
         base.unpersist()

@@ -13,8 +13,7 @@ from tablero.operators import kpi
 from tablero.operators.currency import convert_currency as _convert
 from tablero.operators.current import current_sales as _current
 from tablero.plans.sql import CONVERTED_SALES, CURRENT_SALES
-from tablero.session import run_dir
-from tablero.sinks import current_table
+from tablero.session import has_table, run_dir
 from tablero.sinks.reports import read_part, write_parts
 from tablero.sources import tables
 
@@ -24,17 +23,12 @@ DEFAULT_LINE = "Tintas Base Agua"
 
 
 def current(spark: SparkSession, tables_dir: str, maintained: str | None = None) -> DataFrame:
-    """Current sales, derived from ``ventas``, or read from a table that ``maintained`` names.
-
-    Such a table is kept by the revision upsert; reading it saves deduplicating
-    the landed rows again.
-    """
+    """Current sales of ``ventas``, or of the table of versions that ``maintained`` names."""
     if maintained is None:
         return _current(tables.ventas(spark, tables_dir))
-    table = current_table.read_current(spark, maintained)
-    if table is None:
+    if not has_table(spark, maintained):
         raise ValueError(f"no current sales table at {maintained}")
-    return table
+    return _current(spark.read.parquet(maintained))
 
 
 def converted(spark: SparkSession, tables_dir: str, maintained: str | None = None) -> DataFrame:
@@ -258,14 +252,18 @@ def kpi_report(converted_sales: DataFrame, agent: str | None = None, line: str |
     }
 
 
-def sales_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, agent: str | None = None,
+                     line: str | None = None) -> DataFrame:
     """Run the KPI report, write every part, and return the salesperson ranking.
 
+    ``agent`` and ``line`` choose a salesperson and a product line for all parts
+    but ``totales``.
+
     Only the salesperson x year aggregate is persisted (its size is
     salespeople x years, whatever the number of sales); the latest sales are
     a separate top-k over current sales.
     """
-    parts = kpi_report(converted(spark, tables_dir))
+    parts = kpi_report(converted(spark, tables_dir), agent, line)
     base = parts.pop("_base").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         paths = write_parts(parts, out_dir or run_dir(spark, "sales_kpi_report"))

@@ -20,8 +20,6 @@ from tablero.session import run_dir
 from tablero.sources import staged as S
 from tablero.sources import tables
 
-# Parts that the typed sales of one year are dealt into before they are written.
-YEAR_PARTS = 16
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,9 +290,8 @@ def write_typed_sales(staged: DataFrame, out_dir: str) -> DataFrame:
         report.write.parquet(os.path.join(out_dir, "validacion"))
         (report.filter(~F.col("ok")).select("archivo", "hoja", "faltantes")
          .write.parquet(os.path.join(out_dir, "rechazadas")))
-        # Hashing each year into a few parts writes few files per year and splits a heavy year.
-        part = F.pmod(F.xxhash64("archivo", "fila"), F.lit(YEAR_PARTS))
-        (C.typed_sales(staged, bindings).repartition("anio", part)
+        # Few files per year; adaptive execution splits a heavy year over several tasks.
+        (C.typed_sales(staged, bindings).hint("rebalance", "anio")
          .write.partitionBy("anio").parquet(os.path.join(out_dir, "ventas")))
     finally:
         bindings.unpersist()
@@ -348,10 +345,10 @@ def write_typed_ledger(staged: DataFrame, out_dir: str) -> DataFrame:
     Writes, under ``out_dir``: ``cartera`` (the ledger) and ``rechazados``
     (workbooks set aside, with the sheets or columns they lack).
     """
-    bindings = C.ledger_bindings(staged)
-    rejected = C.rejected_workbooks(staged).unionByName(C.incomplete_workbooks(staged, bindings), allowMissingColumns=True)
+    rows = C.ledger_rows(staged, C.ledger_bindings(staged)).checkpoint()
+    rejected = C.rejected_workbooks(staged).unionByName(C.incomplete_workbooks(rows), allowMissingColumns=True)
     rejected.write.parquet(os.path.join(out_dir, "rechazados"))
-    C.typed_ledger(staged, bindings).write.parquet(os.path.join(out_dir, "cartera"))
+    C.typed_ledger(rows).write.parquet(os.path.join(out_dir, "cartera"))
     return staged.sparkSession.read.parquet(os.path.join(out_dir, "cartera"))
 
 

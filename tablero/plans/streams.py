@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablero.operators.current import current_sales
 from tablero.session import run_dir
-from tablero.sinks import current_table
 from tablero.sources import tables
 from tablero.streaming import current as cs
 from tablero.streaming.ingest import start_ingest
@@ -54,8 +54,8 @@ def streaming_agent_year_totals(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or run_dir(spark, "streaming_agent_year_totals")
     sales = os.path.join(out_dir, "actuales")
     _drain(cs.start_totals(_ventas_stream(spark, tables_dir, files_per_batch), sales,
-                           os.path.join(out_dir, "_checkpoints"), cs.agent_year_changes, "total_ventas"))
-    return cs.read_totals(spark, sales).select(
+                           os.path.join(out_dir, "_checkpoints"), cs.agent_year_changes))
+    return cs.read_totals(spark, sales, "total_ventas").select(
         "agente", "anio", F.col("total_ventas").cast("decimal(28,4)").alias("total_ventas"), "operaciones")
 
 
@@ -74,8 +74,8 @@ def streaming_monthly_line_cells(spark: SparkSession, tables_dir: str, out_dir:
     out_dir = out_dir or run_dir(spark, "streaming_monthly_line_cells")
     sales = os.path.join(out_dir, "actuales")
     _drain(cs.start_totals(_ventas_stream(spark, tables_dir, files_per_batch), sales,
-                           os.path.join(out_dir, "_checkpoints"), cs.monthly_line_changes, "importe"))
-    return cs.read_totals(spark, sales).select(
+                           os.path.join(out_dir, "_checkpoints"), cs.monthly_line_changes))
+    return cs.read_totals(spark, sales, "importe").select(
         "anio", "mes", "linea", F.col("importe").cast("decimal(28,4)").alias("importe"), "operaciones")
 
 
@@ -95,10 +95,14 @@ FROM ventas"""
 
 
 def sales_revision_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed sales rows into the current sales table (latest version per sale)."""
+    """Add the landed sales rows to a table of all versions, and return the latest version of each sale.
+
+    The table under ``out_dir`` is only appended to, so a run that stops or
+    happens twice changes no result, and batches may come in any order.
+    """
     path = out_dir or run_dir(spark, "sales_revision_upsert")
-    current_table.upsert(spark, path, tables.ventas(spark, tables_dir), "venta_id", "cargado_en")
-    return current_table.read_current(spark, path).select(*VENTAS_COLUMNS)
+    tables.ventas(spark, tables_dir).write.mode("append").parquet(path)
+    return current_sales(spark.read.parquet(path)).select(*VENTAS_COLUMNS)
 
 
 SALES_REVISION_UPSERT_SQL = """

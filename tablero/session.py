@@ -64,6 +64,12 @@ def shared_root(spark: SparkSession) -> str:
     return qualified(spark, root)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was written at ``path``."""
+    files = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*.parquet")
+    return len(files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files) or []) > 0
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("ventas", "cxc_documentos", "hojas", "tipos_cambio")
+TABLES = ("ventas", "ventas_actuales", "cxc_documentos", "hojas", "tipos_cambio")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

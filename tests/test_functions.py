@@ -76,3 +76,10 @@ def test_ratio_is_rounded_once_and_half_even(spark):
     df = spark.createDataFrame(rows, "a string, b string").selectExpr("cast(a as decimal(28,8)) a", "cast(b as decimal(28,4)) b")
     found = [row.y for row in df.select(rounded_ratio(F.col("a") * 100, F.col("b"), 2).alias("y")).collect()]
     assert found[:7] == [None if x is None else Decimal(x) for x in ("12.35", "12.34", "12.36", "-12.34", "-12.35", None, "-66.67")]
+
+
+def test_a_final_line_break_is_no_number_or_date(spark):
+    assert _eval(spark, ["12.5\n", "7\r\n"], plain_decimal) == [None, None]
+    assert _eval(spark, ["2024\n", "2024.0\n"], whole_number) == [None, None]
+    assert _eval(spark, ["03/04/2024\n", "2024-04-03\n", "2024-04-03 10:30:00\n"], parse_sales_timestamp) == [None] * 3
+    assert _eval(spark, ["3/4/2024\n", "2024-04-03\n", "2024-04-03T00:00:00\n"], parse_due_date) == [None] * 3

@@ -3,12 +3,11 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablero.operators.current import current_sales
 from tablero.operators.kpi import agent_year_sales
-from tablero.plans import sales
-from tablero.sinks import current_table
-from tablero.sources import tables
+from tablero.plans import sales, streams
 from tablero.streaming import current as cs
 from tablero.streaming.ingest import start_ingest
 from tablero.streaming.sources import read_parquet_stream
@@ -71,26 +70,33 @@ def test_streaming_totals_follow_revisions_late_rows_and_restarts(spark, scratch
 
     def drain():
         stream = read_parquet_stream(spark, landing + "/*", fx.VENTAS_SCHEMA, max_files_per_trigger=1)
-        q = cs.start_totals(stream, path, chk, cs.agent_year_changes, "total_ventas")
+        q = cs.start_totals(stream, path, chk, cs.agent_year_changes)
         q.processAllAvailable()
         q.stop()
 
     drain()
     landed = fx.ventas(spark, _all_rows(batches[:2]))
-    assert _totals(cs.read_totals(spark, path)) == _totals(agent_year_sales(current_sales(landed)))
+    assert _totals(cs.read_totals(spark, path, "total_ventas")) == _totals(agent_year_sales(current_sales(landed)))
     _land(spark, os.path.join(scratch, "late"), [batches[2]])
     os.rename(os.path.join(scratch, "late", "b0"), os.path.join(landing, "b2"))
     drain()
     expected = _totals(agent_year_sales(current_sales(fx.ventas(spark, _all_rows(batches)))))
-    assert _totals(cs.read_totals(spark, path)) == expected
+    assert _totals(cs.read_totals(spark, path, "total_ventas")) == expected
 
 
 def test_a_batch_that_runs_again_counts_nothing_twice(spark, scratch):
     path = os.path.join(scratch, "current")
-    for rows in [*_batches(), _batches()[-1], _batches()[0]]:
-        cs.apply_batch(fx.ventas(spark, rows), path, cs.agent_year_changes, "total_ventas")
+    first, second, third = (fx.ventas(spark, rows) for rows in _batches())
+    for name, rows in [("1", first), ("1", first), ("2", second)]:
+        cs.apply_batch(rows, name, path, cs.agent_year_changes)
+    # Batch 3 stops once its changes are written, before its versions are.
+    stored = spark.read.parquet(f"{path}/{cs.VERSIONS}")
+    changes = cs.agent_year_changes(cs.signed_changes(third, stored.drop(cs.BATCH)))
+    changes.withColumn(cs.BATCH, F.lit("3")).write.mode("append").parquet(f"{path}/{cs.TOTALS}")
+    for name, rows in [("3", third), ("the same rows landed again", first)]:
+        cs.apply_batch(rows, name, path, cs.agent_year_changes)
     expected = _totals(agent_year_sales(current_sales(fx.ventas(spark, _all_rows(_batches())))))
-    assert _totals(cs.read_totals(spark, path)) == expected
+    assert _totals(cs.read_totals(spark, path, "total_ventas")) == expected
 
 
 def test_monthly_cells_move_with_a_revision_to_another_month(spark, scratch):
@@ -98,67 +104,35 @@ def test_monthly_cells_move_with_a_revision_to_another_month(spark, scratch):
     sale = fx.sales_rows()[1]  # January 2022, line Tintas, 100
     moved = list(sale)
     moved[3], moved[10] = dt.datetime(2022, 5, 2), dt.datetime(2025, 2, 1)
-    for rows in ([sale], [tuple(moved)], [sale]):
-        cs.apply_batch(fx.ventas(spark, rows), path, cs.monthly_line_changes, "importe")
-    assert [tuple(r) for r in cs.read_totals(spark, path).collect()] == [(2022, 5, "Tintas", Decimal("100.0000"), 1)]
+    for number, rows in enumerate(([sale], [tuple(moved)], [sale])):
+        cs.apply_batch(fx.ventas(spark, rows), str(number), path, cs.monthly_line_changes)
+    assert [tuple(r) for r in cs.read_totals(spark, path, "importe").collect()] == [(2022, 5, "Tintas", Decimal("100.0000"), 1)]
+
+
+def test_totals_of_no_rows_and_of_no_table(spark, scratch):
+    with pytest.raises(ValueError, match="no totals"):
+        cs.read_totals(spark, scratch, "importe")
+    cs.apply_batch(fx.ventas(spark, []), "0", scratch, cs.monthly_line_changes)
+    assert cs.read_totals(spark, scratch, "importe").count() == 0
 
 
 def test_upsert_is_idempotent_and_independent_of_batching(spark, scratch):
     batches = _batches()
-    one = os.path.join(scratch, "one")
-    current_table.upsert(spark, one, fx.ventas(spark, _all_rows(batches)), "venta_id", "cargado_en")
-    many = os.path.join(scratch, "many")
-    for rows in batches:
-        current_table.upsert(spark, many, fx.ventas(spark, rows), "venta_id", "cargado_en")
-    current_table.upsert(spark, many, fx.ventas(spark, batches[-1]), "venta_id", "cargado_en")
-    a = sorted(tuple(r) for r in current_table.read_current(spark, one).collect())
-    b = sorted(tuple(r) for r in current_table.read_current(spark, many).collect())
-    assert a == b
-    assert len(a) == 10
-    assert current_table.committed_versions(spark, many) == [1, 2, 3, 4]
-
-
-def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
-    path = os.path.join(scratch, "t")
-    current_table.upsert(spark, path, fx.ventas(spark), "venta_id", "cargado_en")
-    revised = list(fx.sales_rows()[1])
-    revised[10] = dt.datetime(2025, 3, 1)
-    current_table.upsert(spark, path, fx.ventas(spark, [tuple(revised)]), "venta_id", "cargado_en")
-    first, second = (current_table.read_version(spark, path, number) for number in (1, 2))
-    moved = [bucket for bucket in second.homes if second.homes[bucket] != first.homes[bucket]]
-    assert len(moved) == 1 and len(second.homes) > 1
-    assert os.listdir(os.path.join(path, second.folder, "rows")).count(f"{current_table.BUCKET}={moved[0]}") == 1
-    assert current_table.read_current(spark, path).where("venta_id = 2").first().cargado_en == revised[10]
-    assert current_table.read_current(spark, path).count() == 10
-    assert current_table.replaced_folders(spark, path, keep=2) == []
-    assert current_table.replaced_folders(spark, path, keep=1) == [
-        f"{path}/{first.folder}/rows/{current_table.BUCKET}={moved[0]}"]
-
-
-def test_upsert_that_stops_before_its_commit_changes_nothing(spark, scratch):
-    path = os.path.join(scratch, "t")
-    current_table.upsert(spark, path, fx.ventas(spark, fx.sales_rows()[:3]), "venta_id", "cargado_en")
-
-    def stop(changes, before, after):
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        current_table.upsert(spark, path, fx.ventas(spark), "venta_id", "cargado_en", with_changes=stop)
-    assert current_table.read_current(spark, path).count() == 3
-    current_table.upsert(spark, path, fx.ventas(spark), "venta_id", "cargado_en")
-    assert current_table.read_current(spark, path).count() == 10
-
-
-def test_upsert_of_an_empty_batch(spark, scratch):
-    path = os.path.join(scratch, "t")
-    current_table.upsert(spark, path, fx.ventas(spark, []), "venta_id", "cargado_en")
-    assert current_table.read_current(spark, path).columns == fx.VENTAS_SCHEMA.names
-    assert current_table.read_current(spark, path).count() == 0
-
-
-def test_jobs_read_a_maintained_current_table(spark, scratch, data_dir):
+
+    def upserted(name, *landed):
+        for number, rows in enumerate(landed):
+            fx.ventas(spark, rows).write.parquet(os.path.join(scratch, name, str(number), "ventas.parquet"))
+            table = streams.sales_revision_upsert(spark, os.path.join(scratch, name, str(number)), os.path.join(scratch, name, "out"))
+        return sorted(map(tuple, table.collect()), key=repr)
+
+    one = upserted("one", _all_rows(batches))
+    assert one == upserted("many", batches[2], *batches, [], batches[0])
+    assert len(one) == 10
+
+
+def test_jobs_read_a_table_of_versions(spark, scratch, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     path = os.path.join(scratch, "actuales")
-    current_table.upsert(spark, path, tables.ventas(spark, tables_dir), "venta_id", "cargado_en")
+    streams.sales_revision_upsert(spark, tables_dir, path)
     derived, maintained = sales.current(spark, tables_dir), sales.current(spark, tables_dir, path)
     assert sorted(map(repr, maintained.select(derived.columns).collect())) == sorted(map(repr, derived.collect()))

@@ -104,7 +104,7 @@ def test_typed_ledger_from_both_sheets(spark):
         ["Beta SA", "Luis", "(75.00)", "VENCIDA", "5/7/25"],
     ])
     staged = fx.hojas(spark, rows)
-    ledger = {r.hoja: r for r in C.typed_ledger(staged, C.ledger_bindings(staged)).collect()}
+    ledger = {r.hoja: r for r in C.typed_ledger(C.ledger_rows(staged, C.ledger_bindings(staged))).collect()}
     assert ledger["CXC VIGENTES"].deudor == "Alfa"
     assert ledger["CXC VENCIDAS"].deudor == "Beta SA"
     assert ledger["CXC VENCIDAS"].saldo_adeudado == Decimal("75")
