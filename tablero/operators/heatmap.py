@@ -68,15 +68,15 @@ def line_cells(sales: DataFrame, grain: str = P.MONTHLY) -> DataFrame:
 def _with_period_keys(lines: DataFrame, by: list[str]) -> DataFrame:
     """Attach the group's observed period keys (``anio * 100 + slot``) to each line as ``_all_keys``.
 
-    They are the union of the lines' map keys, at most one per calendar period.
-    Without groups they are one small value for all lines, so the lines stay
-    spread over tasks.
+    They are the distinct map keys of the group's lines, at most one per calendar
+    period, gathered once per group. Lines stay spread over tasks.
     """
-    keys = F.map_keys("_values")
-    if by:
-        return lines.withColumn("_all_keys", F.array_distinct(F.flatten(F.collect_list(keys).over(Window.partitionBy(*by)))))
-    observed = lines.select(F.explode(keys).alias("key")).agg(F.collect_set("key"))
-    return lines.withColumn("_all_keys", observed.scalar())
+    observed = lines.select(*by, F.explode(F.map_keys("_values")).alias("key"))
+    if not by:
+        return lines.withColumn("_all_keys", observed.agg(F.collect_set("key")).scalar())
+    groups = observed.groupBy(*(F.col(name).alias(f"_of_{name}") for name in by)).agg(F.collect_set("key").alias("_all_keys"))
+    same = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in by]
+    return lines.join(groups, same).drop(*(f"_of_{name}" for name in by))
 
 
 def _top(lines: DataFrame, n: int, by: list[str]) -> DataFrame:

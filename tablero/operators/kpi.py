@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import formatting as fmt
 from tablero.functions.numbers import rounded_ratio
+from tablero.operators.numbering import number_rows
 
 USD_SUM = "decimal(28,4)"
 MN_SUM = "decimal(38,8)"
@@ -48,18 +49,25 @@ def agent_ranking(converted: DataFrame) -> DataFrame:
     """Per salesperson: USD and local-currency revenue, count of rows with an amount, and rank.
 
     The rank orders the unrounded USD total descending, ties by name with NULL
-    last; totals are then rounded half-even to whole units. The ranking window
-    runs over the aggregated rows only, one per salesperson.
+    last; totals are then rounded half-even to whole units.
     """
     per_agent = converted.groupBy("agente").agg(
         F.coalesce(F.sum("valor_usd"), _zero(USD_SUM)).alias("_usd"),
         F.coalesce(F.sum("valor_mn_calc"), _zero(MN_SUM)).alias("_mn"),
         F.count("valor_usd").alias("operaciones"),
     )
-    order = Window.orderBy(F.col("_usd").desc(), F.col("agente").asc_nulls_last())
-    return per_agent.select(
-        F.row_number().over(order).alias("ranking"),
-        "agente",
+    return _ranked(per_agent)
+
+
+def _ranked(per_agent: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Number the salespeople by ``_usd`` and round their totals."""
+    order = [F.col("_usd").desc(), F.col("agente").asc_nulls_last()]
+    if by:
+        ranked = per_agent.withColumn("ranking", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        ranked = number_rows(per_agent, order, "ranking")
+    return ranked.select(
+        *by, F.col("ranking").cast("int").alias("ranking"), "agente",
         F.bround("_usd", 0).cast("decimal(28,0)").alias("total_usd"),
         F.bround("_mn", 0).cast("decimal(38,0)").alias("total_mn"),
         "operaciones",
@@ -154,9 +162,8 @@ def dimension_values(sales: DataFrame) -> DataFrame:
     values = (sets.filter((F.col("_gid") != 3) | F.col("_anio").isNotNull())
               .select(dimension.alias("dimension"), valor.alias("valor"),
                       F.when(F.col("_gid") == 3, F.col("_anio")).alias("_num")))
-    order = Window.partitionBy("dimension").orderBy(F.col("_num").asc_nulls_last(),
-                                                    F.col("valor").asc_nulls_last())
-    return values.select("dimension", "valor", F.row_number().over(order).alias("orden"))
+    numbered = number_rows(values, [F.col("_num").asc_nulls_last(), F.col("valor").asc_nulls_last()], "orden", within="dimension")
+    return numbered.select("dimension", "valor", F.col("orden").cast("int").alias("orden"))
 
 
 def format_report_values(sales: DataFrame) -> DataFrame:
@@ -228,13 +235,7 @@ def ranking_from_base(base: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.coalesce(F.sum("valor_mn_calc"), _zero(MN_SUM)).alias("_mn"),
         F.sum("n_usd").cast("bigint").alias("operaciones"),
     )
-    order = Window.partitionBy(*by).orderBy(F.col("_usd").desc(), F.col("agente").asc_nulls_last())
-    return per_agent.select(
-        *by, F.row_number().over(order).alias("ranking"), "agente",
-        F.bround("_usd", 0).cast("decimal(28,0)").alias("total_usd"),
-        F.bround("_mn", 0).cast("decimal(38,0)").alias("total_mn"),
-        "operaciones",
-    )
+    return _ranked(per_agent, by)
 
 
 def agent_year_from_base(base: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -434,16 +434,15 @@ def heatmap_workbook_export(spark: SparkSession, tables_dir: str, out_dir: str |
                             n: int = TOP_N) -> DataFrame:
     """Export the monthly top-line heatmap, one workbook per salesperson, and return the exported cells.
 
-    Writes ``celdas`` (the exported cells), the workbooks under ``libros``
-    and ``manifiesto`` (one row per written file).
+    Writes ``celdas`` (the exported cells) and ``libros``: the workbooks, and
+    ``manifiesto`` with one row per written file.
     """
     out_dir = out_dir or run_dir(spark, "heatmap_workbook_export")
     sales = current(spark, tables_dir).select("agente", "fecha", "linea_producto", "valor_mn")
     cells_path = os.path.join(out_dir, "celdas")
     agent_heatmap_cells(sales, n).write.parquet(cells_path)
     cells = spark.read.parquet(cells_path)
-    (export_workbooks(cells, os.path.join(out_dir, "libros"), "agente")
-     .write.parquet(os.path.join(out_dir, "manifiesto")))
+    export_workbooks(cells, os.path.join(out_dir, "libros"), "agente")
     return cells.select("agente", "periodo_etiqueta", "linea", "importe")
 
 

@@ -236,11 +236,12 @@ def kpi_report(converted_sales: DataFrame, agent: str | None = None, line: str |
 
     Overall totals use every row; the optional salesperson and line filter
     applies to everything else. Every part except the latest sales derives
-    from one salesperson x year aggregate, persisted by the caller.
+    from one salesperson x year aggregate, ``_base``, which is persisted here
+    for the caller to free.
     """
     chosen = kpi.filter_sales(converted_sales, agent, line)
     all_base = kpi.agent_year_base(converted_sales)
-    base = all_base if agent is None and line is None else kpi.agent_year_base(chosen)
+    base = (all_base if agent is None and line is None else kpi.agent_year_base(chosen)).persist(StorageLevel.MEMORY_AND_DISK)
     return {
         "ranking": kpi.ranking_from_base(base),
         "totales": kpi.totals_from_base(all_base),
@@ -264,7 +265,7 @@ def sales_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     a separate top-k over current sales.
     """
     parts = kpi_report(converted(spark, tables_dir), agent, line)
-    base = parts.pop("_base").persist(StorageLevel.MEMORY_AND_DISK)
+    base = parts.pop("_base")
     try:
         paths = write_parts(parts, out_dir or run_dir(spark, "sales_kpi_report"))
     finally:

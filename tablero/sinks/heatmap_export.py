@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablero.session import qualified
@@ -66,13 +68,30 @@ def workbook_writer(out_dir: str, key_column: str):
 
 
 def export_workbooks(cells: DataFrame, out_dir: str, key_column: str) -> DataFrame:
-    """Write one workbook per key; returns the manifest (lazy until an action runs it).
+    """Write one workbook per key under ``out_dir``, and return the manifest of them.
 
     ``cells`` needs ``key_column, anio, slot, periodo_etiqueta, rango, linea, importe``.
     A key's cells are bounded (periods x displayed lines), so each key is one
-    group. Writes are atomic per file and deterministic per key, so a retried
-    task rewrites the same files.
+    group. The set is written beside ``out_dir``, together with its manifest
+    (``manifiesto``), and takes that name once it is whole: an export that fails
+    leaves no ``out_dir``. Nothing that exists there is replaced.
     """
+    spark = cells.sparkSession
+    target = qualified(spark, out_dir).rstrip("/")
+    parent, name = target.rsplit("/", 1)
+    passing = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        raise FileExistsError(out_dir)
     cols = [key_column, "anio", "slot", "periodo_etiqueta", "rango", "linea", "importe"]
-    target = qualified(cells.sparkSession, out_dir)
-    return cells.select(*cols).groupBy(key_column).applyInPandas(workbook_writer(target, key_column), MANIFEST_SCHEMA)
+    written = cells.select(*cols).groupBy(key_column).applyInPandas(workbook_writer(passing, key_column), MANIFEST_SCHEMA)
+    final = F.concat(F.lit(target), F.substring("ruta", len(passing) + 1, 1000))
+    try:
+        written.withColumn("ruta", final).write.parquet(f"{passing}/manifiesto")
+        if not files.rename(path(passing), path(target)):
+            raise OSError(f"could not move the workbooks to {out_dir}")
+    except BaseException:
+        files.delete(path(passing), True)
+        raise
+    return spark.read.parquet(f"{target}/manifiesto")

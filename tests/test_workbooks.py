@@ -6,6 +6,7 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablero.plans.heatmap import agent_heatmap_cells
 from tablero.operators.current import current_sales
@@ -108,3 +109,16 @@ def test_a_workbook_damaged_inside_gives_no_rows(spark):
     staged = stage_files(spark.createDataFrame(files, "archivo string, contenido binary, codificacion string"))
     assert [row.archivo for row in staged.where("error is not null").collect()] == ["bad.xlsx"]
     assert [(row.archivo, row.celdas) for row in readable(staged).collect()] == [("good.XLSX", ["y"])]
+
+
+def test_a_failed_export_leaves_nothing_that_looks_finished(spark, scratch):
+    cells = agent_heatmap_cells(current_sales(fx.ventas(spark)))
+    failing = cells.withColumn("importe", F.when(F.col("agente") == "Ana", F.raise_error(F.lit("stop")).cast("decimal(28,4)")).otherwise(F.col("importe")))
+    target = os.path.join(scratch, "libros")
+    with pytest.raises(Exception, match="stop"):
+        export_workbooks(failing, target, "agente")
+    assert os.listdir(scratch) == []
+    manifest = export_workbooks(cells, target, "agente").collect()
+    assert sorted(row.ruta.rsplit("/", 1)[1] for row in manifest) == sorted(name for name in os.listdir(target) if name.endswith(".xlsx"))
+    with pytest.raises(FileExistsError):
+        export_workbooks(cells, target, "agente")
