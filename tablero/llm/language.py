@@ -106,9 +106,9 @@ class ByteNetwork:
 
 
 def train(samples: list[tuple[bytes, str]], steps: int = 400, batch: int = 64, seed: int = 0) -> ByteNetwork:
-    """Fit a network to labelled byte windows."""
+    """Fit a network to labelled byte windows; without any, it gives every text ``und``."""
     if not samples:
-        raise ValueError("no labelled text to learn a language from")
+        return ByteNetwork([UNKNOWN], seed)
     languages = sorted({language for _, language in samples})
     windows = np.stack([np.frombuffer(part[:WINDOW].ljust(WINDOW, b"\0"), np.uint8) for part, _ in samples])
     wanted = np.array([languages.index(language) for _, language in samples])

@@ -13,6 +13,10 @@ from tablero.llm.labelled_pages import labelled_pages
 from tablero.llm.page_blocks import Block, page_blocks
 
 
+# Sums of path weights that are remembered at a time.
+MOST_PATHS = 100_000
+
+
 def text_features(block: Block) -> tuple[str, ...]:
     """Length, share of linked text and closing mark of a block."""
     words = block.text.count(" ") + 1
@@ -33,6 +37,8 @@ class BlockLabeller:
     def score(self, block: Block) -> float:
         """How much a block alone looks like main text."""
         if (path := self._paths.get(block.path)) is None:
+            if len(self._paths) >= MOST_PATHS:
+                self._paths.clear()
             path = self._paths[block.path] = sum(self.weights.get(name, 0.0) for name in block.path)
         return path + sum(self.weights.get(name, 0.0) for name in text_features(block))
 
@@ -109,7 +115,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
         for batch in batches:
             texts = []
             for html in batch.column("html"):
-                blocks = page_blocks(html.as_py() or "")
+                blocks = page_blocks(html.as_py() or "", labeller.weights)
                 labels = labeller.decode(blocks)
                 texts.append("\n\n".join(block.text for block, main in zip(blocks, labels, strict=True) if main))
             yield pa.RecordBatch.from_arrays(

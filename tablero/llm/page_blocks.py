@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -15,6 +17,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags whose text is never shown as part of the page.
 HIDDEN = frozenset("head iframe noscript object script style svg template title".split())
+# Tags that may stand in the head; any other one, or text, ends it even without an end tag.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 # Tags that a new one of the group ends, up to the nearest container.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -37,41 +41,52 @@ class Block(NamedTuple):
 
 
 class BlockParser(HTMLParser):
-    """Collects the blocks of one page; copes with tags that are left open or closed twice."""
+    """Collects the blocks of one page; copes with tags that are left open or closed twice.
 
-    def __init__(self) -> None:
+    ``known`` limits the ancestor names that blocks carry. The work for a tag
+    doesn't grow with the number of open ones.
+    """
+
+    def __init__(self, known: Container[str] | None = None) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        self._known = known
+        self._open: list[tuple[str, tuple[str, ...]]] = []  # each tag with the names on the path down to it
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._linked = self._links = self._hidden = 0
+        self._linked = self._hidden = 0
 
     def _flush(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            path = tuple(dict.fromkeys(name for _, names in self._open for name in names))
-            self.blocks.append(Block(text, self._linked, path))
+            self.blocks.append(Block(text, self._linked, self._open[-1][1] if self._open else ()))
         self._parts, self._linked = [], 0
 
     def _close_from(self, place: int) -> None:
         if any(tag not in INLINE for tag, _ in self._open[place:]):
             self._flush()
         for tag, _ in self._open[place:]:
-            self._links -= tag == "a"
+            self._places[tag].pop()
             self._hidden -= tag in HIDDEN
         del self._open[place:]
 
+    def _nearest(self, tags: set[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=-1)
+
     def _close_nearest(self, tags: set[str], within: set[str]) -> None:
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] in tags:
-                self._close_from(place)
-                return
-            if self._open[place][0] in within:
-                return
+        place = self._nearest(tags)
+        if place > self._nearest(within):
+            self._close_from(place)
+
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._close_from(len(self._open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self._close_nearest({"head"}, set())
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._flush()
             self._close_nearest(*ENDS.get(tag, ({"p"}, {"article", "aside", "body", "div", "footer", "li", "section", "td"})))
@@ -80,25 +95,28 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         words = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        self._open.append((tag, (f"<{tag}>", *_NAMES.findall(words.lower()))))
-        self._links += tag == "a"
+        path = self._open[-1][1] if self._open else ()
+        names = dict.fromkeys((f"<{tag}>", *_NAMES.findall(words.lower())))
+        new = tuple(name for name in names if name not in path and (self._known is None or name in self._known))
+        self._places[tag].append(len(self._open))
+        self._open.append((tag, path + new if new else path))
         self._hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                self._close_from(place)
-                return
+        if self._places[tag]:
+            self._close_from(self._places[tag][-1])
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._hidden:
             self._parts.append(data)
-            self._linked += len(data) if self._links else 0
+            self._linked += len(data) if self._places["a"] else 0
 
 
-def page_blocks(html: str) -> list[Block]:
+def page_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
     """The blocks of a page in page order, character references decoded and white space made single spaces."""
-    parser = BlockParser()
+    parser = BlockParser(known)
     parser.feed(html)
     parser.close()
     parser._flush()

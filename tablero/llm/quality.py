@@ -110,7 +110,8 @@ class FactorisationMachine:
 def train(samples: DataFrame, steps: int = 300, batch: int = 200, seed: int = 0) -> FactorisationMachine:
     """Fit a machine to ``text`` and ``quality`` (0 or 1) of a bounded sample, see ``labelled_sample``.
 
-    Only the features of its rows reach the caller.
+    Only the features of its rows reach the caller. Without rows, the machine
+    gives every text the score 0.5.
     """
 
     def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,9 @@ def train(samples: DataFrame, steps: int = 300, batch: int = 200, seed: int = 0)
     chosen = samples.select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
     rows = chosen.mapInArrow(collected, "doc_id long, quality int, hashed binary, statistics binary").collect()
     if not rows:
-        raise ValueError("no labelled text to learn quality from")
+        machine = FactorisationMachine(np.zeros((STATISTICS, RANGES - 1)), seed)
+        machine.weights["factors"][:] = 0
+        return machine
     rows.sort(key=lambda row: (row.doc_id, row.quality))
     statistics = np.stack([np.frombuffer(row.statistics, np.float32) for row in rows])
     hashed = [np.frombuffer(row.hashed, np.uint16) for row in rows]

@@ -1,8 +1,10 @@
+import itertools
 import random
+import time
 
 from pyspark.sql import functions as F
 
-from tablero.llm import language, quality
+from tablero.llm import jobs, language, quality
 from tablero.llm.labelled_pages import labelled_pages
 from tablero.llm.main_text import extract_main_text, train
 from tablero.llm.page_blocks import page_blocks
@@ -105,3 +107,47 @@ def test_language_sample_ignores_other_columns_and_is_bounded(spark):
     rows = [(n, "palabra", "es", 0.5) for n in range(300)] + [(300, "word", "en", 0.5), (301, "word", None, 0.5)]
     sample = language.sample_windows(spark.createDataFrame(rows, "doc_id long, text string, lang string, share double"), 20)
     assert sorted(sample) == [(b"palabra", "es")] * 20 + [(b"word", "en")]
+
+
+def test_labels_are_the_best_of_all_sequences():
+    labeller = train(labelled_pages(60))
+    for html, _ in labelled_pages(60, seed=9):
+        blocks = page_blocks(html)[:9]
+        own = [labeller.score(block) for block in blocks]
+
+        def total(labels):
+            moves = sum(labeller.moves[int(a), int(b)] for a, b in zip(labels, labels[1:]))
+            return labels[0] * labeller.start + sum(s for s, main in zip(own, labels, strict=True) if main) + moves
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=total)
+        assert abs(total(labeller.decode(blocks)) - total(best)) < 1e-9
+
+
+def test_a_head_without_an_end_tag_ends_where_the_page_begins():
+    article = "<article><p>The text of the page.</p></article>"
+    for head in ("<head><title>No</title><meta charset=utf-8>", "<head><title>No</title><noscript><img src=a></noscript>", "<html><head>"):
+        assert [block.text for block in page_blocks(head + article)] == ["The text of the page."]
+    assert [block.text for block in page_blocks("<head><title>No</title> \n words at once <p>and more")] == ["words at once", "and more"]
+
+
+def test_deep_pages_take_time_in_proportion():
+    # Made-up pages of 100,000 open tags, with names of their own, and end tags that close nothing.
+    started = time.monotonic()
+    for tag in ("div", "center", "span", "b"):
+        page = "".join(f"<{tag} class=n{chr(97 + n % 26)}{chr(97 + n // 26 % 26)}>" for n in range(100_000))
+        assert [block.text for block in page_blocks(f"<p><div>{page}deep{'</i>' * 100_000}", {"<div>"})] == ["deep"]
+    assert time.monotonic() - started < 60
+
+
+def test_whole_jobs_on_empty_and_unlabelled_tables(spark, scratch):
+    docs, labels = "doc_id long, text string, lang string, source string, n_chars long", "doc_id long, quality int, toxic int"
+    spark.createDataFrame([], docs).write.parquet(f"{scratch}/none/documents.parquet")
+    rows = [(n, text, None, None, None) for n, text in enumerate(["some words", "", None])]
+    spark.createDataFrame(rows * 2, docs).write.parquet(f"{scratch}/few/documents.parquet")
+    for folder in ("none", "few"):
+        spark.createDataFrame([], labels).write.parquet(f"{scratch}/{folder}/labels.parquet")
+    assert jobs.document_languages(spark, f"{scratch}/none").collect() == jobs.document_quality(spark, f"{scratch}/none").collect() == []
+    found = jobs.document_languages(spark, f"{scratch}/few").collect()
+    assert len(found) == 6 and {row.lang_pred for row in found} == {"und"}
+    assert sorted((row.doc_id, row.score, row.predicted) for row in jobs.document_quality(spark, f"{scratch}/few").collect()) == [
+        (n, 0.5, 1) for n in range(3) for _ in range(2)]
