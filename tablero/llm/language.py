@@ -6,6 +6,8 @@ largest response feeds a softmax, and a text's windows vote by their length.
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -46,18 +48,28 @@ def sample_windows(labelled: DataFrame, per_language: int = 1000) -> list[tuple[
     return [(row.part.encode(), row.lang) for row in rows]
 
 
+def scrambled(samples: list[tuple[bytes, str]], every: int = 4, seed: int = 0) -> list[tuple[bytes, str]]:
+    """Every few windows with their characters in random order, labelled ``und``.
+
+    A network that also learns from them tells text in no language from the rest.
+    """
+    order = random.Random(seed)
+    texts = (part.decode() for part, _ in samples[::every])
+    return [("".join(order.sample(text, len(text))).encode(), UNKNOWN) for text in texts]
+
+
 class ByteNetwork:
     """Byte embedding, filters of several widths, max pooling, softmax."""
 
     def __init__(self, languages: list[str], seed: int = 0) -> None:
-        random = np.random.default_rng(seed)
+        normal = np.random.default_rng(seed).normal
         self.languages = languages
-        self.weights = {"bytes": random.normal(0, 0.5, (256, EMBEDDING)).astype(np.float32)}
+        self.weights = {"bytes": normal(0, 0.5, (256, EMBEDDING)).astype(np.float32)}
         for width in WIDTHS:
             scale = (width * EMBEDDING) ** -0.5
-            self.weights[f"filter{width}"] = random.normal(0, scale, (width, EMBEDDING, FILTERS)).astype(np.float32)
+            self.weights[f"filter{width}"] = normal(0, scale, (width, EMBEDDING, FILTERS)).astype(np.float32)
             self.weights[f"bias{width}"] = np.zeros(FILTERS, np.float32)
-        self.weights["out"] = random.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))).astype(np.float32)
+        self.weights["out"] = normal(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))).astype(np.float32)
         self.weights["out_bias"] = np.zeros(len(languages), np.float32)
 
     def _responses(self, windows: np.ndarray, width: int) -> np.ndarray:
@@ -112,10 +124,10 @@ def train(samples: list[tuple[bytes, str]], steps: int = 400, batch: int = 64, s
     languages = sorted({language for _, language in samples})
     windows = np.stack([np.frombuffer(part[:WINDOW].ljust(WINDOW, b"\0"), np.uint8) for part, _ in samples])
     wanted = np.array([languages.index(language) for _, language in samples])
-    network, random = ByteNetwork(languages, seed), np.random.default_rng(seed)
+    network, draws = ByteNetwork(languages, seed), np.random.default_rng(seed)
     adam = Adam(network.weights, 0.01)
     for _ in range(steps):
-        rows = random.integers(0, len(samples), batch)
+        rows = draws.integers(0, len(samples), batch)
         adam.step(network.gradients(windows[rows], wanted[rows]))
     return network
 
