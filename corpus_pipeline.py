@@ -21,8 +21,15 @@ from tablero.llm.storage import settled, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found; mixed ones stay."""
-    network = language.train(language.sample_windows(docs))
+    """Drop documents whose text is in no language, such as keys and random letters; mixed ones stay.
+
+    The network learns the languages that ``lang`` names, and what scrambled text
+    looks like. Without a labelled text, every document with a letter stays.
+    """
+    samples = language.sample_windows(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    network = language.train(samples + language.scrambled(samples))
     return docs.where(language.language_of(F.col("text"), network)["lang_pred"] != language.UNKNOWN)
 
 
