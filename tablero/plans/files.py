@@ -124,6 +124,7 @@ def comparison_per_sales_file(spark: SparkSession, tables_dir: str, years: tuple
     """
     out_dir = out_dir or run_dir(spark, "comparison_per_sales_file")
     rows, rejected = C.comparison_rows(_staged(spark, tables_dir, out_dir))
+    rows = rows.select("archivo", "anio", "mes", "valor_usd").checkpoint()  # parsed once for all parts
     matrix = cmp.year_month_matrix(rows, PER_FILE)
     complete = matrix.groupBy("archivo").agg(*(F.max((F.col("anio") == year).cast("int")).alias(f"y{n}") for n, year in enumerate(years)))
     compared = cmp.compare_years(rows, *years, PER_FILE).join(complete.where("y0 + y1 = 2"), "archivo", "left_semi")
