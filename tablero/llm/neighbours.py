@@ -1,14 +1,17 @@
 """Nearest neighbours by inner product over one-bit codes of randomly rotated vectors.
 
-A vector's code is the signs of its rotated components. With two stored numbers,
-its length and how well the code agrees with it, the signs give an unbiased
-estimate of the inner product with any query and a bound on its error. Only
-vectors whose upper bound reaches the best lower bounds are compared in full.
+A vector's code is the signs of its components under a few random rotations.
+With two stored numbers, its length and how well the code agrees with it, the
+signs give an unbiased estimate of the inner product with any query and a bound
+on its error. The search runs over the codes alone, twice: first for each
+query's bar, the lower bound that enough vectors reach, then for the vectors
+whose upper bound reaches the bar. Only those are fetched and compared in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +22,28 @@ from pyspark.sql import functions as F
 from tablero.llm.groups import whole_groups
 from tablero.llm.storage import settled
 
+CODE_BITS = 512
 QUERY_BLOCK = 2_048
 VECTOR_BLOCK = 8_192
-STRIP = 128
-DEVIATIONS = 3.0
+STRIP = 1_024
+DEVIATIONS = 2.0
+GROUP = ["dimension", "block", "part"]
 
 
-def rotation(dimension: int, seed: int = 0) -> np.ndarray:
-    """A random rotation of the space."""
-    square, signs = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension)))
-    return (square * np.sign(np.diag(signs))).astype(np.float32)
+@lru_cache(maxsize=4)
+def rotations(dimension: int, seed: int = 0) -> np.ndarray:
+    """Random rotations of the space side by side, as many as give ``CODE_BITS`` components or more."""
+    random = np.random.default_rng(seed)
+    turns = []
+    for _ in range(-(-CODE_BITS // dimension)):
+        square, signs = np.linalg.qr(random.normal(size=(dimension, dimension)))
+        turns.append(square * np.sign(np.diag(signs)))
+    return np.hstack(turns).astype(np.float32)
 
 
 def encode(vectors: DataFrame) -> DataFrame:
-    """The search index: ``vec_id``, ``dimension``, ``code`` (packed signs), ``length``, ``agreement``, ``embedding``.
+    """The search index: ``row`` (a number of its own), ``vec_id``, ``dimension``, ``code`` (packed signs),
+    ``length``, ``agreement`` and ``embedding``.
 
     Left out are vectors that are NULL, empty or zero, or that hold a NULL or
     non-finite component, and rows without a vec_id.
@@ -46,20 +57,20 @@ def encode(vectors: DataFrame) -> DataFrame:
                 part = batch.filter(pc.equal(batch.column("dimension"), size))
                 own = part.column("embedding").flatten().to_numpy().reshape(-1, size)
                 length = np.linalg.norm(own, axis=1)
-                turned = (own / length[:, None]).astype(np.float32) @ rotation(size)
-                agreement = np.abs(turned).sum(1, dtype=np.float64) / np.sqrt(size)
+                turned = (own / length[:, None]).astype(np.float32) @ rotations(size)
+                agreement = np.abs(turned).sum(1, dtype=np.float64) * np.sqrt(size) / turned.shape[1]
                 codes = [row.tobytes() for row in np.packbits(turned > 0, axis=1)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("vec_id"), part.column("dimension"), pa.array(codes, pa.binary()),
-                        pa.array(length), pa.array(agreement), part.column("embedding"),
-                    ],
-                    names=["vec_id", "dimension", "code", "length", "agreement", "embedding"],
-                )
+                known = {"code": pa.array(codes, pa.binary()), "length": pa.array(length), "agreement": pa.array(agreement)}
+                columns = [known[name] if name in known else part.column(name) for name in names]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    doubles = F.col("embedding").cast("array<double>").alias("embedding")
-    schema = "vec_id long, dimension int, code binary, length double, agreement double, embedding array<double>"
-    return usable.select(F.col("vec_id").cast("long"), F.size("embedding").alias("dimension"), doubles).mapInArrow(coded, schema)
+    names = ["row", "vec_id", "dimension", "code", "length", "agreement", "embedding"]
+    plain = usable.select(
+        F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"),
+        F.size("embedding").alias("dimension"), F.col("embedding").cast("array<double>").alias("embedding"),
+    )
+    schema = "row long, vec_id long, dimension int, code binary, length double, agreement double, embedding array<double>"
+    return plain.mapInArrow(coded, schema)
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
@@ -68,60 +79,140 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
     ``is_query`` marks queries by ``vec_id``. Returns ``query_id``, ``rank``
     (from 1, ties to the smaller vec_id), ``vec_id`` and ``score`` (the inner
     product in double precision). Vectors are compared with those of their own
-    dimension. A repeated vec_id is no neighbour of itself; its rows count
-    apart. See ``encode`` for vectors that take no part.
+    dimension. Rows that repeat a vec_id count apart: each is found, and each
+    query row gets its own ranks, but none is a neighbour of its own vec_id.
+    See ``encode`` for vectors that take no part.
     """
     index = settled(encode(vectors))
-    queries = index.where(is_query)
+    candidates, queries = find_candidates(index, is_query, count)
+    near = candidates.join(index.select("row", "vec_id", "embedding"), "row")
+    found = _by_group(queries, near, lambda table: _compared(table, count), "query long, query_id long, row long, vec_id long, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def find_candidates(index: DataFrame, is_query: Column, count: int) -> tuple[DataFrame, DataFrame]:
+    """Search the codes: vectors to compare in full with their ``askers``, and the queries dealt to the same groups.
+
+    Queries and vectors meet in blocks. Every block of queries meets every part
+    of the codes, a few dozen bytes per vector.
+    """
     total = index.agg(F.count("*").alias("all"), F.count(F.when(is_query, 1)).alias("asked")).first()
-    blocks, parts = -(-total["asked"] // QUERY_BLOCK), -(-total["all"] // VECTOR_BLOCK)
+    blocks, parts = max(-(-total["asked"] // QUERY_BLOCK), 1), max(-(-total["all"] // VECTOR_BLOCK), 1)
+
+    def own(count: int) -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asked = index.where(is_query).select(
+        F.col("row").alias("query"), F.col("vec_id").alias("query_id"), "dimension", F.col("embedding").alias("asked"), own(blocks).alias("block"))
+    codes = index.drop("embedding").withColumn("part", own(parts)).withColumn("block", every(blocks))
+    queries = asked.withColumn("part", every(parts))
+    bounds = _by_group(queries, codes, lambda table: _lower_bounds(table, count), "query long, bar double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("bar")))
+    bars = bounds.withColumn("place", place).where(F.col("place") == count).drop("place")
+    barred = asked.join(bars, "query", "left").withColumn("part", every(parts))
+    return _by_group(barred, codes, _reaching, "dimension int, block int, part int, row long, askers array<long>"), queries
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int, asked: bool) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(max(own_count, 1))).cast("int"))
-        every = F.explode(F.sequence(F.lit(0), F.lit(max(other_count, 1) - 1)))
-        return rows.withColumn(other, every).withColumn("asked", F.lit(asked))
 
-    met = dealt(queries, "block", blocks, "part", parts, True).unionByName(dealt(index, "part", parts, "block", blocks, False))
-    keys = ["dimension", "block", "part"]
+def _by_group(queries: DataFrame, others: DataFrame, task: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Run ``task`` on each group that holds both queries and vectors."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, keys):
+        for table, bounds in whole_groups(batches, GROUP):
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                yield _search(table.slice(low, high - low).combine_chunks(), count)
+                group = table.slice(low, high - low)
+                if 0 < group.column("query").null_count < len(group):
+                    yield from task(group)
 
-    found = met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(searched, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    met = queries.unionByName(others, allowMissingColumns=True)
+    return met.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(searched, schema)
+
+
+def _sides(table: pa.Table) -> tuple[pa.Table, np.ndarray, pa.Table]:
+    """The queries of a group, their vectors, and the other rows."""
+    asked = table.column("query").is_valid()
+    queries = table.filter(asked).combine_chunks()
+    return queries, _matrix(queries.column("asked")), table.filter(pc.invert(asked)).combine_chunks()
 
 
-def _search(table: pa.Table, count: int) -> pa.RecordBatch:
-    """The best vectors of one block for each query of one block."""
-    asked = table.column("asked").to_numpy()
-    size = table.column("dimension")[0].as_py()
-    vectors = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, size)
-    ids = table.column("vec_id").to_numpy()
-    queries, query_ids = vectors[asked], ids[asked]
-    own = np.flatnonzero(~asked)
-    codes = np.frombuffer(b"".join(table.column("code").take(pa.array(own)).to_pylist()), np.uint8).reshape(len(own), -1)
-    length, agreement = table.column("length").to_numpy()[own], table.column("agreement").to_numpy()[own]
-    signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1).T
-    scale = (length / (agreement * np.sqrt(size))).astype(np.float32)
-    spread = length * np.sqrt(np.maximum(1 - agreement**2, 0)) / agreement * DEVIATIONS / np.sqrt(max(size - 1, 1))
-    vectors, ids = vectors[own], ids[own]
-    rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    turned = queries.astype(np.float32) @ rotation(size)
-    for low in range(0, len(queries), STRIP):
-        estimates = turned[low : low + STRIP] @ signs * scale
-        for query, query_id, estimate in zip(queries[low : low + STRIP], query_ids[low : low + STRIP], estimates, strict=True):
-            error = spread * np.linalg.norm(query) + 1e-6
-            lower, upper = estimate - error, estimate + error
-            lower[ids == query_id] = upper[ids == query_id] = -np.inf
-            bar = np.partition(lower, -count)[-count] if len(lower) > count else -np.inf
-            near = np.flatnonzero((upper >= bar) & (ids != query_id))
-            scores = (vectors[near] * query).sum(1)
-            best = np.lexsort((ids[near], -scores))[:count]
-            for column, values in zip(rows, (np.full(len(best), query_id), ids[near][best], scores[best]), strict=True):
-                column.append(values)
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in rows], names=["query_id", "vec_id", "score"])
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _estimates(queries: pa.Table, vectors: np.ndarray, codes: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per strip of codes: its first row, and the estimates and errors of all inner products, one row per code.
+
+    A query's estimate with its own vec_id is minus infinity.
+    """
+    size = vectors.shape[1]
+    turned = (vectors.astype(np.float32) @ rotations(size)).T
+    width = len(turned)
+    norms = np.linalg.norm(vectors, axis=1).astype(np.float32)
+    length, agreement = codes.column("length").to_numpy(), codes.column("agreement").to_numpy()
+    scale = length / agreement * np.sqrt(size) / width
+    deviation = np.sqrt(np.maximum(1 - agreement**2, 0) * size / (width * max(size - 1, 1))) / agreement
+    spread = length * (deviation * DEVIATIONS + 1e-5)
+    ids, query_ids = codes.column("vec_id").to_numpy(), queries.column("query_id").to_numpy()
+    packed = np.frombuffer(b"".join(codes.column("code").to_pylist()), np.uint8).reshape(len(codes), -1)
+    for low in range(0, len(codes), STRIP):
+        strip = slice(low, low + STRIP)
+        signs = np.unpackbits(packed[strip], axis=1, count=width).astype(np.float32) * 2 - 1
+        estimate = signs @ turned * scale[strip, None].astype(np.float32)
+        estimate[ids[strip, None] == query_ids] = -np.inf
+        yield low, estimate, spread[strip, None].astype(np.float32) * norms
+
+
+def _lower_bounds(table: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """For each query, the ``count`` largest lower bounds of its inner products."""
+    queries, vectors, codes = _sides(table)
+    best = np.full((count, len(queries)), -np.inf, dtype=np.float32)
+    for _, estimate, error in _estimates(queries, vectors, codes):
+        best = np.partition(np.concatenate([best, estimate - error]), -count, axis=0)[-count:]
+    place, query = np.nonzero(best > -np.inf)
+    yield pa.RecordBatch.from_arrays(
+        [queries.column("query").combine_chunks().take(pa.array(query)), pa.array(best[place, query].astype(np.float64))],
+        names=["query", "bar"],
+    )
+
+
+def _reaching(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The vectors whose upper bound reaches the bar of a query, with all such queries."""
+    queries, vectors, codes = _sides(table)
+    names = queries.column("query").combine_chunks()
+    bar = queries.column("bar").fill_null(-np.inf).to_numpy().astype(np.float32)
+    for low, estimate, error in _estimates(queries, vectors, codes):
+        upper = estimate + error
+        near = (upper >= bar) & (upper > -np.inf)
+        found = np.flatnonzero(near.any(axis=1))
+        ends = np.concatenate([[0], np.cumsum(near[found].sum(axis=1))]).astype(np.int32)
+        askers = pa.ListArray.from_arrays(pa.array(ends), names.take(pa.array(np.nonzero(near[found])[1])))
+        rows = codes.select([*GROUP, "row"]).take(pa.array(low + found)).combine_chunks()
+        yield pa.RecordBatch.from_arrays([*(column.combine_chunks() for column in rows.columns), askers], names=[*GROUP, "row", "askers"])
+
+
+def _compared(table: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """The best of each query's candidates by their full inner products."""
+    queries, asked, near = _sides(table)
+    vectors, ids, rows = _matrix(near.column("embedding")), near.column("vec_id").to_numpy(), near.column("row").to_numpy()
+    askers = near.column("askers").combine_chunks()
+    names = queries.column("query").to_numpy()
+    by_name = np.argsort(names)
+    query = by_name[np.searchsorted(names, askers.flatten().to_numpy(), sorter=by_name)].astype(np.int32)
+    vector = np.repeat(np.arange(len(near), dtype=np.int32), askers.value_lengths().to_numpy())
+    vector = vector[np.argsort(query, kind="stable")]
+    ends = np.cumsum(np.bincount(query, minlength=len(queries)))
+    for place, own in enumerate(np.split(vector, ends[:-1])):
+        scores = (vectors[own] * asked[place]).sum(1)
+        best = np.lexsort((rows[own], ids[own], -scores))[:count]
+        query_id = queries.column("query_id")[place].as_py()
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.full(len(best), names[place])), pa.array(np.full(len(best), query_id)),
+                pa.array(rows[own][best]), pa.array(ids[own][best]), pa.array(scores[best]),
+            ],
+            names=["query", "query_id", "row", "vec_id", "score"],
+        )

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablero.llm.neighbours import nearest
+from tablero.llm.neighbours import encode, find_candidates, nearest
 
 
 def test_neighbours_match_all_inner_products(spark):
@@ -33,3 +33,19 @@ def test_few_and_no_vectors(spark):
     found = nearest(table, F.col("vec_id") == 0).sort("rank").collect()
     assert [(row.rank, row.vec_id, row.score) for row in found] == [(1, 1, 2.0), (2, 2, 2.0)]
     assert nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_only_few_vectors_are_compared_in_full(spark, data_dir):
+    vectors = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+    index = encode(vectors).checkpoint()
+    candidates, _ = find_candidates(index, F.col("vec_id") % 20 == 0, 20)
+    pairs = candidates.agg(F.sum(F.size("askers"))).first()[0]
+    assert pairs < 0.2 * index.count() * index.where("vec_id % 20 = 0").count()
+
+
+def test_repeated_rows_count_apart(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, F.col("vec_id") == 0, 3).sort("rank").collect()
+    assert [(row.query_id, row.rank, row.vec_id) for row in found] == [
+        (0, rank, vector) for rank, vector in ((1, 1), (2, 1), (3, 2)) for _ in range(2)]
