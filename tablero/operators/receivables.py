@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablero.functions import buckets
 from tablero.functions.dates import days_overdue, parse_due_date
 from tablero.functions.numbers import clean_money, signed_money
+from tablero.operators.linked_names import linked_groups
 
 CURRENT_SHEET = "CXC VIGENTES"
 OVERDUE_SHEET = "CXC VENCIDAS"
@@ -275,3 +276,29 @@ def base_as_rows(base: DataFrame) -> DataFrame:
 def receivables_total_from_base(base: DataFrame) -> DataFrame:
     return base.agg(F.coalesce(F.sum("saldo_adeudado"), _zero()).cast(SUM).alias("saldo_total"),
                     F.coalesce(F.sum("documentos"), F.lit(0)).cast("bigint").alias("documentos"))
+
+
+def debtors_across_names(docs: DataFrame) -> DataFrame:
+    """Total owed per real debtor, whose short and legal names may stand in different sheets.
+
+    ``cliente`` and ``razon_social`` of one row name the same debtor, and so do
+    names linked over any chain of rows. Empty and blank texts are no names;
+    rows without a name are left out. The debtor goes by its first short name,
+    or by its first legal name if it has no short one. Rows are summed per pair
+    of names before names are linked.
+    """
+    short, legal = (F.when(F.trim(name) != "", F.col(name)).alias(name) for name in ("cliente", "razon_social"))
+    pairs = balances(docs).groupBy(short, legal).agg(F.count("*").alias("filas"), F.sum("saldo_adeudado").alias("saldo")).checkpoint()
+    only_legal = F.col("cliente").isNull()
+    bearers = F.array(
+        F.struct(F.col("cliente").alias("name"), F.lit(True).alias("corto"), "filas", "saldo"),
+        F.struct(F.col("razon_social").alias("name"), F.lit(False).alias("corto"),
+                 F.when(only_legal, F.col("filas")).alias("filas"), F.when(only_legal, F.col("saldo")).alias("saldo")),
+    )
+    names = pairs.select(F.inline(bearers)).where("name is not null").groupBy("name").agg(
+        F.max("corto").alias("corto"), F.sum("filas").alias("filas"), F.sum("saldo").alias("saldo"))
+    groups = linked_groups(pairs.select(F.col("cliente").alias("a"), F.col("razon_social").alias("b")))
+    return names.join(groups, "name", "left").groupBy(F.coalesce("grupo", "name").alias("grupo")).agg(
+        F.coalesce(F.min(F.when(F.col("corto"), F.col("name"))), F.min("name")).alias("deudor"),
+        F.count("*").alias("nombres"), F.sum("filas").alias("filas"), F.sum("saldo").cast(SUM).alias("saldo_adeudado"),
+    ).drop("grupo")

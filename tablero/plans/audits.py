@@ -233,3 +233,62 @@ SELECT l.venta_id, a.cargado_en AS cargado_mantenido, max(l.cargado_en) AS carga
        arg_max_null(l.valor_usd, l.cargado_en) AS usd_nuevo, count(*) AS cargas_posteriores
 FROM loads l LEFT JOIN ventas_actuales a USING (venta_id)
 WHERE a.cargado_en IS NULL OR l.cargado_en > a.cargado_en GROUP BY l.venta_id, a.cargado_en, a.valor_usd"""
+
+
+def debtors_across_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total owed per real debtor, over all short and legal names that the ledger sheets use for it."""
+    return rx.debtors_across_names(tables.cxc_documentos(spark, tables_dir))
+
+
+DEBTORS_ACROSS_NAMES_SQL = f"""WITH RECURSIVE docs AS (
+  SELECT CASE WHEN trim(cliente, ' ') <> '' THEN cliente END AS c,
+         CASE WHEN trim(razon_social, ' ') <> '' THEN razon_social END AS r, {clean_saldo('saldo')} AS saldo FROM cxc_documentos),
+names AS (SELECT c AS name FROM docs WHERE c IS NOT NULL UNION SELECT r FROM docs WHERE r IS NOT NULL),
+links AS (SELECT c AS a, r AS b FROM docs WHERE c <> r UNION SELECT r, c FROM docs WHERE c <> r),
+reached AS (SELECT name, name AS other FROM names UNION SELECT name, b FROM reached JOIN links ON other = a),
+debtors AS (SELECT name, min(other) AS first FROM reached GROUP BY name),
+named AS (SELECT first, count(*) AS nombres, coalesce(min(name) FILTER (name IN (SELECT c FROM docs)), min(name)) AS deudor
+  FROM debtors GROUP BY first)
+SELECT deudor, nombres, count(*) AS filas, CAST(sum(saldo) AS DECIMAL(28,4)) AS saldo_adeudado
+FROM docs JOIN debtors ON name = coalesce(c, r) JOIN named USING (first) GROUP BY first, deudor, nombres"""
+
+
+def kpi_report_changes(
+    spark: SparkSession, tables_dir: str, first_run: str = "2024-12-31 00:00:00", second_run: str = "2025-03-31 00:00:00"
+) -> DataFrame:
+    """Why the salesperson totals of the KPI report changed between two runs.
+
+    A run knows the rows loaded up to its time and counts the latest version of
+    each sale. The change is split into sales that the first run did not know
+    and revisions of those it did, moves to another salesperson included.
+    """
+    first, second = (F.lit(run).cast("timestamp_ntz") for run in (first_run, second_run))
+    version = F.struct("cargado_en", "agente", _usd().alias("usd"))
+    sales = tables.ventas(spark, tables_dir).where(F.col("cargado_en") <= second).groupBy("venta_id").agg(
+        F.max(F.when(F.col("cargado_en") <= first, version)).alias("antes"), F.max(version).alias("despues"))
+    none, unknown = F.lit(0).cast("decimal(18,4)"), F.col("antes").isNull()
+
+    def counted(agente: str, *amounts: Column) -> Column:
+        names = ("usd_antes", "usd_despues", "por_nuevas")
+        return F.struct(F.col(agente).alias("agente"), *(amount.alias(name) for name, amount in zip(names, amounts, strict=True)))
+
+    before = counted("antes.agente", F.col("antes.usd"), none, none)
+    after = counted("despues.agente", none, F.col("despues.usd"), F.when(unknown, F.col("despues.usd")).otherwise(none))
+    entries = sales.select(F.inline(F.when(unknown, F.array(after)).otherwise(F.array(before, after))))
+    totals = entries.groupBy("agente").agg(
+        *(F.sum(name).cast("decimal(28,4)").alias(name) for name in ("usd_antes", "usd_despues", "por_nuevas")))
+    revised = F.col("usd_despues") - F.col("usd_antes") - F.col("por_nuevas")
+    return totals.withColumn("por_revisiones", revised.cast("decimal(30,4)"))
+
+
+KPI_REPORT_CHANGES_SQL = """WITH known AS (
+  SELECT run, venta_id, agente, coalesce(valor_usd, 0) AS usd
+  FROM ventas JOIN (VALUES (1, TIMESTAMP '2024-12-31'), (2, TIMESTAMP '2025-03-31')) runs(run, until) ON cargado_en <= until
+  QUALIFY row_number() OVER (PARTITION BY run, venta_id ORDER BY cargado_en DESC) = 1),
+totals AS (
+  SELECT agente, coalesce(sum(usd) FILTER (run = 1), 0) AS antes, coalesce(sum(usd) FILTER (run = 2), 0) AS despues,
+         coalesce(sum(usd) FILTER (run = 2 AND venta_id NOT IN (SELECT venta_id FROM known WHERE run = 1)), 0) AS nuevas
+  FROM known GROUP BY agente)
+SELECT agente, CAST(antes AS DECIMAL(28,4)) AS usd_antes, CAST(despues AS DECIMAL(28,4)) AS usd_despues,
+       CAST(nuevas AS DECIMAL(28,4)) AS por_nuevas, CAST(despues - antes - nuevas AS DECIMAL(30,4)) AS por_revisiones
+FROM totals"""
