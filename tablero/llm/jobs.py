@@ -17,7 +17,7 @@ from tablero.llm.near_duplicates import near_duplicates
 from tablero.llm.neighbours import nearest
 from tablero.llm.packing import pack
 from tablero.llm.repeated_passages import remove_repeated_passages
-from tablero.llm.sharding import assign_shards
+from tablero.llm.sharding import shard_growth, write_shards, written_shards
 from tablero.llm.tokens import count_tokens
 from tablero.llm.web_archive import find_captures, read_records, write_archives
 from tablero.session import run_dir
@@ -73,9 +73,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
 
 
-def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, each shard holding up to 64 MiB of text."""
-    return assign_shards(_table(spark, tables_dir, "documents"))
+def document_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every document to shards of up to 64 MiB of text under ``out_dir``, and return what the shards then hold."""
+    out_dir = out_dir or run_dir(spark, "document_shards")
+    write_shards(_table(spark, tables_dir, "documents"), out_dir)
+    return written_shards(spark, out_dir)
+
+
+def growth_of_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 64 KiB shards that split when three sixteenths of the documents arrive after the others."""
+    return shard_growth(_table(spark, tables_dir, "documents"), F.right("key", F.lit(1)).isin("0", "1", "2"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

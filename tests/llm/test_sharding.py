@@ -1,4 +1,9 @@
-from tablero.llm.sharding import assign_shards, write_shards
+import hashlib
+
+from pyspark.sql import functions as F
+
+from tablero.llm.jobs import document_shards
+from tablero.llm.sharding import assign_shards, shard_growth, write_shards
 
 
 def sizes_by_shard(rows):
@@ -36,3 +41,41 @@ def test_written_shards_hold_every_document(spark, scratch):
     back = spark.read.parquet(f"{scratch}/out")
     assert sorted(tuple(row) for row in back.select("doc_id", "text", "extra").collect()) == sorted(tuple(row) for row in docs.collect())
     assert back.groupBy("shard").count().where("count > 30").count() == 0
+
+
+def test_job_returns_what_the_shards_hold(spark, data_dir, scratch):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    found = document_shards(spark, f"{data_dir}/sf0.001", f"{scratch}/full")
+    assert sorted(tuple(row) for row in found.collect()) == sorted(tuple(row) for row in assign_shards(docs).collect())
+    docs.limit(0).write.parquet(f"{scratch}/documents.parquet")
+    assert document_shards(spark, scratch, f"{scratch}/none").count() == 0
+
+
+def split(shard, docs, most):
+    """Split a shard until its parts fit: ``{prefix: docs}``, empty parts included."""
+    if sum(size for _, size in docs) <= most or len(docs) < 2:
+        return {shard: docs}
+    parts = {}
+    for bit in "01":
+        parts |= split(shard + bit, [doc for doc in docs if doc[0][len(shard)] == bit], most)
+    return parts
+
+
+def test_growth_equals_splitting_shard_by_shard(spark):
+    rows = [(i, "é" * (i * 7 % 90)) for i in range(900)] + [(900, None), (901, "x" * 5000), (902, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = {i: hashlib.sha256(str(i).encode()).hexdigest() for i, _ in rows}
+    all_docs = [(f"{int(keys[i], 16):0256b}", len((text or "").encode()), keys[i][-1] in "012345678") for i, text in rows]
+    expected = []
+    for shard, old in split("", [doc[:2] for doc in all_docs if not doc[2]], 400).items():
+        new = [doc[:2] for doc in all_docs if doc[2] and doc[0].startswith(shard)]
+        parts = split(shard, old + new, 400)
+        if len(parts) > 1:
+            leaving = [doc for part, own in parts.items() if part[len(shard):].strip("0") for doc in own]
+            moved = sum(doc[1] for doc in leaving if doc in old)
+            sizes = sum(size for _, size in old), sum(size for _, size in new)
+            expected.append((shard, *sizes, sum(bool(own) for own in parts.values()), moved))
+    is_new = F.right("key", F.lit(1)).isin(*"012345678")
+    assert sorted(tuple(row) for row in shard_growth(docs, is_new, 400).collect()) == sorted(expected)
+    assert any(row[1] == 0 for row in expected)
+    assert shard_growth(docs.limit(0), is_new).count() == 0
