@@ -7,7 +7,9 @@
    join one family. The bar lies five standard deviations below the wanted
    similarity, so a family holds every true link between its members.
 3. Inside each family the whole sets decide. Only as many links are listed as
-   connect the same documents, never all pairs.
+   connect the same documents, never all pairs. A large family is cut into
+   blocks that all meet the same few pivots; only documents that no chain joins
+   to the family's largest group then meet the other blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablero.llm.components import connected_components
@@ -26,7 +28,8 @@ from tablero.llm.words import shingles, slices, words
 BANDS, BAND_ROWS = 32, 4
 MINIMA = BANDS * BAND_ROWS
 BUCKET_MEMBERS = 8_192
-FAMILY_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 1_000_000
+PIVOTS = 8
 
 _RANDOM = np.random.default_rng(20_240_101)
 _FACTOR = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -137,13 +140,9 @@ def _similar_sets(
     docs: DataFrame, copies: DataFrame, families: DataFrame, percent: int, shingle_words: int
 ) -> DataFrame:
     """Links that connect each family's documents whose whole shingle sets are similar."""
-    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    members = members.join(copies.select("doc_id", "n_shingles"), "doc_id").checkpoint()
-    sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("size"))
-    dealt = in_block_pairs(members.select("doc_id", "family"), sizes, "family", "doc_id", FAMILY_SHINGLES)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["family", "block_a", "block_b"]):
+        for table, bounds in whole_groups(batches, keys):
             ids = table.column("doc_id").to_numpy()
             text = table.column("text").combine_chunks()
             links = []
@@ -152,7 +151,60 @@ def _similar_sets(
                 links += [(low + a, low + b) for a, b in links_of_sets(sets, percent)]
             yield _link_batch(ids, links)
 
-    return _by_group(dealt.join(docs, "doc_id"), ["family", "block_a", "block_b"]).mapInArrow(linked, "a long, b long")
+    def compared(dealt: DataFrame) -> DataFrame:
+        return _by_group(dealt.join(docs, "doc_id"), keys).mapInArrow(linked, "a long, b long")
+
+    keys = ["family", "block", "apart"]
+    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = in_blocks(members.join(copies.select("doc_id", "n_shingles"), "doc_id")).checkpoint()
+    links = compared(with_pivots(members))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    links = links.checkpoint()
+    return links.unionByName(compared(left_apart(large, links)))
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each family's documents to ``blocks`` of about ``BLOCK_SHINGLES``."""
+    sizes = members.groupBy("family").agg(_block_count(F.sum("n_shingles")).alias("blocks"))
+    return members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+
+
+def with_pivots(members: DataFrame) -> DataFrame:
+    """Every document in its own block, and the same ``PIVOTS`` documents of a family in all its blocks."""
+    order = Window.partitionBy("family").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    pivots = members.where("blocks > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
+    sent = pivots.withColumn("to", _every("blocks")).where("to <> block").select("doc_id", "family", F.col("to").alias("block"))
+    return members.select("doc_id", "family", "block").unionByName(sent).withColumn("apart", F.lit(0))
+
+
+def left_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents outside their family's largest group, dealt so that each meets every other document of the family.
+
+    They form blocks of their own (``apart``), and each of these meets each block of the family.
+    """
+    own = links.join(members.select(F.col("doc_id").alias("a")), "a", "left_semi")
+    groups = connected_components(own).withColumnRenamed("node", "doc_id")
+    grouped = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    sizes = grouped.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
+    largest = sizes.groupBy("family").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"),
+        _block_count(F.sum("size") - F.max("size")).alias("aparts"),
+    ).where("aparts > 0")
+    known = grouped.join(largest, "family").withColumn("outside", F.col("component") != F.col("largest"))
+    known = known.withColumn("own", F.when(F.col("outside"), F.pmod(F.xxhash64("doc_id", F.lit(2)), "aparts").cast("int")))
+    outside = known.where("outside").select("doc_id", "family", _every("blocks").alias("block"), F.col("own").alias("apart"))
+    others = known.withColumn("apart", _every("aparts")).where("own is null or own <> apart")
+    return outside.unionByName(others.select("doc_id", "family", "block", "apart"))
+
+
+def _block_count(shingle_count: Column) -> Column:
+    return F.ceil(shingle_count / F.lit(BLOCK_SHINGLES)).cast("int")
+
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def links_of_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

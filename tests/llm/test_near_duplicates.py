@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablero.llm import near_duplicates as steps
 from tablero.llm.components import connected_components
 from tablero.llm.groups import connecting_links
 from tablero.llm.near_duplicates import links_of_sets, near_duplicates
@@ -68,6 +69,30 @@ def test_components_match_all_pairs(spark):
     assert all(row.kept == (one == expected[one]) for one, row in rows.items())
 
 
+def test_families_in_many_blocks_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(steps, "BLOCK_SHINGLES", 150)
+    monkeypatch.setattr(steps, "PIVOTS", 1)
+    rng = random.Random(5)
+    text = [f"w{i}" for i in range(60)]
+    texts = []
+    for number in range(90):  # made-up texts: each drifts from the one before, so that only chains join them
+        text[rng.randrange(60)] = f"n{number}"
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicates(docs).collect()}
+    assert found == plain_components(range(90), plain_sets(texts))
+
+
+def test_copies_of_one_text_are_sent_once(spark):
+    for count in (4_000, 16_000):
+        members = steps.in_blocks(spark.range(count).selectExpr("id as doc_id", "0L as family", "1000L as n_shingles"))
+        assert steps.with_pivots(members).count() == count + steps.PIVOTS * (count // 1000 - 1)
+        star = spark.range(1, count).selectExpr("0L as a", "id as b")
+        assert steps.left_apart(members, star).count() == 0
+        blocks = count // 1000
+        assert steps.left_apart(members, star.where("b > 5")).count() == 5 * blocks + count - 5
+
+
 def test_no_rows_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
