@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablero.llm.words import ngrams, slices, words
 
 SHINGLE_WORDS = 5
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE, BYTES_AT_ONCE = 20_000, 16 << 20
 RADIUS = 20
 FLIPS = 2  # in one of 8 blocks at least, as 8 * (FLIPS + 1) > RADIUS
 TABLE_BITS = 20
@@ -117,10 +117,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 7
     is the weighted Jaccard of word shingles with A to Z folded, where weights
     are counts, and ``percent`` or more counts. NULL and blank texts match
     nothing, on both sides, and rows without an id are left out. Items are sent
-    to the executors ITEMS_AT_ONCE at a time. Other columns are not read.
+    to the executors in blocks of about ITEMS_AT_ONCE items or BYTES_AT_ONCE of
+    text, whichever is less. Other columns are not read.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
-    blocks = max(-(-items.count() // ITEMS_AT_ONCE), 1)
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(-(-size["items"] // ITEMS_AT_ONCE), -(-size["bytes"] // BYTES_AT_ONCE), 1)
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from tablero.llm import decontamination
 from tablero.llm.decontamination import RADIUS, FingerprintIndex, find_benchmark_items
 
 
@@ -42,3 +43,20 @@ def test_index_finds_all_within_the_radius():
     for own in prints[:100]:
         distance = np.bitwise_count(prints ^ own).sum(1)
         assert index.within_radius(own).tolist() == np.flatnonzero(distance <= RADIUS).tolist()
+
+
+def test_long_items_are_sent_in_several_blocks(spark, monkeypatch):
+    sent = []
+
+    class Noted(decontamination.Benchmark):
+        def __init__(self, items):
+            sent.append(sum(len(text) for _, text in items))
+            super().__init__(items)
+
+    monkeypatch.setattr(decontamination, "Benchmark", Noted)
+    monkeypatch.setattr(decontamination, "BYTES_AT_ONCE", 20_000)
+    items = [(i, " ".join(f"t{i}x{place}" for place in range(300))) for i in range(60)]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in items], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(60)]
+    assert len(sent) > 5 and max(sent) < 60_000
