@@ -40,7 +40,8 @@ def features(texts: pa.Array, buckets: int = BUCKETS) -> Features:
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z folded.
     """
-    lowered = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    # Folded before it is widened: Arrow folds the wrong bytes of a slice that was widened first.
+    lowered = pc.fill_null(pc.ascii_lower(texts).cast(pa.large_string()), "")
     split = pc.split_pattern_regex(lowered, pattern=BETWEEN_WORDS)
     found, owner = pc.list_flatten(split), pc.list_parent_indices(split)
     filled = pc.not_equal(found, "")

@@ -46,6 +46,14 @@ def test_equals_a_plain_version(spark):
     assert sorted(map(tuple, drawn.collect()), key=str) == plain(docs, target)
 
 
+def test_tables_of_many_megabytes(spark):
+    docs = [(n, " ".join(f"Word{(n * k) % 997}" for k in range(400)), "s") for n in range(1, 900)]
+    target = ["word1 word2 word3"]
+    table = spark.createDataFrame(docs, DOCS).coalesce(1)
+    drawn = draw_like_target(table, spark.createDataFrame([(x,) for x in target], "text string"))
+    assert sorted(map(tuple, drawn.collect()), key=str) == plain(docs, target)
+
+
 def test_repeated_rows_count_apart(spark):
     docs = [(1, "same words again " * 10, None)] * 8
     drawn = draw_like_target(spark.createDataFrame(docs, DOCS), spark.createDataFrame([("other",)], "text string"))
