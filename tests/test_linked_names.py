@@ -1,6 +1,8 @@
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tablero.operators.linked_names import linked_groups
 from tablero.operators.receivables import debtors_across_names
 
@@ -18,6 +20,13 @@ def test_long_chains_and_hubs_become_one_group(spark):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
 
+def test_tables_of_many_turns_keep_their_true_size(spark):
+    ends = [F.concat(F.lit("c"), F.col("id") + step).alias(name) for step, name in enumerate("ab")]
+    groups = linked_groups(spark.range(3_000).select(*ends))
+    assert groups.select("grupo").distinct().count() == 1
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+
+
 def test_debtor_owes_under_all_its_names(spark):
     rows = [
         ("Sol", "Sol SA", "10"), (None, "Sol SA", "5"), ("Luna", "Sol SA", "1"), ("Sol", None, "$2"), (" ", "", "99"),
