@@ -66,8 +66,7 @@ def shard_growth(docs: DataFrame, is_new: Column, most_bytes: int = 64 << 10) ->
     quarters = [F.lpad(F.conv(F.substring(key, start, 16), 16, 2), 64, "0") for start in (1, 17, 33, 49)]
     named = docs.where("doc_id is not null").select("doc_id", "text", key.alias("key")).withColumn("new", is_new)
     rows = _sizes(named, F.concat(*quarters), "new")
-    stored = rows.withColumns({
-        "n_bytes": F.when(F.col("new"), 0).otherwise(F.col("n_bytes")), "own": F.when(~F.col("new"), F.col("bits"))})
+    stored = rows.withColumns({"n_bytes": F.when(F.col("new"), 0).otherwise(F.col("n_bytes")), "counts": ~F.col("new")})
     before = _placed(rows, _directory(stored, most_bytes)).withColumnsRenamed({"shard": "fragmento", "depth": "old_depth"})
     both = _placed(before.drop("shard_bytes"), _directory(rows, most_bytes)).where("depth > old_depth")
     old, stays = F.when(~F.col("new"), F.col("n_bytes")), F.col("shard") == F.rpad("fragmento", F.col("depth"), F.lit("0"))
@@ -87,9 +86,9 @@ def _short_key() -> Column:
 
 
 def _sizes(docs: DataFrame, bits: Column, *more: str) -> DataFrame:
-    """Per document: its bytes and the bits of its hash, twice: ``own`` is NULL for documents that do not count."""
+    """Per document: its bytes, the bits of its hash, and that it ``counts`` when a shard is split."""
     rows = docs.select("doc_id", *more, _text_bytes().alias("n_bytes"), bits.alias("bits"))
-    return settled(rows.withColumn("own", F.col("bits")))
+    return settled(rows.withColumn("counts", F.lit(True)))
 
 
 def _directory(rows: DataFrame, most_bytes: int) -> list[tuple[int, DataFrame]]:
@@ -131,14 +130,19 @@ def _leaves(rows: DataFrame, depth: int, most_bytes: int) -> DataFrame:
     """For every slot, the fewest bits from ``depth`` on at which its bucket fits, or NULL if more are needed.
 
     A bucket above has at most two to the power of STEP_BITS slots below it.
+    Hashes in different slots differ, so each slot only tells whether it has
+    none, one or several of them; the hashes themselves stay behind.
     """
-    slots = rows.groupBy("slot").agg(F.sum("n_bytes").alias("bytes"), F.min("own").alias("low"), F.max("own").alias("high"))
+    own = F.when(F.col("counts"), F.col("bits"))
+    slots = rows.groupBy("slot").agg(F.sum("n_bytes").alias("bytes"), F.min(own).alias("low"), F.max(own).alias("high"))
+    hashes = F.when(F.col("low").isNull(), 0).when(F.col("low") == F.col("high"), 1).otherwise(2)
+    slots = slots.select("slot", "bytes", hashes.alias("hashes"))
     depths = F.sequence(F.lit(depth), F.lit(depth + STEP_BITS))
     levels = slots.withColumn("depth", F.explode(depths)).withColumn("bucket", F.left("slot", F.col("depth")))
     bucket = Window.partitionBy("depth", "bucket")
     sized = levels.select(
         "slot", "depth", F.sum("bytes").over(bucket).alias("bytes"),
-        F.min("low").over(bucket).eqNullSafe(F.max("high").over(bucket)).alias("single"),
+        (F.sum("hashes").over(bucket) <= 1).alias("single"),
     )
     fits = (F.col("bytes") <= most_bytes) | F.col("single")
     first = F.min(F.when(fits, F.struct("depth", "bytes")))

@@ -3,7 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tablero.llm.jobs import document_shards
-from tablero.llm.sharding import assign_shards, shard_growth, write_shards
+from tablero.llm.sharding import _leaves, assign_shards, shard_growth, write_shards
 
 
 def sizes_by_shard(rows):
@@ -79,3 +79,10 @@ def test_growth_equals_splitting_shard_by_shard(spark):
     assert sorted(tuple(row) for row in shard_growth(docs, is_new, 400).collect()) == sorted(expected)
     assert any(row[1] == 0 for row in expected)
     assert shard_growth(docs.limit(0), is_new).count() == 0
+
+
+def test_slots_leave_their_hashes_behind(spark):
+    rows = spark.range(50).select(F.lpad(F.bin(F.xxhash64("id")), 64, "0").alias("bits"), F.lit(9).alias("n_bytes"), F.lit(True).alias("counts"))
+    plan = _leaves(rows.withColumns({"slot": F.left("bits", F.lit(12)), "own": F.col("bits")}), 0, 100)._jdf.queryExecution().optimizedPlan()
+    windows = [line for line in plan.toString().splitlines() if "Window [" in line]
+    assert windows and not any("low#" in line or "high#" in line for line in windows)
