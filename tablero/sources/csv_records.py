@@ -17,75 +17,79 @@ import csv
 import io
 import re
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablero.sources.rows import map_rows
 
 PIECE_BYTES = 4 << 20
-CHUNK_ROWS = 10_000
+
+# Makes pieces, as PIECE lists their columns, of the rows of a partition.
+Pieces = Callable[[Iterator[tuple]], Iterator[tuple]]
 
 PIECE = "archivo string, codificacion string, inicio long, datos binary"
-_LOOK = "archivo string, inicio long, error string, abre boolean, fines long, abre_dentro boolean, fines_dentro long"
-_START = "archivo string, inicio long, dentro boolean, fila long, registro long, error string"
+_LOOK = "archivo string, inicio long, error string, abre boolean, fines long, abre_dentro boolean, fines_dentro long, resto long"
+_START = "archivo string, inicio long, resto long, fila long, registro long, error string"
 ROW = "archivo string, fila long, celdas array<string>, error string"
 
 # A field that begins with a quote, up to the quote that closes it or the end of the data.
 _QUOTED = re.compile(rb'(?:^|(?<=[,\r\n]))"[^"]*+(?:""[^"]*+)*+("?)')
 _LINE_END = re.compile(rb"\r\n?|\n")
+_LINE_FEED = re.compile(rb"\n")
 
 
-def cut(content: bytes, encoding: str) -> Iterator[tuple[int, bytes]]:
+def cut(content: bytes | memoryview, encoding: str) -> Iterator[tuple[int, bytes]]:
     """Pieces of about PIECE_BYTES, each up to a line feed, with their places in the file."""
-    start = 3 if encoding.lower().replace("-", "") == "utf8" and content.startswith(b"\xef\xbb\xbf") else 0
+    start = 3 if encoding.lower().replace("-", "") == "utf8" and content[:3] == b"\xef\xbb\xbf" else 0
     while start < len(content):
-        end = content.find(b"\n", start + PIECE_BYTES - 1) + 1 or len(content)
-        yield start, content[start:end]
+        feed = _LINE_FEED.search(content, start + PIECE_BYTES - 1)
+        end = feed.end() if feed else len(content)
+        yield start, bytes(content[start:end])
         start = end
 
 
-def cut_files(files: DataFrame) -> DataFrame:
-    """Pieces of the files given as ``archivo``, ``contenido`` and ``codificacion``."""
+def cut_files(files: DataFrame) -> tuple[DataFrame, Pieces]:
+    """What ``read_records`` takes, for files given as ``archivo``, ``contenido`` and ``codificacion``."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, content, encoding in zip(batch["archivo"], batch["contenido"], batch["codificacion"]):
-                for start, data in cut(content, encoding):
-                    yield pd.DataFrame({"archivo": [name], "codificacion": [encoding], "inicio": [start], "datos": [data]})
+    def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for name, encoding, content in rows:
+            for start, data in cut(content, encoding):
+                yield name, encoding, start, data
 
-    return files.select("archivo", "contenido", "codificacion").mapInPandas(pieces, PIECE)
+    return files.select("archivo", "codificacion", "contenido"), pieces
 
 
-def join_lines(lines: DataFrame, encoding: str) -> DataFrame:
-    """Pieces from the lines of files as Spark's text source splits them.
+def join_lines(lines: DataFrame, encoding: str) -> tuple[DataFrame, Pieces]:
+    """What ``read_records`` takes, for the lines of files as Spark's text source splits them.
 
     ``lines`` has ``archivo``, ``bloque`` (where the line's part of the file
     begins) and ``linea`` (bytes without the line feed), in file order within each part.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
         place, waiting, start, size = None, [], 0, 0
 
-        def piece() -> pd.DataFrame:
+        def piece() -> tuple:
             data = b"".join(waiting)
             if start == 0 and encoding.lower().replace("-", "") == "utf8":
                 data = data.removeprefix(b"\xef\xbb\xbf")
-            return pd.DataFrame({"archivo": [place[0]], "codificacion": [encoding], "inicio": [start], "datos": [data]})
-
-        for batch in batches:
-            for name, block, line in zip(batch["archivo"], batch["bloque"], batch["linea"]):
-                if waiting and (place != (name, block) or size >= PIECE_BYTES):
-                    yield piece()
-                    waiting, start, size = [], start + size, 0
-                if place != (name, block):
-                    place, start = (name, block), block
-                waiting.append(line + b"\n")
-                size += len(line) + 1
+            return place[0], encoding, start, data
+
+        for name, block, line in rows:
+            if waiting and (place != (name, block) or size >= PIECE_BYTES):
+                yield piece()
+                waiting, start, size = [], start + size, 0
+            if place != (name, block):
+                place, start = (name, block), block
+            waiting.append(bytes(line) + b"\n")
+            size += len(line) + 1
         if waiting:
             yield piece()
 
-    return lines.select("archivo", "bloque", "linea").mapInPandas(pieces, PIECE)
+    return lines.select("archivo", "bloque", "linea"), pieces
 
 
 def borders(data: bytes, inside: bool) -> tuple[bool, int, int]:
@@ -106,67 +110,51 @@ def borders(data: bytes, inside: bool) -> tuple[bool, int, int]:
     return is_open, ends, (first.end() - 1 if first else len(data)) if inside else 0
 
 
-def _look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for name, encoding, start, data in batch.itertuples(index=False):
-            error = None
-            try:
-                data.decode(encoding)
-            except (UnicodeDecodeError, LookupError) as wrong:
-                error = f"{type(wrong).__name__}: {wrong}"
-            rows.append((name, start, error, *borders(data, False)[:2], *borders(data, True)[:2]))
-        yield pd.DataFrame(rows, columns=["archivo", "inicio", "error", "abre", "fines", "abre_dentro", "fines_dentro"])
-
-
-def _chain(pieces: pd.DataFrame) -> pd.DataFrame:
-    """How each piece of one file begins; or the file's first error."""
-    columns = ["archivo", "inicio", "dentro", "fila", "registro", "error"]
-    pieces = pieces.sort_values("inicio")
-    wrong = pieces["error"].dropna()
-    if len(wrong):
-        return pd.DataFrame([(pieces["archivo"].iloc[0], None, None, None, None, wrong.iloc[0])], columns=columns)
-    rows, inside, record, owner = [], False, 0, None
-    for name, start, _, opens, ends, opens_inside, ends_inside in pieces.itertuples(index=False):
-        rows.append((name, start, inside, record + inside, owner if inside else start, None))
-        if not inside or ends_inside:
-            owner = start
-        inside, record = (opens_inside, record + ends_inside) if inside else (opens, record + ends)
-    return pd.DataFrame(rows, columns=columns)
-
-
-def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _look(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    for name, encoding, start, data in pieces:
+        error = None
+        try:
+            data.decode(encoding)
+        except (UnicodeDecodeError, LookupError) as wrong:
+            error = f"{type(wrong).__name__}: {wrong}"
+        yield name, start, error, *borders(data, False)[:2], *borders(data, True)
+
+
+def _chain(looked: Iterator[tuple]) -> Iterator[tuple]:
+    """How each piece of a file begins; or the file's first error, at its first piece. Pieces come in file order."""
+    for name, pieces in groupby(looked, lambda piece: piece[0]):
+        pieces = list(pieces)
+        wrong = next((error for _, _, error, *_ in pieces if error is not None), None)
+        if wrong is not None:
+            yield name, pieces[0][1], 0, None, None, wrong
+            continue
+        inside, record, owner = False, 0, None
+        for _, start, _, opens, ends, opens_inside, ends_inside, rest in pieces:
+            yield name, start, rest if inside else 0, record + inside, owner if inside else start, None
+            if not inside or ends_inside:
+                owner = start
+            inside, record = (opens_inside, record + ends_inside) if inside else (opens, record + ends)
+
+
+def _deal(begun: DataFrame) -> DataFrame:
     """Send the rest of an earlier record to the piece where it began."""
-    for batch in batches:
-        rows = []
-        for name, encoding, start, data, inside, record, owner in batch.itertuples(index=False):
-            head = borders(data, True)[2] if inside else 0
-            if head:
-                rows.append((name, encoding, owner, start, None, data[:head]))
-            if head < len(data):
-                rows.append((name, encoding, start, start, record, data[head:]))
-        yield pd.DataFrame(rows, columns=["archivo", "codificacion", "registro", "inicio", "fila", "datos"]).astype({"fila": "Int64"})
-
-
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Parse each piece with what follows of its last record."""
-    csv.field_size_limit(sys.maxsize)
-    waiting: list = []
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            if waiting and (row.archivo, row.registro) != (waiting[0].archivo, waiting[0].registro):
-                yield from _rows(waiting)
-                waiting = []
-            waiting.append(row)
-    if waiting:
-        yield from _rows(waiting)
+    rest = F.struct("registro", F.lit(None).cast("long").alias("fila"), F.substring("datos", F.lit(1), F.col("resto").cast("int")).alias("datos"))
+    own = F.struct(F.col("inicio").alias("registro"), "fila", F.substring("datos", F.col("resto").cast("int") + 1, F.length("datos")).alias("datos"))
+    dealt = begun.select("archivo", "codificacion", "inicio", "error", F.inline(F.array(rest, own)))
+    return dealt.where(F.length("datos") > 0).select("archivo", "codificacion", "registro", "inicio", "fila", "datos", "error")
 
 
-def _rows(parts: list) -> Iterator[pd.DataFrame]:
-    text = b"".join(part.datos for part in parts).decode(parts[0].codificacion)
-    rows = ((parts[0].archivo, n, cells, None) for n, cells in records(text, int(parts[0].fila)))
-    while chunk := list(islice(rows, CHUNK_ROWS)):
-        yield pd.DataFrame(chunk, columns=["archivo", "fila", "celdas", "error"])
+def _parse(dealt: Iterator[tuple]) -> Iterator[tuple]:
+    """Parse each piece with what follows of its last record."""
+    csv.field_size_limit(sys.maxsize)
+    for (name, _), parts in groupby(dealt, lambda part: (part[0], part[2])):
+        _, encoding, _, _, first, data, error = next(parts)
+        if error is not None:
+            yield name, None, None, error
+            continue
+        text = b"".join([data, *(part[5] for part in parts)]).decode(encoding)
+        for number, cells in records(text, first):
+            yield name, number, cells, None
 
 
 def records(text: str, first: int = 0) -> Iterator[tuple[int, list]]:
@@ -179,16 +167,12 @@ def records(text: str, first: int = 0) -> Iterator[tuple[int, list]]:
             yield number, cells
 
 
-def read_records(pieces: DataFrame) -> DataFrame:
-    """Every record of the files cut into ``pieces``: ``archivo``, ``fila`` (from 0), ``celdas`` and ``error``.
+def read_records(source: DataFrame, pieces: Pieces) -> DataFrame:
+    """Every record of the files whose ``pieces`` are cut from ``source``: ``archivo``, ``fila`` (from 0), ``celdas`` and ``error``.
 
     A file that isn't in its encoding gives one row with the ``error`` and no others.
     """
-    starts = pieces.mapInPandas(_look, _LOOK).groupBy("archivo").applyInPandas(_chain, _START)
-    begun = pieces.join(starts.drop("error"), ["archivo", "inicio"])
-    order = ["archivo", "codificacion", "inicio", "datos", "dentro", "fila", "registro"]
-    schema = "archivo string, codificacion string, registro long, inicio long, fila long, datos binary"
-    dealt = begun.select(order).mapInPandas(_deal, schema).repartition("archivo", "registro")
-    parsed = dealt.sortWithinPartitions("archivo", "registro", "inicio").mapInPandas(_parse, ROW)
-    wrong = starts.where("error is not null").selectExpr("archivo", "null as fila", "null as celdas", "error")
-    return parsed.unionByName(wrong)
+    looked = map_rows(source, lambda rows: _look(pieces(rows)), _LOOK)
+    starts = map_rows(looked.repartition("archivo").sortWithinPartitions("archivo", "inicio"), _chain, _START)
+    dealt = _deal(map_rows(source, pieces, PIECE).join(starts, ["archivo", "inicio"]))
+    return map_rows(dealt.repartition("archivo", "registro").sortWithinPartitions("archivo", "registro", "inicio"), _parse, ROW)

@@ -62,6 +62,12 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, small_pieces):
     assert tasks > 4
 
 
+def test_many_small_files_are_not_grouped_one_by_one(spark):
+    """A Python call with a data frame per file costs more than reading the file."""
+    staged = stage_files(spark.createDataFrame([("a.csv", b"a\n", "UTF-8")], FILES))
+    assert "FlatMapGroups" not in staged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_long_fields_and_wrong_encodings(spark):
     text = "a,b\n" + "x" * 200_000 + ",1\n"
     found, rows = staged_rows(spark, ("a.csv", text.encode(), "UTF-8"), ("b.csv", b"ok\n" * 9 + b"\xe9\n", "UTF-8"), ("c.csv", b"a\n", "no-such"))
