@@ -96,6 +96,7 @@ def kpi_per_sales_file(spark: SparkSession, tables_dir: str, agent: str | None =
     """
     out_dir = out_dir or run_dir(spark, "kpi_per_sales_file")
     rows, rejected = C.kpi_rows(_staged(spark, tables_dir, out_dir))
+    rows = rows.checkpoint()  # parsed once for all parts
     sales = convert_currency(rows, tipos_cambio(spark, tables_dir))
     chosen = kpi.filter_sales(sales, agent, line)
     newest = Window.partitionBy("archivo").orderBy(F.desc_nulls_last("fecha"), "hoja", "fila")

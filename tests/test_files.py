@@ -2,7 +2,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablero.operators import conform
 from tablero.plans import files
 from tablero.sinks.workbooks import xlsx_bytes
 
@@ -87,6 +89,22 @@ def test_each_export_is_a_kpi_report_of_its_own(spark, tables):
     assert _rows(everyone, "ruta", "ranking", "agente") == [("a/v.csv", 1, "Ana"), ("b/v.CSV", 1, None)]
 
 
+def test_all_parts_of_a_kpi_report_share_one_parse(spark, tables, monkeypatch):
+    parsed, kpi_rows = spark.sparkContext.accumulator(0), conform.kpi_rows
+
+    def counted(staged):
+        def seen(amount):
+            parsed.add(1)
+            return amount
+
+        rows, rejected = kpi_rows(staged)
+        return rows.withColumn("valor_usd", F.udf(seen, "decimal(18,4)")("valor_usd")), rejected
+
+    monkeypatch.setattr(conform, "kpi_rows", counted)
+    files.kpi_per_sales_file(spark, tables, line="Uno", out_dir=f"{tables}/kpi")
+    assert parsed.value == 5
+
+
 def test_each_export_with_both_years_is_compared(spark, tables):
     found = files.comparison_per_sales_file(spark, tables, out_dir=f"{tables}/cmp")
     assert _rows(found) == [("a/v.csv", 1, Decimal("1.5"), Decimal(2), Decimal("0.5"), 33.33)]
